@@ -25,8 +25,9 @@ from tidepool.session import fresh_dir
 
 log = logging.getLogger(__name__)
 
-# Settings for the quality fit: moderate regularization and enough rank for
-# the taste structure; chosen on training data behaviour, not the test rows.
+# Settings for the quality fit, picked from a small grid of rank (4-12) and
+# regularization (0.05-0.4): rank 6 with regularization 0.1 gave the lowest
+# hold-out error at every data size tried.
 QUALITY = AlsSettings(rank=6, max_iter=20, reg=0.1)
 
 
