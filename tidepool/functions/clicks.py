@@ -33,6 +33,12 @@ def utf8_text(binary: Column) -> Column:
     return F.try_validate_utf8(binary.cast("string"))
 
 
+def is_json_object(text: Column, parsed: Column) -> Column:
+    """True when ``text`` parsed as JSON and is an object: valid JSON whose
+    first non-blank character is ``{`` (cheaper than describing the value)."""
+    return F.coalesce(parsed.isNotNull() & text.rlike(r"^[ \t\n\r]*\{"), F.lit(False))
+
+
 def _field(v: Column, name: str) -> Column:
     return F.try_variant_get(v, f"$.{name}", "variant")
 
@@ -52,8 +58,7 @@ def decode_clicks(df: DataFrame, value_col: str = "value") -> DataFrame:
     text = utf8_text(F.col(value_col))
     out = (df
            .withColumn("_v", F.try_parse_json(text))
-           .withColumn("is_object",
-                       F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False)))
+           .withColumn("is_object", is_json_object(text, F.col("_v")))
            .withColumn("_tu", _field_type(F.col("_v"), "uid"))
            .withColumn("_to", _field_type(F.col("_v"), "os_type"))
            .withColumn("_tc", _field_type(F.col("_v"), "click_count"))

@@ -45,8 +45,13 @@ def click_records(messages: DataFrame, dedupe: bool = True,
     cols = [*RECORD_ID, "timestamp", "uid", "click_count"]
     if with_time:
         cols.append("event_time_ms")
-    rec = decode_clicks(messages).where(F.col("has_uid")).select(*cols)
-    return rec.dropDuplicates(RECORD_ID) if dedupe else rec
+    rec = decode_clicks(messages).select(*cols, "has_uid")
+    # Deduplicate before filtering: a filter on a decoded field placed first
+    # would be pushed below the decoding projection and parse every payload
+    # twice; above the deduplication it stays where it is.
+    if dedupe:
+        rec = rec.dropDuplicates(RECORD_ID)
+    return rec.where(F.col("has_uid")).drop("has_uid")
 
 
 def totals_by(records: DataFrame, keys: list) -> DataFrame:
@@ -72,19 +77,32 @@ def with_batch(records: DataFrame, seconds: int, ts_col: str = "timestamp") -> D
     return records.withColumn("batch_start", batch_start(ts_col, seconds))
 
 
-def running_totals_log(batch_counts: DataFrame, key: str = "uid",
-                       value: str = "events") -> DataFrame:
+def running_totals_log(batch_counts: DataFrame, key: str = "uid", value: str = "events",
+                       chunk_seconds: int = 86400) -> DataFrame:
     """Turn per-batch counts into the update-mode log of running totals.
 
     Input: one row per (batch_start, key) with its count in that batch.
     Output: the same rows with ``value`` replaced by the key's total over all
-    batches up to and including that one.  The window is per key over its
-    batches, which the time range bounds (one row per slice), however many
-    records a hot key has.
+    batches up to and including that one.
+
+    The prefix sum is split in two so no window partition grows with a hot
+    key's history: running sums within (key, day) chunks, plus each chunk's
+    offset - the key's total over earlier days, from a window over one row
+    per (key, day) - joined back on (key, day).
     """
-    w = (Window.partitionBy(key).orderBy("batch_start")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return batch_counts.withColumn(value, F.sum(value).over(w).cast("bigint"))
+    chunk = F.floor(F.unix_seconds(F.col("batch_start")) / F.lit(chunk_seconds))
+    rows = batch_counts.withColumn("_chunk", chunk)
+    within = (Window.partitionBy(key, "_chunk").orderBy("batch_start")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    rows = rows.withColumn("_run", F.sum(value).over(within))
+    earlier = (Window.partitionBy(key).orderBy("_chunk")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = (rows.groupBy(key, "_chunk").agg(F.sum(value).alias("_total"))
+               .withColumn("_offset", F.coalesce(F.sum("_total").over(earlier), F.lit(0)))
+               .select(key, "_chunk", "_offset"))
+    out = rows.join(offsets, [key, "_chunk"])
+    others = [c for c in batch_counts.columns if c != value]
+    return out.select(*others, (F.col("_run") + F.col("_offset")).cast("bigint").alias(value))
 
 
 def top_users(totals: DataFrame, n: int = 20) -> DataFrame:
