@@ -86,6 +86,17 @@ def holdout_summary(scored: DataFrame, n_train: int | None = None, label: str =
                       F.sqrt(F.avg(F.when(has, err * err))).alias("rmse"))
 
 
+def join_predictions(predictions: DataFrame, actual: DataFrame) -> DataFrame:
+    """Predictions next to the observed ratings of the same (user, item).
+
+    Predictions are taken once per distinct pair, so a pair rated several
+    times contributes one row per rating, never rating x prediction copies.
+    """
+    pred = predictions.select("user_id", "item_id", "prediction").dropDuplicates(
+        ["user_id", "item_id"])
+    return actual.join(pred, ["user_id", "item_id"])
+
+
 def top_items(recs: DataFrame, n: int) -> DataFrame:
     """Flatten ``recommendations`` arrays to ``user_id, rank, item_id, score``,
     ranking by score descending with ties broken by item id ascending."""

@@ -30,3 +30,34 @@ def series_measures(df: DataFrame, key: str, order: str, value: str,
         F.lag(value, 1).over(ordered).alias(prev_name),
         F.rank().over(Window.partitionBy(key).orderBy(F.col(order).asc())).alias("day_rank"),
     )
+
+
+def _ordered(key: str, order: str) -> Window:
+    return Window.partitionBy(key).orderBy(F.col(order).asc())
+
+
+def moving_average(df: DataFrame, key: str, order: str, value: str,
+                   before: int = 1, after: int = 1, name: str = "moving_avg") -> DataFrame:
+    """Mean of ``value`` from ``before`` rows back to ``after`` rows ahead."""
+    return df.withColumn(name, F.avg(value).over(
+        _ordered(key, order).rowsBetween(-before, after)))
+
+
+def expanding_average(df: DataFrame, key: str, order: str, value: str,
+                      after: int = 1, name: str = "expanding_avg") -> DataFrame:
+    """Mean of ``value`` from the first row through ``after`` rows ahead."""
+    return df.withColumn(name, F.avg(value).over(
+        _ordered(key, order).rowsBetween(Window.unboundedPreceding, after)))
+
+
+def previous_value(df: DataFrame, key: str, order: str, value: str, offset: int = 1,
+                   name: str = "prev") -> DataFrame:
+    """The value ``offset`` rows back (a negative offset looks ahead)."""
+    w = _ordered(key, order)
+    col = F.lag(value, offset).over(w) if offset >= 0 else F.lead(value, -offset).over(w)
+    return df.withColumn(name, col)
+
+
+def rank_in_group(df: DataFrame, key: str, order: str, name: str = "rank") -> DataFrame:
+    """Rank by ``order`` within each key (ties share a rank, gaps follow)."""
+    return df.withColumn(name, F.rank().over(_ordered(key, order)))

@@ -23,3 +23,15 @@ def write_topic(messages: DataFrame, topic: str, folder: str | None = None,
     if folder is None:
         raise ValueError("either servers or folder is required")
     out.withColumn("topic", F.lit(topic)).write.mode(mode).parquet(folder)
+
+
+def console_sink(stream: DataFrame, mode: str = "append", rows: int = 20, truncate: bool = False):
+    """A writer showing each micro-batch's result on standard output."""
+    return (stream.writeStream.outputMode(mode).format("console")
+            .option("numRows", str(rows)).option("truncate", str(truncate).lower()))
+
+
+def memory_sink(stream: DataFrame, name: str, mode: str = "append"):
+    """A writer keeping results in an in-memory table ``name`` (small results
+    and tests only: the table lives on the driver)."""
+    return stream.writeStream.outputMode(mode).format("memory").queryName(name)

@@ -38,3 +38,18 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
         parent, base = os.path.split(local)
         return reader.option("pathGlobFilter", base).parquet(parent)
     return reader.parquet(path)
+
+
+def text_scan(spark: SparkSession, path: str) -> DataFrame:
+    """One row per line of text files (column ``value``)."""
+    return spark.read.text(path)
+
+
+def csv_stream(spark: SparkSession, folder: str, schema: str, sep: str = ",",
+               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Follow a folder of headerless delimited files with a declared schema
+    (permissive: unparsable fields become null)."""
+    reader = spark.readStream.schema(schema).option("sep", sep).option("header", "false")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.csv(folder)
