@@ -32,36 +32,43 @@ def parse_events(lines: DataFrame, path_col: str = "log_path",
     ).where(F.col("event").isin(START, JOB_END, APP_END))
 
 
-def file_apps(events: DataFrame) -> DataFrame:
-    """``log_path -> app_id, app_name`` from each file's start event; files
-    without one have no row."""
-    return (events.where((F.col("event") == START) & F.col("app_id").isNotNull())
-            .groupBy("log_path").agg(F.min("app_id").alias("app_id"),
-                                     F.min("app_name").alias("app_name")))
+def file_states(events: DataFrame) -> DataFrame:
+    """One row per log file: the application id and name of its start
+    event, the sets of succeeded and failed job ids, and whether it ended.
+
+    Works on a batch or a streaming DataFrame.  Sets make a re-read or
+    copied line harmless, and state can only grow as lines arrive.  The
+    aggregation is partial per task, so one huge log is pre-combined before
+    the shuffle.
+    """
+    is_start = F.col("event") == START
+    is_end = F.col("event") == JOB_END
+    return events.groupBy("log_path").agg(
+        F.min(F.when(is_start, F.col("app_id"))).alias("app_id"),
+        F.min(F.when(is_start & F.col("app_id").isNotNull(), F.col("app_name"))).alias("app_name"),
+        F.collect_set(F.when(is_end & (F.col("result") == SUCCEEDED), F.col("job_id")))
+        .alias("succeeded"),
+        F.collect_set(F.when(is_end & (F.col("result") == FAILED), F.col("job_id"))).alias("failed"),
+        F.coalesce(F.max(F.col("event") == APP_END), F.lit(False)).alias("ended"))
+
+
+def outcomes_from_file_states(states: DataFrame) -> DataFrame:
+    """Application outcomes from per-file states: files without a start
+    event are ignored and files of one application id are merged."""
+    apps = states.where(F.col("app_id").isNotNull())
+    return apps.groupBy("app_id").agg(
+        F.min("app_name").alias("app_name"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("succeeded")))).cast("bigint")
+        .alias("jobs_succeeded"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("failed")))).cast("bigint")
+        .alias("jobs_failed"),
+        F.coalesce(F.max("ended"), F.lit(False)).alias("ended"))
 
 
 def job_outcomes(events: DataFrame) -> DataFrame:
     """One row per application id: app_name, distinct succeeded and failed
     job ids over all of its files, and whether any file has an end event.
-
-    Every per-line aggregation is partial (pre-combined per task); only the
-    file -> application mapping, one row per log file, is joined.
-    """
-    apps = file_apps(events)
-    per_file_jobs = (events.where((F.col("event") == JOB_END) & F.col("job_id").isNotNull()
-                                  & F.col("result").isin(SUCCEEDED, FAILED))
-                     .select("log_path", "job_id", "result").distinct())
-    per_file_end = (events.where(F.col("event") == APP_END).groupBy("log_path")
-                    .agg(F.lit(True).alias("ended")))
-    jobs = (per_file_jobs.join(apps, "log_path").select("app_id", "job_id", "result").distinct()
-            .groupBy("app_id").agg(
-                F.count(F.when(F.col("result") == SUCCEEDED, 1)).alias("jobs_succeeded"),
-                F.count(F.when(F.col("result") == FAILED, 1)).alias("jobs_failed")))
-    ended = per_file_end.join(apps, "log_path").groupBy("app_id").agg(
-        F.lit(True).alias("ended"))
-    names = apps.groupBy("app_id").agg(F.min("app_name").alias("app_name"))
-    return (names.join(jobs, "app_id", "left").join(ended, "app_id", "left")
-            .select("app_id", "app_name",
-                    F.coalesce("jobs_succeeded", F.lit(0)).cast("bigint").alias("jobs_succeeded"),
-                    F.coalesce("jobs_failed", F.lit(0)).cast("bigint").alias("jobs_failed"),
-                    F.coalesce("ended", F.lit(False)).alias("ended")))
+    One scan and two partially aggregated shuffles (by file, then by
+    application); no join."""
+    return outcomes_from_file_states(file_states(events)).select(
+        "app_id", "app_name", "jobs_succeeded", "jobs_failed", "ended")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators.clicks import CLICK_TOPICS
+from tidepool.operators.joblogs import outcomes_from_file_states
 from tidepool.session import fresh_dir
 from tidepool.sources.tables import stream_table
 from tidepool.sources.topics import topic_stream
@@ -117,7 +118,7 @@ def job_outcomes_stream(spark: SparkSession, data_dir: str, work: str | None = N
     lines = stream_table(spark, data_dir, "job_event_lines")
     writer, store = jobs.job_file_states(lines, f"{work}/store", f"{work}/checkpoint")
     run_until_drained(writer)
-    return jobs.outcomes_from_file_states(store.read(spark)).select(
+    return outcomes_from_file_states(store.read(spark)).select(
         "app_id", "app_name", "jobs_succeeded", "jobs_failed", "ended")
 
 
