@@ -16,7 +16,8 @@ from tidepool.operators.cells import (bulk_load, cell_summary, decode_cells as d
                                       read_staged, stage_sorted)
 from tidepool.session import fresh_dir
 from tidepool.sources.catalog import database_for
-from tidepool.sources.tables import read_table
+from tidepool.sources.cells import cell_scan
+from tidepool.sources.tables import read_table, table_path
 
 NEWS_FAMILY = "info"
 NEWS_FIELDS = ["title", "source", "published"]
@@ -97,7 +98,7 @@ WHERE k IS NOT NULL AND title IS NOT NULL GROUP BY k
 # --- jobs --------------------------------------------------------------------
 
 def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "wide_cells")
+    return cell_scan(spark, table_path(data_dir, "wide_cells"))
 
 
 def cell_table_summary(spark: SparkSession, data_dir: str,
