@@ -20,7 +20,7 @@ from tidepool.session import fresh_dir
 from tidepool.sources.tables import stream_table
 from tidepool.sources.topics import topic_stream
 from tidepool.streaming import jobs
-from tidepool.streaming.runner import run_until_drained
+from tidepool.streaming.runner import run_until_drained, start_live
 
 TEXT_TOPIC = "text_lines"
 
@@ -38,9 +38,10 @@ TOPIC_RELAY_SQL = """
 SELECT DISTINCT ON ("partition", "offset") key, value FROM topic_messages
 WHERE topic = 'app_clicks'
 """
-# Live trigger intervals of the jobs (used when they run continuously).
+# Live trigger intervals of the jobs when they run as services.
 WORD_COUNT_INTERVAL = {"processingTime": "1 second"}
 CLICK_BATCH_INTERVAL = {"processingTime": "2 seconds"}
+EVENT_COUNT_INTERVAL = {"processingTime": "5 seconds"}
 DECODE_INTERVAL = {"processingTime": "1 second"}
 RELAY_CHECKPOINT_INTERVAL = {"continuous": "1 second"}
 
@@ -153,3 +154,53 @@ def people_csv_ingest_folder(spark: SparkSession, folder: str, work: str | None
                                            named_by_folder=named_by_folder))
     return spark.read.parquet(f"{work}/out").select("file_name", "line_no", "name", "age",
                                                     "malformed")
+
+
+# --- long-running services ----------------------------------------------------
+# Each takes the message stream to follow (a file folder or a Kafka
+# subscription) and a working folder, and starts the query with its trigger.
+
+def start_batch_click_sums(messages: DataFrame, work: str):
+    """Click sums per uid of every 2-second micro-batch, stored by batch id."""
+    writer = jobs.per_batch(jobs.click_record_stream(messages), jobs.batch_user_sums,
+                            f"{work}/out", f"{work}/checkpoint")
+    return start_live(writer, CLICK_BATCH_INTERVAL)
+
+
+def start_batch_event_counts(messages: DataFrame, work: str):
+    """Events per uid of every 5-second micro-batch, stored by batch id."""
+    writer = jobs.per_batch(jobs.click_record_stream(messages), jobs.batch_user_counts,
+                            f"{work}/out", f"{work}/checkpoint")
+    return start_live(writer, EVENT_COUNT_INTERVAL)
+
+
+def start_batch_word_counts(messages: DataFrame, work: str):
+    """Word counts of every 2-second micro-batch, stored by batch id."""
+    writer = jobs.per_batch(jobs.line_stream(messages), jobs.batch_words,
+                            f"{work}/out", f"{work}/checkpoint")
+    return start_live(writer, CLICK_BATCH_INTERVAL)
+
+
+def start_running_word_counts(messages: DataFrame, work: str):
+    """Complete-mode running word counts, every second."""
+    writer, _ = jobs.running_word_counts(messages, f"{work}/store", f"{work}/checkpoint")
+    return start_live(writer, WORD_COUNT_INTERVAL)
+
+
+def start_click_counter_store(messages: DataFrame, work: str):
+    """Running per-user event counts set in a counter store every 2 seconds."""
+    writer, _ = jobs.running_click_totals(messages, f"{work}/store", f"{work}/checkpoint")
+    return start_live(writer, CLICK_BATCH_INTERVAL)
+
+
+def start_decoded_messages(messages: DataFrame, work: str):
+    """Each record once as text, appended every second."""
+    return start_live(jobs.decoded_messages(messages, f"{work}/out", f"{work}/checkpoint"),
+                      DECODE_INTERVAL)
+
+
+def start_kafka_relay(messages: DataFrame, servers: str, target_topic: str, checkpoint: str):
+    """Record-at-a-time copy to another Kafka topic with 1-second
+    checkpoints (Kafka source and sink only)."""
+    writer = jobs.relay(messages, target_topic, checkpoint, servers=servers)
+    return start_live(writer, RELAY_CHECKPOINT_INTERVAL)

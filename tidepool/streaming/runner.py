@@ -23,6 +23,12 @@ def with_trigger(writer: DataStreamWriter, trigger: dict | None) -> DataStreamWr
     return writer.trigger(**trigger) if trigger else writer
 
 
+def start_live(writer: DataStreamWriter, trigger: dict) -> StreamingQuery:
+    """Start a long-running query with the given trigger (e.g.
+    ``{"processingTime": "2 seconds"}`` or ``{"continuous": "1 second"}``)."""
+    return with_trigger(writer, trigger).start()
+
+
 def run_until_drained(writer: DataStreamWriter, timeout_s: float | None = None) -> StreamingQuery:
     """Start with an ``availableNow`` trigger and wait for it to finish."""
     query = writer.trigger(availableNow=True).start()
