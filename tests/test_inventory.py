@@ -95,3 +95,29 @@ def test_continuous_trigger_relay_from_rate(spark):
     finally:
         q.stop()
     assert spark.sql("SELECT count(*) FROM relay_mem").first()[0] > 0
+
+
+def test_job_outcomes_from_log_files(spark):
+    import json
+    from tidepool.operators.joblogs import job_outcomes, parse_events
+    from tidepool.sources.eventlogs import read_event_logs
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up event logs: one finished application, a partial copy of it
+    # under another name, and one still running with a truncated last line.
+    done = [{"Event": "SparkListenerLogStart"},
+            {"Event": "SparkListenerApplicationStart", "App Name": "etl", "App ID": "app-1"},
+            {"Event": "SparkListenerJobEnd", "Job ID": 0, "Job Result": {"Result": "JobSucceeded"}},
+            {"Event": "SparkListenerJobEnd", "Job ID": 1, "Job Result": {"Result": "JobFailed"}},
+            {"Event": "SparkListenerApplicationEnd"}]
+    with open(os.path.join(folder, "app-1"), "w") as f:
+        f.write("\n".join(json.dumps(e) for e in done) + "\n")
+    with open(os.path.join(folder, "app-1-copy"), "w") as f:
+        f.write("\n".join(json.dumps(e) for e in done[:3]) + "\n")
+    with open(os.path.join(folder, "app-2.inprogress"), "w") as f:
+        f.write(json.dumps({"Event": "SparkListenerApplicationStart", "App Name": "adhoc",
+                            "App ID": "app-2"}) + "\n")
+        f.write(json.dumps({"Event": "SparkListenerJobEnd", "Job ID": 0,
+                            "Job Result": {"Result": "JobSucceeded"}}) + "\n")
+        f.write('{"Event":"SparkListenerJobEnd","Job ID":1,"Compl')
+    got = {tuple(r) for r in job_outcomes(parse_events(read_event_logs(spark, folder))).collect()}
+    assert got == {("app-1", "etl", 1, 1, True), ("app-2", "adhoc", 1, 0, False)}
