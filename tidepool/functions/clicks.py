@@ -22,7 +22,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CLICK_FIELDS = ["uid", "event_time", "os_type", "click_count"]
+# The declared schema of a click message: each field and the type it is
+# decoded to (event_time is epoch milliseconds).
+CLICK_SCHEMA = {"uid": "string", "event_time": "bigint", "os_type": "string", "click_count": "int"}
+CLICK_FIELDS = list(CLICK_SCHEMA)
 
 # Type names reported by schema_of_variant for JSON numbers.
 _NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
@@ -78,12 +81,15 @@ def decode_clicks(df: DataFrame, value_col: str = "value") -> DataFrame:
            .withColumn("has_uid", is_obj & F.coalesce(F.col("_tu") == "STRING", F.lit(False)))
            .withColumn("has_count", F.coalesce(count_ok, F.lit(False)))
            .withColumn("has_time", is_obj & F.coalesce(time_is_number | time_is_digits, F.lit(False)))
-           .withColumn("uid", F.when(F.col("has_uid"), F.try_variant_get(v, "$.uid", "string")))
+           .withColumn("uid", F.when(F.col("has_uid"), F.try_variant_get(
+               v, "$.uid", CLICK_SCHEMA["uid"])))
            .withColumn("os_type", F.when(is_obj & (F.col("_to") == "STRING"),
-                                         F.try_variant_get(v, "$.os_type", "string")))
-           .withColumn("click_count", F.when(F.col("has_count"), count_dec.try_cast("int")))
+                                         F.try_variant_get(v, "$.os_type", CLICK_SCHEMA["os_type"])))
+           .withColumn("click_count", F.when(F.col("has_count"),
+                                             count_dec.try_cast(CLICK_SCHEMA["click_count"])))
            .withColumn("event_time", F.when(is_obj, time_text))
-           .withColumn("event_time_ms", F.when(F.col("has_time"), time_ms)))
+           .withColumn("event_time_ms", F.when(F.col("has_time"),
+                                               time_ms.cast(CLICK_SCHEMA["event_time"]))))
     return out.drop("_v", "_tu", "_to", "_tc", "_tt")
 
 

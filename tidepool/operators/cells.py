@@ -136,13 +136,37 @@ def read_staged(spark: SparkSession, folder: str) -> DataFrame:
                          .cast("int"))
 
 
-def ensure_cell_table(spark: SparkSession, table: str, location: str) -> None:
-    """Create the cell table (one family per row, Parquet files) if missing."""
+FAMILIES_PROPERTY = "cell.families"
+
+
+def ensure_cell_table(spark: SparkSession, table: str, location: str,
+                      families: list[str] | None = None) -> None:
+    """Create the cell table if missing, recording its column families as a
+    table property (an existing table is left as it is)."""
+    props = ""
+    if families:
+        props = f" TBLPROPERTIES ('{FAMILIES_PROPERTY}' = '{','.join(families)}')"
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({CELL_SCHEMA_DDL}) USING parquet "
-              f"LOCATION '{location}'")
+              f"LOCATION '{location}'{props}")
+
+
+def table_families(spark: SparkSession, table: str) -> list[str] | None:
+    """The families recorded on a cell table, or None when it records none."""
+    for row in spark.sql(f"SHOW TBLPROPERTIES {table}").collect():
+        if row["key"] == FAMILIES_PROPERTY:
+            return [f for f in row["value"].split(",") if f]
+    return None
 
 
 def bulk_load(spark: SparkSession, staged_folder: str, table: str) -> None:
-    """Append staged cells to the table; reads take the newest version."""
+    """Append staged cells to the table; reads take the newest version.
+
+    When the table records its families, a cell of any other family fails
+    the load (checked inside the write, no extra pass)."""
     staged = spark.read.parquet(staged_folder).select(*CELL_COLUMNS)
+    families = table_families(spark, table)
+    if families:
+        checked = F.when(F.col("family").isin(families), F.col("family")).otherwise(
+            F.raise_error(F.concat(F.lit("cell family not in table: "), F.col("family"))))
+        staged = staged.withColumn("family", checked.cast("string"))
     staged.write.insertInto(table)

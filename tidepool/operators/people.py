@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The declared schema of a people record.
-PEOPLE_SCHEMA = "name string, age int"
+# The declared schema of a people record: field and type.
+PEOPLE_SCHEMA = {"name": "string", "age": "int"}
 
 # One CSV field: a quoted field (with "" escapes) or a run of non-commas,
 # starting at the line start or right after a comma.  The lookbehind (rather
@@ -34,8 +34,9 @@ def parse_people(lines: DataFrame, line_col: str = "line", keep: list[str] | Non
     rows = lines.where(F.col(line_col) != "").select(*keep, fields.alias("_f"))
     name = _unquote(F.col("_f")[0])
     age_txt = _unquote(F.get(F.col("_f"), 1))
-    age = F.when(age_txt.rlike(r"^-?[0-9]+\z"), age_txt.try_cast("decimal(38,0)").try_cast("int"))
-    out = rows.select(*keep, F.when(name != "", name).alias("name"), age.alias("age"),
-                      F.size("_f").alias("_n"))
+    age = F.when(age_txt.rlike(r"^-?[0-9]+\z"),
+                 age_txt.try_cast("decimal(38,0)").try_cast(PEOPLE_SCHEMA["age"]))
+    out = rows.select(*keep, F.when(name != "", name).cast(PEOPLE_SCHEMA["name"]).alias("name"),
+                      age.alias("age"), F.size("_f").alias("_n"))
     return out.select(*keep, "name", "age",
                       ((F.col("_n") != 2) | F.col("age").isNull()).alias("malformed"))

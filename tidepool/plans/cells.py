@@ -104,10 +104,11 @@ def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def cell_table_summary(spark: SparkSession, data_dir: str,
                        first_cells_path: str | None = None) -> DataFrame:
     """Full scan (no key range or column filter): logical rows, stored cells
-    and distinct columns.  With a path, also writes each row's first cell."""
+    and distinct columns.  Also emits each row's first cell (to a fresh
+    folder unless a new path is given)."""
     cells = _cells(spark, data_dir)
-    if first_cells_path:
-        first_cells(cells).write.mode("overwrite").parquet(first_cells_path)
+    first_cells_path = first_cells_path or fresh_dir(spark, "first-cells") + "/first_cells"
+    first_cells(cells).write.mode("errorifexists").parquet(first_cells_path)
     return cell_summary(cells)
 
 
@@ -129,10 +130,11 @@ def decode_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def news_records(spark: SparkSession, data_dir: str,
                  rejects_path: str | None = None) -> DataFrame:
-    """Kept news records; bad lines are written to ``rejects_path`` if given."""
+    """Kept news records; bad lines are written to a rejects output (a fresh
+    folder unless a new path is given)."""
     records, rejects = parse_news(read_table(spark, data_dir, "news_lines"))
-    if rejects_path:
-        rejects.write.mode("overwrite").parquet(rejects_path)
+    rejects_path = rejects_path or fresh_dir(spark, "news-rejects") + "/rejects"
+    rejects.write.mode("errorifexists").parquet(rejects_path)
     return records
 
 
@@ -152,10 +154,10 @@ def encode_row_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def news_title_cells(spark: SparkSession, data_dir: str, version: int,
-                     key_prefix: str = "") -> DataFrame:
+                     key_prefix: str = "", rejects_path: str | None = None) -> DataFrame:
     """One ``info:title`` cell per news id (greatest title wins), row key =
     UTF-8 of ``key_prefix || id``, at the given version."""
-    records = news_records(spark, data_dir)
+    records = news_records(spark, data_dir, rejects_path)
     key = utf8_bytes(F.concat(F.lit(key_prefix), F.col("id")))
     return greatest_value_cells(records, key, NEWS_FAMILY, "title", F.col("title"), version)
 
@@ -179,10 +181,9 @@ def news_bulk_load(spark: SparkSession, data_dir: str, table: str | None = None,
     work = fresh_dir(spark, "news-load")
     table = table or f"{database_for(data_dir)}.news_cells_{work.rsplit('-', 1)[-1]}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.split('.')[0]}")
-    ensure_cell_table(spark, table, location or f"{work}/table")
+    ensure_cell_table(spark, table, location or f"{work}/table", families=[NEWS_FAMILY])
     version = version if version is not None else int(time.time() * 1000)
-    cells = news_title_cells(spark, data_dir, version)
-    news_records(spark, data_dir, rejects_path=f"{work}/rejects")
+    cells = news_title_cells(spark, data_dir, version, rejects_path=f"{work}/rejects")
     load_cells(spark, cells, table, f"{work}/staging", files)
     latest = latest_versions(spark.table(table))
     return latest.where((F.col("family") == NEWS_FAMILY) & (F.col("qualifier") == "title")).select(

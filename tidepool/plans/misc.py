@@ -11,6 +11,7 @@ from tidepool.functions.text import split_words
 from tidepool.operators.joblogs import job_outcomes as outcomes
 from tidepool.operators.joblogs import parse_events
 from tidepool.operators.windows import series_measures
+from tidepool.session import fresh_dir
 from tidepool.sources.tables import read_table
 from tidepool.sources.topics import distinct_records, read_topics
 
@@ -116,8 +117,8 @@ def search_token_pairs(spark: SparkSession, data_dir: str, view: str = "search_p
     """Split search lines into (search_word, lang), register the typed table
     as a temporary view and select everything from it."""
     pairs, rejects = search_pairs(read_table(spark, data_dir, "search_lines"))
-    if rejects_path:
-        rejects.write.mode("overwrite").parquet(rejects_path)
+    rejects_path = rejects_path or fresh_dir(spark, "search-rejects") + "/rejects"
+    rejects.write.mode("errorifexists").parquet(rejects_path)
     pairs.createOrReplaceTempView(view)
     return spark.sql(f"SELECT * FROM {view}")
 

@@ -11,6 +11,7 @@ from tidepool.operators.ratings import (center_and_label, clamp, item_mean_score
                                         mark_positional, normalize_positional, parse_rating_lines,
                                         split_ratings as split_parts,
                                         valid_and_quarantine, with_part)
+from tidepool.session import fresh_dir
 from tidepool.sources.catalog import catalog_scan, register_tables
 from tidepool.sources.tables import read_table
 
@@ -143,10 +144,11 @@ def lenient_ratings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
 def load_ratings_strict(spark: SparkSession, data_dir: str, quarantine_path: str | None = None,
                         fail_on_invalid: bool = False) -> DataFrame:
     """Typed ratings from lines with exactly four valid fields; other lines
-    are quarantined (written when a path is given) or fail the job."""
+    are written to a quarantine (a fresh folder unless a new path is given)
+    or, with ``fail_on_invalid``, fail the job."""
     good, bad = strict_ratings(spark, data_dir, fail_on_invalid)
-    if quarantine_path:
-        bad.write.mode("overwrite").parquet(quarantine_path)
+    quarantine_path = quarantine_path or fresh_dir(spark, "rating-quarantine") + "/quarantine"
+    bad.write.mode("errorifexists").parquet(quarantine_path)
     return good
 
 
@@ -154,8 +156,8 @@ def load_ratings_lenient(spark: SparkSession, data_dir: str,
                          quarantine_path: str | None = None) -> DataFrame:
     """Typed ratings from the first three fields of each line."""
     good, bad = lenient_ratings(spark, data_dir)
-    if quarantine_path:
-        bad.write.mode("overwrite").parquet(quarantine_path)
+    quarantine_path = quarantine_path or fresh_dir(spark, "rating-quarantine") + "/quarantine"
+    bad.write.mode("errorifexists").parquet(quarantine_path)
     return good
 
 
@@ -204,8 +206,8 @@ def normalize_catalog_ratings(spark: SparkSession, data_dir: str,
     """Catalog rows (read by position) as integer user, integer item and
     double rating; unusable rows go to a rejects output."""
     kept, rejects = catalog_ratings(spark, data_dir)
-    if rejects_path:
-        rejects.write.mode("overwrite").parquet(rejects_path)
+    rejects_path = rejects_path or fresh_dir(spark, "catalog-rejects") + "/rejects"
+    rejects.write.mode("errorifexists").parquet(rejects_path)
     return kept
 
 

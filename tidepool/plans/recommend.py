@@ -8,8 +8,6 @@ its user and item both occur in training, otherwise it is *cold*.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +21,6 @@ from tidepool.operators.recommend import (CONFIGURABLE, EVALUATE, RECOMMEND, Als
 from tidepool.plans.ratings import catalog_ratings, lenient_ratings, profile, strict_ratings
 from tidepool.session import fresh_dir
 
-log = logging.getLogger(__name__)
-
 # Settings for the quality fit, picked from a small grid of rank (4-12) and
 # regularization (0.05-0.4): rank 6 with regularization 0.1 gave the lowest
 # hold-out error at every data size tried.
@@ -44,19 +40,22 @@ def als_evaluate_explicit(spark: SparkSession, data_dir: str, out_dir: str | Non
     the written predictions."""
     ratings, bad = strict_ratings(spark, data_dir)
     out_dir = out_dir or fresh_dir(spark, "als-evaluate")
-    bad.write.mode("overwrite").parquet(quarantine_path or f"{out_dir}/quarantine")
+    bad.write.mode("errorifexists").parquet(quarantine_path or f"{out_dir}/quarantine")
     train, test = split_parts(ratings)
     model = fit_als(train, EVALUATE)
-    score(model, test).write.mode("overwrite").parquet(f"{out_dir}/predictions")
+    score(model, test).write.mode("errorifexists").parquet(f"{out_dir}/predictions")
     written = spark.read.parquet(f"{out_dir}/predictions")
     return _with_n_train(holdout_summary(written), train).select(
         "n_train", "n_test", "n_scored", "n_cold", "rmse")
 
 
-def train_configurable(spark: SparkSession, data_dir: str):
+def train_configurable(spark: SparkSession, data_dir: str, quarantine_path: str | None = None):
     """Lenient ratings split 80/20 and the rank-10, 20-iteration,
-    regularization-1.0 fit: returns (ratings, train, test, model)."""
-    ratings = lenient_ratings(spark, data_dir)[0]
+    regularization-1.0 fit: returns (ratings, train, test, model).  Lines
+    that fail go to a quarantine when a path is given."""
+    ratings, bad = lenient_ratings(spark, data_dir)
+    if quarantine_path:
+        bad.write.mode("errorifexists").parquet(quarantine_path)
     train, test = split_parts(ratings)
     return ratings, train, test, fit_als(train, CONFIGURABLE)
 
@@ -66,9 +65,10 @@ def als_train_evaluate_save(spark: SparkSession, data_dir: str,
     """Profile, split, fit (rank 10, 20 iterations, regularization 1.0),
     evaluate and save the model to ``model_path`` (a fresh folder under the
     shared folder when not given).  The RMSE comes from the saved model."""
-    ratings, train, test, model = train_configurable(spark, data_dir)
-    model_path = model_path or fresh_dir(spark, "als-model") + "/model"
-    model.write().overwrite().save(model_path)
+    work = fresh_dir(spark, "als-train")
+    ratings, train, test, model = train_configurable(spark, data_dir, f"{work}/quarantine")
+    model_path = model_path or f"{work}/model"
+    model.write().save(model_path)
     saved = ALSModel.load(model_path)
     prof = profile(ratings).first()
     summary = _with_n_train(holdout_summary(score(saved, test)), train)
@@ -85,7 +85,7 @@ def als_recommend_top5(spark: SparkSession, data_dir: str, user_id: int = 1,
     items (already-rated items included; an unknown user gives no rows)."""
     ratings = catalog_ratings(spark, data_dir)[0]
     prof = profile(ratings).first()
-    log.info("ratings=%d users=%d items=%d", prof["n_ratings"], prof["n_users"], prof["n_items"])
+    print(f"ratings={prof['n_ratings']} users={prof['n_users']} items={prof['n_items']}")
     train, _ = split_parts(ratings)
     model = fit_als(train, RECOMMEND)
     users = spark.range(1).select(F.lit(user_id).cast("int").alias("user_id"))
@@ -160,7 +160,7 @@ def model_save_reload(spark: SparkSession, data_dir: str,
     the distinct known test pairs: n_pairs and max_abs_diff (expected 0)."""
     _, _, test, model = train_configurable(spark, data_dir)
     model_path = model_path or fresh_dir(spark, "als-model") + "/model"
-    model.write().overwrite().save(model_path)
+    model.write().save(model_path)
     reloaded = ALSModel.load(model_path)
     pairs = test.select("user_id", "item_id").distinct()
     a = predict_known(model, pairs).withColumnRenamed("prediction", "p1")
@@ -173,7 +173,7 @@ def model_save_reload(spark: SparkSession, data_dir: str,
 
 def publish_factors(model: ALSModel, path: str) -> DataFrame:
     """Write the factor tables under ``path`` and return them read back."""
-    factor_tables(model).write.mode("overwrite").partitionBy("side").parquet(path)
+    factor_tables(model).write.mode("errorifexists").partitionBy("side").parquet(path)
     spark = model.userFactors.sparkSession
     return spark.read.parquet(path).select("side", "id", "features")
 

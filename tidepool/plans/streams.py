@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators.clicks import CLICK_TOPICS
-from tidepool.operators.joblogs import outcomes_from_file_states
 from tidepool.session import fresh_dir
 from tidepool.sources.tables import stream_table
 from tidepool.sources.topics import topic_stream
@@ -114,13 +113,14 @@ def topic_relay(spark: SparkSession, data_dir: str, source_topic: str = "app_cli
 
 def job_outcomes_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Follow event-log lines as a stream, keep per-file outcome state and
-    report per application outcomes from the current state."""
+    set each touched application's outcome after every batch; returns the
+    application store."""
     work = work or fresh_dir(spark, "job-outcomes-stream")
     lines = stream_table(spark, data_dir, "job_event_lines")
-    writer, store = jobs.job_file_states(lines, f"{work}/store", f"{work}/checkpoint")
+    writer, apps = jobs.job_outcome_stream(lines, f"{work}/files", f"{work}/apps",
+                                           f"{work}/checkpoint")
     run_until_drained(writer)
-    return outcomes_from_file_states(store.read(spark)).select(
-        "app_id", "app_name", "jobs_succeeded", "jobs_failed", "ended")
+    return apps.read(spark).select("app_id", "app_name", "jobs_succeeded", "jobs_failed", "ended")
 
 
 def ingest_people_folder(spark: SparkSession, folder: str, work: str,
