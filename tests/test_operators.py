@@ -2,6 +2,9 @@
 
 import math
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from pyspark.sql import functions as F
 
 from tidepool.operators.cells import first_cells, latest_versions, cell_summary
@@ -106,3 +109,39 @@ def test_bulk_load_checks_families(spark):
     with pytest.raises(Exception):
         bulk_load(spark, f"{work}/s2", "cell_checks.t1")
     assert spark.table("cell_checks.t1").count() == 1
+
+
+def _series_brute_force(rows):
+    """The four measures computed directly from their definitions."""
+    out = []
+    by_key = {}
+    for k, d, v in rows:
+        by_key.setdefault(k, []).append((d, v))
+    for k, items in by_key.items():
+        items.sort(key=lambda dv: (dv[0], dv[1] is not None, dv[1] if dv[1] is not None else 0))
+
+        def mean(vals):
+            vals = [x for x in vals if x is not None]
+            return sum(vals) / len(vals) if vals else None
+
+        for i, (d, v) in enumerate(items):
+            prev = items[i - 1][1] if i > 0 else None
+            window = [items[j][1] for j in range(max(0, i - 1), min(len(items), i + 2))]
+            upto = [items[j][1] for j in range(0, min(len(items), i + 2))]
+            rank = 1 + sum(1 for d2, _ in items if d2 < d)
+            out.append((k, d, v, mean(window), mean(upto), prev, rank))
+    return out
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(1, 5),
+                          st.one_of(st.none(), st.integers(0, 4))), min_size=1, max_size=30))
+def test_series_measures_match_definitions(spark, rows):
+    df = spark.createDataFrame(rows, "uid string, day int, n int")
+    got = sorted((tuple(r) for r in series_measures(df, "uid", "day", "n", "prev").collect()), key=repr)
+    want = sorted(_series_brute_force(rows), key=repr)
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        assert g[:3] == w[:3] and g[5:] == w[5:]
+        for a, b in zip(g[3:5], w[3:5]):
+            assert (a is None and b is None) or abs(a - b) < 1e-9

@@ -1,8 +1,9 @@
 """Per-key series measures: centred moving average, expanding average,
 previous value and rank by date.
 
-All four share one partitioning and one sort (key, date, value), so Spark
-plans a single exchange and a single sort for them.
+``series_measures`` computes all four without a window over a whole key
+(see its docstring); the single-measure helpers below are plain windows for
+small or evenly spread keys.
 """
 
 from __future__ import annotations
@@ -12,24 +13,71 @@ from pyspark.sql import functions as F
 
 
 def series_measures(df: DataFrame, key: str, order: str, value: str,
-                    prev_name: str, before: int = 1, after: int = 1) -> DataFrame:
+                    prev_name: str) -> DataFrame:
     """Add moving_avg, expanding_avg, ``prev_name`` and day_rank.
 
     Rows are ordered per key by ``order``, ties by ``value`` ascending with
-    nulls first.  ``moving_avg`` averages the non-null values from ``before``
-    rows back to ``after`` rows ahead (shrinking at the edges);
-    ``expanding_avg`` averages from the first row through ``after`` rows
-    ahead; ``prev_name`` is the previous row's value; ``day_rank`` ranks by
-    ``order`` alone (ties share a rank, gaps follow).
+    nulls first.  ``moving_avg`` averages the non-null values of the
+    previous, current and next rows (shrinking at the edges);
+    ``expanding_avg`` averages from the first row through the next row;
+    ``prev_name`` is the previous row's value; ``day_rank`` ranks by
+    ``order`` alone (ties share a rank, gaps follow).  Averages of no values
+    are null.  ``order`` must not be null.
+
+    No window spans a whole key, so a key holding a large share of the rows
+    is still spread over many tasks: row-level windows run within
+    (key, order) groups, and what a group needs from the rest of its key -
+    the neighbouring rows across the group edge, the sums and row counts of
+    earlier groups - comes from a window over one summary row per group,
+    joined back on (key, order).
     """
-    ordered = Window.partitionBy(key).orderBy(F.col(order).asc(), F.col(value).asc_nulls_first())
-    return df.select(
+    v = F.col(value)
+    within = Window.partitionBy(key, order).orderBy(v.asc_nulls_first())
+    upto = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = df.select(
         "*",
-        F.avg(value).over(ordered.rowsBetween(-before, after)).alias("moving_avg"),
-        F.avg(value).over(ordered.rowsBetween(Window.unboundedPreceding, after)).alias("expanding_avg"),
-        F.lag(value, 1).over(ordered).alias(prev_name),
-        F.rank().over(Window.partitionBy(key).orderBy(F.col(order).asc())).alias("day_rank"),
-    )
+        F.row_number().over(within).alias("_rn"),
+        F.lag(value).over(within).alias("_lag"),
+        F.lead(value).over(within).alias("_lead"),
+        F.sum(value).over(upto).alias("_psum"),
+        F.count(value).over(upto).alias("_pcnt"))
+
+    n, c = F.count(F.lit(1)), F.count(value)
+    groups = df.groupBy(key, order).agg(
+        n.alias("_n"), F.sum(value).alias("_s"), c.alias("_c"),
+        # first in the group's order (nulls first) and last (largest value)
+        F.when(n > c, F.lit(None)).otherwise(F.min(value)).alias("_first"),
+        F.max(value).alias("_last"))
+    across = Window.partitionBy(key).orderBy(F.col(order))
+    before = across.rowsBetween(Window.unboundedPreceding, -1)
+    groups = groups.select(
+        key, order, "_n",
+        F.lag("_last").over(across).alias("_prev_last"),
+        F.lead("_first").over(across).alias("_next_first"),
+        F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_off_s"),
+        F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off_c"),
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off_n"))
+
+    joined = rows.join(groups, [key, order])
+    prev = F.when(F.col("_rn") > 1, F.col("_lag")).otherwise(F.col("_prev_last"))
+    nxt = F.when(F.col("_rn") < F.col("_n"), F.col("_lead")).otherwise(F.col("_next_first"))
+
+    def present(x):
+        return F.when(x.isNotNull(), F.lit(1)).otherwise(F.lit(0))
+
+    def val(x):
+        return F.coalesce(x.cast("double"), F.lit(0.0))
+
+    m_cnt = present(prev) + present(v) + present(nxt)
+    e_cnt = F.col("_off_c") + F.col("_pcnt") + present(nxt)
+    e_sum = val(F.col("_off_s")) + val(F.col("_psum")) + val(nxt)
+    out = joined.select(
+        *df.columns,
+        F.when(m_cnt > 0, (val(prev) + val(v) + val(nxt)) / m_cnt).alias("moving_avg"),
+        F.when(e_cnt > 0, e_sum / e_cnt).alias("expanding_avg"),
+        prev.cast(df.schema[value].dataType).alias(prev_name),
+        (F.col("_off_n") + 1).cast("int").alias("day_rank"))
+    return out
 
 
 def _ordered(key: str, order: str) -> Window:
