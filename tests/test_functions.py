@@ -103,7 +103,7 @@ def test_int_keys_sort_unsigned(spark):
 
 @pytest.mark.parametrize("text,value", [
     ("42", 42), ("00042", 42), ("-7", -7), ("2147483648", None), ("4a", None), (" 4", None),
-    ("", None)])
+    ("", None), ("4\n", None)])
 def test_decimal_int32(spark, text, value):
     got = spark.createDataFrame([(text,)], "t string").select(decimal_int32(F.col("t"))).first()[0]
     assert got == value
@@ -143,3 +143,10 @@ def test_parse_people(spark, line, row):
 def test_parse_people_skips_empty_lines(spark):
     df = parse_people(spark.createDataFrame([("",), ("a,1",)], "line string"))
     assert df.count() == 1
+
+
+def test_digit_time_rejects_trailing_newline(spark):
+    # Made-up payload whose event time string ends in a newline.
+    payload = '{"uid":"a","click_count":1,"event_time":"123\\n"}'
+    df = decode_clicks(spark.createDataFrame([(bytearray(payload.encode()),)], "value binary"))
+    assert df.select("has_time").first()[0] is False

@@ -32,5 +32,5 @@ def int32_be(value: Column) -> Column:
 def decimal_int32(text: Column) -> Column:
     """The value of an optional minus sign and decimal digits within signed
     32-bit range, else null."""
-    ok = text.rlike(r"^-?[0-9]+$")
+    ok = text.rlike(r"^-?[0-9]+\z")
     return F.when(ok, text.try_cast("decimal(38,0)").try_cast("int"))

@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidepool.functions.binary import utf8_text
+
 # The declared schema of a click message: each field and the type it is
 # decoded to (event_time is epoch milliseconds).
 CLICK_SCHEMA = {"uid": "string", "event_time": "bigint", "os_type": "string", "click_count": "int"}
@@ -31,11 +33,6 @@ CLICK_FIELDS = list(CLICK_SCHEMA)
 _NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 
 
-def utf8_text(binary: Column) -> Column:
-    """Bytes decoded as UTF-8; null for null or invalid UTF-8."""
-    return F.try_validate_utf8(binary.cast("string"))
-
-
 def is_json_object(text: Column, parsed: Column) -> Column:
     """True when ``text`` parsed as JSON and is an object: valid JSON whose
     first non-blank character is ``{`` (cheaper than describing the value)."""
@@ -73,7 +70,7 @@ def decode_clicks(df: DataFrame, value_col: str = "value") -> DataFrame:
                          | ((F.col("_tc") == "STRING") & count_dec.isNotNull()))
     time_text = F.try_variant_get(v, "$.event_time", "string")
     time_is_number = F.col("_tt").rlike(_NUMERIC_TYPE)
-    time_is_digits = (F.col("_tt") == "STRING") & time_text.rlike("^[0-9]+$")
+    time_is_digits = (F.col("_tt") == "STRING") & time_text.rlike(r"^[0-9]+\z")
     time_ms = F.when(time_is_number,
                      F.try_variant_get(v, "$.event_time", "decimal(38,9)").try_cast("bigint")
                      ).when(time_is_digits, time_text.try_cast("bigint"))
