@@ -68,7 +68,8 @@ SEARCH_TOKEN_PAIRS_SQL = f"SELECT t[1] AS search_word, t[2] AS lang FROM ({_TOKE
 
 # One row per distinct record of app_clicks, all columns as stored.
 TOPIC_REPLAY_SQL = """
-SELECT DISTINCT ON ("partition", "offset") topic, "partition", "offset", "timestamp", key, value
+SELECT DISTINCT ON ("partition", "offset") topic, "partition", "offset",
+       make_timestamp(epoch_us("timestamp")) AS "timestamp", key, value
 FROM topic_messages WHERE topic = 'app_clicks'
 """
 

@@ -46,7 +46,7 @@ RUNNING_WORD_COUNTS_SQL = f"""SELECT word, count(*)::BIGINT AS n FROM ({WORDS_SQ
 
 # Occurrences per word within each 2-second slice of append time.
 BATCH_WORD_COUNTS_SQL = f"""
-SELECT to_timestamp(floor(epoch_ms("timestamp") / 2000) * 2) AS batch_start, word,
+SELECT make_timestamp(CAST(floor(epoch_ms("timestamp") / 2000) * 2000000 AS BIGINT)) AS batch_start, word,
        count(*)::BIGINT AS n
 FROM ({WORDS_SQL}) GROUP BY 1, 2
 """
