@@ -145,3 +145,34 @@ def test_series_measures_match_definitions(spark, rows):
         assert g[:3] == w[:3] and g[5:] == w[5:]
         for a, b in zip(g[3:5], w[3:5]):
             assert (a is None and b is None) or abs(a - b) < 1e-9
+
+
+def test_staged_files_hold_sorted_disjoint_key_ranges(spark):
+    import os
+    import tempfile
+
+    import pyarrow.parquet as pq
+
+    from tidepool.operators.cells import read_staged, stage_sorted
+    # Made-up keys, including accented, fullwidth-digit and emoji row keys.
+    keys = [f"n{i}" for i in range(200)] + ["né", "n１", "n\U0001F600", "A", "z"]
+    rows = []
+    for k in keys:
+        for ts in (1, 2):
+            rows.append((k.encode(), "info", "title", ts, f"{k}-{ts}".encode()))
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/staged"
+    stage_sorted(_cells(spark, rows), folder, 5)
+    files = sorted(f for f in os.listdir(folder) if f.endswith(".parquet"))
+    ranges = []
+    for f in files:
+        t = pq.read_table(os.path.join(folder, f)).to_pylist()
+        order = [(r["row_key"], r["family"], r["qualifier"], -r["ts"]) for r in t]
+        assert order == sorted(order)
+        ranges.append((t[0]["row_key"], t[-1]["row_key"]))
+    for (lo1, hi1), (lo2, hi2) in zip(ranges, ranges[1:]):
+        assert hi1 < lo2
+    staged = read_staged(spark, folder)
+    assert staged.count() == len(rows)
+    per_key = staged.groupBy("row_key").agg(F.countDistinct("file_no").alias("k"))
+    assert per_key.where("k > 1").count() == 0
+    assert "n１".encode() < "n\U0001F600".encode()
