@@ -6,8 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.functions.clicks import decode_clicks
 from tidepool.operators.clicks import CLICK_TOPICS, click_records, utc_day_of_millis
 from tidepool.plans.clicks import CLICK_RECORDS_SQL
+from tidepool.plans.ratings import LOAD_RATINGS_STRICT_SQL, strict_ratings
 from tidepool.sources.tables import read_table
 from tidepool.sources.topics import RECORD_ID, read_topics
 
@@ -46,6 +48,32 @@ GROUP BY 1, 2
 """
 
 
+# Per normalized OS (lower-cased, trimmed; missing or empty as 'unknown'):
+# events, clicks and distinct users of both click topics.
+OS_CLICK_MIX_SQL = f"""
+SELECT coalesce(nullif(lower(trim(os_type)), ''), 'unknown') AS os, count(*)::BIGINT AS events,
+       coalesce(sum(click_count), 0)::BIGINT AS clicks, count(DISTINCT uid)::BIGINT AS users
+FROM (SELECT r.*, d.os_type FROM ({CLICK_RECORDS_SQL}) r
+      JOIN (SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset",
+                   CASE WHEN json_type(j, '$.os_type') = 'VARCHAR'
+                        THEN json_extract_string(j, '$.os_type') END AS os_type
+            FROM (SELECT topic, "partition", "offset", try(json(try(decode(value)))) AS j
+                  FROM topic_messages WHERE topic IN ('user_clicks', 'app_clicks'))) d
+      USING (topic, "partition", "offset"))
+GROUP BY 1
+"""
+
+# Per item and ISO week (Monday start, UTC) of the rating time: ratings and
+# mean rating, strict ratings.
+WEEKLY_ITEM_RATINGS_SQL = f"""
+SELECT item_id, (day - CAST(isodow(day) - 1 AS INTEGER))::DATE AS week_start,
+       count(*)::BIGINT AS n, avg(rating::DOUBLE) AS mean_rating
+FROM (SELECT item_id, rating, (DATE '1970-01-01' + to_days(CAST(floor(time / 86400) AS INTEGER)))::DATE AS day
+      FROM ({LOAD_RATINGS_STRICT_SQL}))
+GROUP BY 1, 2
+"""
+
+
 # --- jobs --------------------------------------------------------------------
 
 def late_click_report(spark: SparkSession, data_dir: str,
@@ -95,3 +123,28 @@ def cell_version_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("v").cast("bigint").alias("n_versions"),
         F.max("v").cast("bigint").alias("max_versions"),
         (F.sum("b") / F.sum("v")).alias("avg_value_bytes"))
+
+
+def os_click_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per operating system (os_type lower-cased and trimmed, missing or
+    empty as 'unknown'): events, clicks and distinct users over both click
+    topics - the device mix of the traffic."""
+    rec = decode_clicks(read_topics(spark, data_dir, CLICK_TOPICS)).select(
+        *RECORD_ID, "uid", "click_count", "os_type", "has_uid")
+    rec = rec.dropDuplicates(RECORD_ID).where(F.col("has_uid"))
+    os_name = F.coalesce(F.nullif(F.lower(F.trim(F.col("os_type"))), F.lit("")), F.lit("unknown"))
+    return rec.groupBy(os_name.alias("os")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.coalesce(F.sum(F.col("click_count").cast("bigint")), F.lit(0)).cast("bigint").alias("clicks"),
+        F.count_distinct("uid").alias("users"))
+
+
+def weekly_item_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per item and ISO week (Monday start, UTC) of the rating time: number
+    of ratings and mean rating - to see whether item means drift over time
+    before using them as baselines."""
+    ratings = strict_ratings(spark, data_dir)[0]
+    day = F.date_from_unix_date(F.floor(F.col("time") / F.lit(86400)).cast("int"))
+    week_start = F.date_sub(day, ((F.dayofweek(day) + 5) % 7).cast("int"))
+    return ratings.groupBy("item_id", week_start.alias("week_start")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.col("rating").cast("double")).alias("mean_rating"))
