@@ -22,7 +22,7 @@ from tidepool.sources.tables import read_table, table_path
 NEWS_FAMILY = "info"
 NEWS_FIELDS = ["title", "source", "published"]
 
-# --- reference definitions (DuckDB) -----------------------------------------
+# --- relational definitions (DuckDB) -----------------------------------------
 
 # Logical rows, stored cells and distinct columns of the cell table.
 CELL_TABLE_SUMMARY_SQL = """

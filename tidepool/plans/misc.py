@@ -15,7 +15,7 @@ from tidepool.session import fresh_dir
 from tidepool.sources.tables import read_table
 from tidepool.sources.topics import distinct_records, read_topics
 
-# --- reference definitions (DuckDB) -----------------------------------------
+# --- relational definitions (DuckDB) -----------------------------------------
 
 _EVENTS_SQL = """
 SELECT log_path, json_extract_string(j, '$.Event') AS event,

@@ -18,7 +18,7 @@ from tidepool.sources.tables import read_table
 STRICT_COLUMNS = ["user_id", "item_id", "rating", "time"]
 LENIENT_COLUMNS = ["user_id", "item_id", "rating"]
 
-# --- reference definitions (DuckDB) -----------------------------------------
+# --- relational definitions (DuckDB) -----------------------------------------
 
 _FIELDS_SQL = "SELECT value, string_split(value, chr(9)) AS f FROM rating_lines"
 

@@ -15,7 +15,7 @@ from tidepool.sources.topics import RECORD_ID, read_topics
 
 LATE_AFTER_MS = 3_600_000  # an event is late when it arrives over an hour after it happened
 
-# --- reference definitions (DuckDB) -----------------------------------------
+# --- relational definitions (DuckDB) -----------------------------------------
 
 # Per topic and UTC append day: records with an event time, late and future ones.
 LATE_CLICK_REPORT_SQL = f"""

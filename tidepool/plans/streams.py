@@ -23,7 +23,7 @@ from tidepool.streaming.runner import run_until_drained, start_live
 
 TEXT_TOPIC = "text_lines"
 
-# --- reference definitions (DuckDB) -----------------------------------------
+# --- relational definitions (DuckDB) -----------------------------------------
 
 # Each record of the text topic once, key and value as text.
 MESSAGE_DECODE_STREAM_SQL = """

@@ -19,7 +19,7 @@ from tidepool.sources.topics import parse_topic_list, read_topics
 
 TEXT_TOPIC = "text_lines"
 
-# --- reference definitions (DuckDB) -----------------------------------------
+# --- relational definitions (DuckDB) -----------------------------------------
 # DuckDB's string_split matches Spark's split with a literal separator; the
 # rtrim / empty-line cases are spelled out.
 
