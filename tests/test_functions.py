@@ -123,6 +123,7 @@ def test_utf8_text_round_trip(spark, blobs):
             assert text.encode("utf-8") == bytes(b)
 
 
+# Made-up people lines: names and ages are invented for the test.
 @pytest.mark.parametrize("line,row", [
     ("ann,31", ("ann", 31, False)),
     ("bob,x", ("bob", None, True)),

@@ -34,6 +34,7 @@ def test_text_scan_and_ratings(spark):
 
 def test_csv_stream_declared_schema(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up people file: names and ages are invented for the test.
     with open(os.path.join(folder, "a.csv"), "w") as f:
         f.write('ann,31\nbob,x\ncy\n"d,e",5\nf,6,extra\n')
     q = run_until_drained(memory_sink(csv_stream(spark, folder, "name string, age int"), "people_mem"))
