@@ -99,16 +99,16 @@ def test_bulk_load_checks_families(spark):
     import pytest
     from tidepool.operators.cells import bulk_load, ensure_cell_table, stage_sorted
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    spark.sql("CREATE DATABASE IF NOT EXISTS cell_checks")
-    ensure_cell_table(spark, "cell_checks.t1", f"{work}/table", families=["info"])
+    spark.sql("CREATE DATABASE IF NOT EXISTS celltest_db")
+    ensure_cell_table(spark, "celltest_db.t1", f"{work}/table", families=["info"])
     good = _cells(spark, [(b"k1", "info", "title", 1, b"x")])
     stage_sorted(good, f"{work}/s1", 1)
-    bulk_load(spark, f"{work}/s1", "cell_checks.t1")
+    bulk_load(spark, f"{work}/s1", "celltest_db.t1")
     bad = _cells(spark, [(b"k2", "stats", "views", 1, b"y")])
     stage_sorted(bad, f"{work}/s2", 1)
     with pytest.raises(Exception):
-        bulk_load(spark, f"{work}/s2", "cell_checks.t1")
-    assert spark.table("cell_checks.t1").count() == 1
+        bulk_load(spark, f"{work}/s2", "celltest_db.t1")
+    assert spark.table("celltest_db.t1").count() == 1
 
 
 def _series_brute_force(rows):
