@@ -37,12 +37,20 @@ LARGE_STATE_CONF = {
 def build_session(master: str = "local[*]", app_name: str = "tidepool",
                   shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None,
-                  large_state: bool = False) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
+                  large_state: bool = False,
+                  target_partition_mb: int | None = None) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs expect.
+
+    ``shuffle_partitions`` is the initial shuffle width; adaptive execution
+    coalesces it towards ``target_partition_mb`` per partition at run time
+    and splits skewed partitions of joins.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
     if large_state:
         conf.update(LARGE_STATE_CONF)
+    if target_partition_mb:
+        conf["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = f"{target_partition_mb}m"
     if shuffle_partitions is not None:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
