@@ -176,3 +176,11 @@ def test_staged_files_hold_sorted_disjoint_key_ranges(spark):
     per_key = staged.groupBy("row_key").agg(F.countDistinct("file_no").alias("k"))
     assert per_key.where("k > 1").count() == 0
     assert "n１".encode() < "n\U0001F600".encode()
+
+
+def test_metrics_with_constant_labels_give_null_r2(spark):
+    from tidepool.plans.ratings import metrics_with_cold
+    df = spark.createDataFrame([(3.0, 3.5), (3.0, 2.5), (3.0, None)], "rating double, prediction double")
+    row = metrics_with_cold(df).first()
+    assert (row.n_scored, row.n_cold, row.r2) == (2, 1, None)
+    assert abs(row.rmse - 0.5) < 1e-12

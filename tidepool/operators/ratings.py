@@ -145,7 +145,7 @@ def regression_metrics(scored: DataFrame, prediction: str = "prediction",
                      F.sum(err * err).alias("sse"),
                      (F.var_pop(F.col(label).cast("double")) * F.count(F.lit(1))).alias("sst"))
     return agg.select("n_scored", F.sqrt("mse").alias("rmse"), "mse", "mae",
-                      (F.lit(1.0) - F.col("sse") / F.col("sst")).alias("r2"))
+                      (F.lit(1.0) - F.try_divide(F.col("sse"), F.col("sst"))).alias("r2"))
 
 
 def item_mean_scores(train: DataFrame, test: DataFrame, value: str = "rating") -> DataFrame:

@@ -265,7 +265,8 @@ def metrics_with_cold(scored: DataFrame, prediction: str = "prediction",
                      F.sum(F.when(has, err * err)).alias("sse"),
                      F.var_pop(F.when(has, r)).alias("var"))
     return agg.select("n_scored", "n_cold", F.sqrt("mse").alias("rmse"), "mse", "mae",
-                      (F.lit(1.0) - F.col("sse") / (F.col("var") * F.col("n_scored"))).alias("r2"))
+                      (F.lit(1.0) - F.try_divide(F.col("sse"), F.col("var") * F.col("n_scored")))
+                      .alias("r2"))
 
 
 def implicit_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
