@@ -13,12 +13,18 @@ bounded table and no exact count of every item is ever formed.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The per-task summary runs in Python workers.  Shipping this module's
+# functions by value lets them run where the package is not installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _SUMMARY_SCHEMA = "item string, n bigint, is_total boolean"
 
 

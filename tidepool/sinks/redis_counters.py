@@ -12,6 +12,9 @@ is newer, atomically, so a retried task or a replayed batch changes nothing.
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 try:
@@ -19,6 +22,9 @@ try:
 except ImportError:
     redis = None
 
+# The partition writer runs in Python workers; ship it by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # KEYS: counter hash, batch hash.  ARGV: field, batch id, value, rule.
 _APPLY = """
 local last = redis.call('HGET', KEYS[2], ARGV[1])
