@@ -120,3 +120,38 @@ def top_users(totals: DataFrame, n: int = 20) -> DataFrame:
 def utc_day_of_millis(ms_col: str):
     """UTC calendar date of epoch milliseconds (independent of session zone)."""
     return F.date_from_unix_date(F.floor(F.col(ms_col) / F.lit(86400000)).cast("int"))
+
+
+def sessions(events: DataFrame, key: str, ts: str, gap_minutes: int = 30,
+             chunk_seconds: int = 86400) -> DataFrame:
+    """Activity sessions per key: events closer than ``gap_minutes`` apart
+    (in ``ts`` order) belong to one session.
+
+    Output: ``key, session_start`` (first event), ``session_end`` (last
+    event plus the gap, as Spark's session windows end), ``events`` and
+    ``clicks``.
+
+    Two phases keep a very active key from landing in one task: sessions are
+    first built within (key, day) groups with ``session_window``, then the
+    partial sessions of a key - a handful per day - are merged across day
+    boundaries where one ends after the next starts.
+    """
+    gap = f"{gap_minutes} minutes"
+    chunk = F.floor(F.unix_seconds(F.col(ts)) / F.lit(chunk_seconds))
+    partial = (events.withColumn("_chunk", chunk)
+               .groupBy(key, "_chunk", F.session_window(F.col(ts), gap).alias("_w"))
+               .agg(F.count(F.lit(1)).alias("events"),
+                    F.sum(F.col("click_count").cast("bigint")).alias("clicks"))
+               .select(key, F.col("_w.start").alias("_start"), F.col("_w.end").alias("_end"),
+                       "events", "clicks"))
+    order = Window.partitionBy(key).orderBy("_start")
+    earlier_end = F.max("_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = partial.withColumn(
+        "_new", F.when(earlier_end.isNull() | (F.col("_start") >= earlier_end), 1).otherwise(0))
+    numbered = starts.withColumn(
+        "_sid", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return (numbered.groupBy(key, "_sid")
+            .agg(F.min("_start").alias("session_start"), F.max("_end").alias("session_end"),
+                 F.sum("events").cast("bigint").alias("events"),
+                 F.coalesce(F.sum("clicks"), F.lit(0)).cast("bigint").alias("clicks"))
+            .drop("_sid"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.clicks import decode_clicks
-from tidepool.operators.clicks import CLICK_TOPICS, click_records, utc_day_of_millis
+from tidepool.operators.clicks import CLICK_TOPICS, click_records, sessions, utc_day_of_millis
 from tidepool.plans.clicks import CLICK_RECORDS_SQL
 from tidepool.plans.ratings import LOAD_RATINGS_STRICT_SQL, strict_ratings
 from tidepool.sources.tables import read_table
@@ -74,6 +74,23 @@ GROUP BY 1, 2
 """
 
 
+SESSION_GAP_MS = 30 * 60 * 1000
+
+# Per user, sessions of click events (event time) split by 30 minutes of
+# inactivity: first event, last event plus the gap, events and clicks.
+CLICK_SESSIONS_SQL = f"""
+SELECT uid, make_timestamp(min(t) * 1000) AS session_start,
+       make_timestamp((max(t) + {SESSION_GAP_MS}) * 1000) AS session_end,
+       count(*)::BIGINT AS events, coalesce(sum(click_count), 0)::BIGINT AS clicks
+FROM (SELECT *, sum(CASE WHEN p IS NULL OR t - p >= {SESSION_GAP_MS} THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY uid ORDER BY t ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+      FROM (SELECT uid, event_time_ms AS t, click_count,
+                   lag(event_time_ms) OVER (PARTITION BY uid ORDER BY event_time_ms) AS p
+            FROM ({CLICK_RECORDS_SQL}) WHERE event_time_ms IS NOT NULL))
+GROUP BY uid, sid
+"""
+
+
 # --- jobs --------------------------------------------------------------------
 
 def late_click_report(spark: SparkSession, data_dir: str,
@@ -148,3 +165,14 @@ def weekly_item_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     week_start = F.date_sub(day, ((F.dayofweek(day) + 5) % 7).cast("int"))
     return ratings.groupBy("item_id", week_start.alias("week_start")).agg(
         F.count(F.lit(1)).alias("n"), F.avg(F.col("rating").cast("double")).alias("mean_rating"))
+
+
+def click_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Per user, sessions of click events in event time, split by
+    ``gap_minutes`` of inactivity: session start, end (last event plus the
+    gap), events and clicks - for engagement analysis that is not fooled by
+    late-arriving events."""
+    rec = click_records(read_topics(spark, data_dir, CLICK_TOPICS), with_time=True)
+    rec = (rec.where(F.col("event_time_ms").isNotNull())
+           .withColumn("event_ts", F.timestamp_millis(F.col("event_time_ms"))))
+    return sessions(rec, "uid", "event_ts", gap_minutes)
