@@ -193,12 +193,13 @@ def test_sessions_cross_midnight_and_split_at_the_gap(spark):
 
     def t(h, m):
         return dt.datetime(2026, 3, 2, 0, 0) + dt.timedelta(hours=h, minutes=m)
-    # Made-up click events: one session spanning midnight, one split by an
-    # exact 30-minute gap, another user with a single event.
+    # Made-up click events: one session spanning midnight that also takes an
+    # event exactly 30 minutes after the previous one, a new session after
+    # 31 minutes, and another user with a single event.
     rows = [("u", t(23, 50), 1), ("u", t(24, 5), 2), ("u", t(24, 20), None),
-            ("u", t(24, 50), 4), ("v", t(3, 0), 5)]
+            ("u", t(24, 50), 4), ("u", t(25, 21), 6), ("v", t(3, 0), 5)]
     df = spark.createDataFrame(rows, "uid string, ts timestamp, click_count int")
     got = sorted(tuple(r) for r in sessions(df, "uid", "ts").collect())
     gap = dt.timedelta(minutes=30)
-    assert got == [("u", t(23, 50), t(24, 20) + gap, 3, 3), ("u", t(24, 50), t(24, 50) + gap, 1, 4),
+    assert got == [("u", t(23, 50), t(24, 50) + gap, 4, 7), ("u", t(25, 21), t(25, 21) + gap, 1, 6),
                    ("v", t(3, 0), t(3, 0) + gap, 1, 5)]

@@ -124,8 +124,8 @@ def utc_day_of_millis(ms_col: str):
 
 def sessions(events: DataFrame, key: str, ts: str, gap_minutes: int = 30,
              chunk_seconds: int = 86400) -> DataFrame:
-    """Activity sessions per key: events closer than ``gap_minutes`` apart
-    (in ``ts`` order) belong to one session.
+    """Activity sessions per key: events at most ``gap_minutes`` apart (in
+    ``ts`` order) belong to one session, as with Spark's session windows.
 
     Output: ``key, session_start`` (first event), ``session_end`` (last
     event plus the gap, as Spark's session windows end), ``events`` and
@@ -147,7 +147,7 @@ def sessions(events: DataFrame, key: str, ts: str, gap_minutes: int = 30,
     order = Window.partitionBy(key).orderBy("_start")
     earlier_end = F.max("_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     starts = partial.withColumn(
-        "_new", F.when(earlier_end.isNull() | (F.col("_start") >= earlier_end), 1).otherwise(0))
+        "_new", F.when(earlier_end.isNull() | (F.col("_start") > earlier_end), 1).otherwise(0))
     numbered = starts.withColumn(
         "_sid", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     return (numbered.groupBy(key, "_sid")

@@ -76,13 +76,14 @@ GROUP BY 1, 2
 
 SESSION_GAP_MS = 30 * 60 * 1000
 
-# Per user, sessions of click events (event time) split by 30 minutes of
-# inactivity: first event, last event plus the gap, events and clicks.
+# Per user, sessions of click events (event time) split where more than 30
+# minutes pass without an event: first event, last event plus the gap,
+# events and clicks.
 CLICK_SESSIONS_SQL = f"""
 SELECT uid, make_timestamp(min(t) * 1000) AS session_start,
        make_timestamp((max(t) + {SESSION_GAP_MS}) * 1000) AS session_end,
        count(*)::BIGINT AS events, coalesce(sum(click_count), 0)::BIGINT AS clicks
-FROM (SELECT *, sum(CASE WHEN p IS NULL OR t - p >= {SESSION_GAP_MS} THEN 1 ELSE 0 END)
+FROM (SELECT *, sum(CASE WHEN p IS NULL OR t - p > {SESSION_GAP_MS} THEN 1 ELSE 0 END)
                   OVER (PARTITION BY uid ORDER BY t ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
       FROM (SELECT uid, event_time_ms AS t, click_count,
                    lag(event_time_ms) OVER (PARTITION BY uid ORDER BY event_time_ms) AS p
@@ -168,10 +169,10 @@ def weekly_item_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def click_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
-    """Per user, sessions of click events in event time, split by
-    ``gap_minutes`` of inactivity: session start, end (last event plus the
-    gap), events and clicks - for engagement analysis that is not fooled by
-    late-arriving events."""
+    """Per user, sessions of click events in event time, split where more
+    than ``gap_minutes`` pass without an event: session start, end (last
+    event plus the gap), events and clicks - for engagement analysis that is
+    not fooled by late-arriving events."""
     rec = click_records(read_topics(spark, data_dir, CLICK_TOPICS), with_time=True)
     rec = (rec.where(F.col("event_time_ms").isNotNull())
            .withColumn("event_ts", F.timestamp_millis(F.col("event_time_ms"))))
