@@ -84,3 +84,31 @@ def test_saved_model_scores_identically(planted):
     a = {(r.user_id, r.item_id): r.prediction for r in score(model, test).collect()}
     b = {(r.user_id, r.item_id): r.prediction for r in score(again, test).collect()}
     assert a == b
+
+
+def test_biased_model_decomposes_and_beats_plain_means(spark):
+    from tidepool.operators.recommend import fit_biased_als, score_biased
+    rng = random.Random(11)
+    # Made-up ratings: strong per-user and per-item offsets plus a rank-1 taste.
+    ub = {u: rng.gauss(0, 0.8) for u in range(50)}
+    ib = {i: rng.gauss(0, 0.8) for i in range(30)}
+    uf = {u: rng.gauss(0, 1) for u in range(50)}
+    itf = {i: rng.gauss(0, 1) for i in range(30)}
+    rows = [(u, i, float(min(5, max(1, 3 + ub[u] + ib[i] + 0.5 * uf[u] * itf[i] + rng.gauss(0, 0.1)))))
+            for u in range(50) for i in range(30) if rng.random() < 0.6]
+    df = spark.createDataFrame(rows, "user_id int, item_id int, rating double")
+    train = df.where(F.hash("user_id", "item_id") % 5 != 0)
+    test = df.where(F.hash("user_id", "item_id") % 5 == 0)
+    model = fit_biased_als(train, AlsSettings(rank=2, max_iter=10, reg=0.05))
+    scored = score_biased(model, test).collect()
+    ib_t = {r.item_id: r.b_item for r in model.item_bias.collect()}
+    ub_t = {r.user_id: r.b_user for r in model.user_bias.collect()}
+    users = {r.id: np.array(r.features) for r in model.factors.userFactors.collect()}
+    items = {r.id: np.array(r.features) for r in model.factors.itemFactors.collect()}
+    for r in scored[:30]:
+        raw = model.mean + ib_t[r.item_id] + ub_t[r.user_id] + float(users[r.user_id] @ items[r.item_id])
+        assert abs(min(max(raw, model.low), model.high) - r.prediction) < 1e-4
+    mse = sum((r.prediction - r.rating) ** 2 for r in scored) / len(scored)
+    item_means = {i: np.mean([x[2] for x in rows if x[1] == i]) for i in ib}
+    base = sum((item_means[r.item_id] - r.rating) ** 2 for r in scored) / len(scored)
+    assert mse < 0.5 * base

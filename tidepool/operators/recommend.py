@@ -126,3 +126,55 @@ def factor_tables(model: ALSModel) -> DataFrame:
     """User and item factors as ``side, id, features``."""
     return (model.userFactors.select(F.lit("user").alias("side"), "id", "features")
             .unionByName(model.itemFactors.select(F.lit("item").alias("side"), "id", "features")))
+
+
+@dataclass(frozen=True)
+class BiasedModel:
+    """Global mean, per-item and per-user biases, and ALS factors of what the
+    biases leave unexplained."""
+    mean: float
+    item_bias: DataFrame
+    user_bias: DataFrame
+    factors: ALSModel
+    low: float
+    high: float
+
+
+def fit_biased_als(train: DataFrame, settings: AlsSettings, item_reg: float = 10.0,
+                   user_reg: float = 10.0) -> BiasedModel:
+    """Fit rating = mean + item bias + user bias + factor product.
+
+    Biases are shrunken means of the residuals (a count-dependent
+    regularization ``item_reg`` / ``user_reg``), computed with two grouped
+    aggregations; ALS then factorizes the remaining residuals.  The bias
+    tables (one row per item / user) are checkpointed to the shared folder,
+    since both the fit and every scoring read them.
+    """
+    r = F.col("rating").cast("double")
+    stats = train.agg(F.avg(r), F.min(r), F.max(r)).first()
+    mean, low, high = stats[0], stats[1], stats[2]
+    item_bias = (train.groupBy("item_id")
+                 .agg((F.sum(r - F.lit(mean)) / (F.count(F.lit(1)) + F.lit(item_reg))).alias("b_item"))
+                 .checkpoint())
+    with_item = train.join(item_bias, "item_id")
+    user_bias = (with_item.groupBy("user_id")
+                 .agg((F.sum(r - F.lit(mean) - F.col("b_item"))
+                       / (F.count(F.lit(1)) + F.lit(user_reg))).alias("b_user"))
+                 .checkpoint())
+    residual = (with_item.join(user_bias, "user_id")
+                .select("user_id", "item_id",
+                        (r - F.lit(mean) - F.col("b_item") - F.col("b_user")).alias("residual")))
+    factors = fit_als(residual, settings, rating_col="residual")
+    return BiasedModel(mean, item_bias, user_bias, factors, low, high)
+
+
+def score_biased(model: BiasedModel, rows: DataFrame) -> DataFrame:
+    """Every row with ``prediction`` clipped to the training rating range;
+    NaN when the user or item was not in training."""
+    scored = (score(model.factors, rows).join(model.item_bias, "item_id", "left")
+              .join(model.user_bias, "user_id", "left"))
+    full = F.lit(model.mean) + F.col("b_item") + F.col("b_user") + F.col("prediction").cast("double")
+    clipped = F.least(F.greatest(full, F.lit(model.low)), F.lit(model.high))
+    return (scored.withColumn("prediction", F.when(F.isnan("prediction"), F.lit(float("nan")))
+                              .otherwise(clipped))
+            .drop("b_item", "b_user"))

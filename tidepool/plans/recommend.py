@@ -15,16 +15,17 @@ from pyspark.sql import functions as F
 from tidepool.operators.ratings import center_and_label, clamp, item_mean_scores
 from tidepool.operators.ratings import split_ratings as split_parts
 from tidepool.operators.recommend import (CONFIGURABLE, EVALUATE, RECOMMEND, AlsSettings,
-                                          factor_tables, fit_als, holdout_summary,
-                                          predict_known, recommend_for_all,
-                                          recommend_for_users, score)
+                                          factor_tables, fit_als, fit_biased_als,
+                                          holdout_summary, predict_known, recommend_for_all,
+                                          recommend_for_users, score, score_biased)
 from tidepool.plans.ratings import catalog_ratings, lenient_ratings, profile, strict_ratings
 from tidepool.session import fresh_dir
 
-# Settings for the quality fit, picked from a small grid of rank (4-12) and
-# regularization (0.05-0.4): rank 6 with regularization 0.1 gave the lowest
+# Settings for the quality fit, picked from a small grid of rank (4-12),
+# regularization (0.05-0.4) and bias shrinkage (5-10): rank 4 with
+# regularization 0.1 on the residuals of shrunken biases gave the lowest
 # hold-out error at every data size tried.
-QUALITY = AlsSettings(rank=6, max_iter=20, reg=0.1)
+QUALITY = AlsSettings(rank=4, max_iter=20, reg=0.1)
 
 
 def _with_n_train(summary: DataFrame, train: DataFrame) -> DataFrame:
@@ -127,25 +128,21 @@ def predict_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def als_quality_holdout(spark: SparkSession, data_dir: str,
                         settings: AlsSettings = QUALITY) -> DataFrame:
-    """Hold-out RMSE of a tuned explicit fit next to the item-mean baseline
-    on the same scored rows (strict ratings)."""
+    """Hold-out RMSE of a biased factorization (mean + item and user biases
+    + ALS on the residuals, predictions clipped to the rating range) next to
+    the item-mean baseline on the same scored rows (strict ratings)."""
     ratings = strict_ratings(spark, data_dir)[0]
     train, test = split_parts(ratings)
-    model = fit_als(train, settings)
-    lo, hi = train.agg(F.min("rating"), F.max("rating")).first()
-    # Predictions are clipped to the observed rating scale: a factor product
-    # outside [lowest, highest] rating is never a better guess than the bound.
-    scored = score(model, test).withColumn(
-        "als", F.when(F.isnan("prediction"), F.col("prediction"))
-        .otherwise(F.least(F.greatest(F.col("prediction"), F.lit(lo)), F.lit(hi)))).drop("prediction")
+    model = fit_biased_als(train, settings)
+    scored = score_biased(model, test).withColumnRenamed("prediction", "model")
     both = item_mean_scores(train, scored).withColumnRenamed("prediction", "baseline")
-    ok = ~F.isnan(F.col("als"))
     r = F.col("rating").cast("double")
-    err = F.col("als").cast("double") - r
+    err = F.col("model") - r
     berr = F.col("baseline") - r
-    return both.where(ok).agg(F.count(F.lit(1)).alias("n_scored"),
-                              F.sqrt(F.avg(err * err)).alias("rmse"),
-                              F.sqrt(F.avg(berr * berr)).alias("baseline_rmse"))
+    return both.where(~F.isnan(F.col("model"))).agg(
+        F.count(F.lit(1)).alias("n_scored"),
+        F.sqrt(F.avg(err * err)).alias("rmse"),
+        F.sqrt(F.avg(berr * berr)).alias("baseline_rmse"))
 
 
 def recommend_top_n_all_users(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
