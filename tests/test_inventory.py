@@ -122,3 +122,10 @@ def test_job_outcomes_from_log_files(spark):
         f.write('{"Event":"SparkListenerJobEnd","Job ID":1,"Compl')
     got = {tuple(r) for r in job_outcomes(parse_events(read_event_logs(spark, folder))).collect()}
     assert got == {("app-1", "etl", 1, 1, True), ("app-2", "adhoc", 1, 0, False)}
+
+
+def test_command_line_lists_every_job():
+    from tidepool.__main__ import jobs
+    names = set(jobs())
+    assert {"user_click_totals", "als_evaluate_explicit", "news_bulk_load",
+            "click_counts_to_counter_store", "click_sessions"} <= names
