@@ -4,7 +4,7 @@
     python -m tidepool run <job> <data_dir> [--out PATH] [--show N] [--master URL]
 
 A job is any public function of ``tidepool.plans`` modules taking
-``(spark, data_dir)``.  Results are shown or written as Parquet to a new
+``(spark, data_dir)`` and returning a DataFrame.  Results are shown or written as Parquet to a new
 path (an existing path is never replaced).
 """
 
@@ -27,8 +27,9 @@ def jobs() -> dict:
         for attr, fn in vars(module).items():
             if attr.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "data_dir"]:
+            sig = inspect.signature(fn)
+            returns_frame = sig.return_annotation in ("DataFrame", "'DataFrame'")
+            if list(sig.parameters)[:2] == ["spark", "data_dir"] and returns_frame:
                 found[attr] = fn
     return found
 
