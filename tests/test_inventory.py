@@ -23,6 +23,9 @@ def test_text_scan_and_ratings(spark):
     # Made-up ratings file with a header, a short line and a carriage return.
     with open(os.path.join(folder, "r.tsv"), "w") as f:
         f.write("user\titem\trating\ttime\n1\t2\t4.5\t100\n3\t4\t5\n5\t6\t1\t7\r\n")
+    from tidepool.operators.ratings import load_ratings_file
+    ratings, quarantine = load_ratings_file(spark, folder, strict=True)
+    assert ratings.count() == 2 and quarantine.count() == 2
     lines = text_scan(spark, folder)
     strict = parse_rating_lines(lines, strict=True).where("valid").select("user_id").collect()
     lenient = parse_rating_lines(lines, strict=False).where("valid").select("user_id").collect()

@@ -116,16 +116,19 @@ def decode_cells(cells: DataFrame) -> DataFrame:
 
 # --- staging and loading -----------------------------------------------------
 
+def sort_by_row_key(cells: DataFrame, partitions: int) -> DataFrame:
+    """Total order by row key (unsigned bytes) across ``partitions`` range
+    partitions, sorted inside each by row key, family, qualifier and newest
+    version.  The range is on the row key alone, so a row never straddles
+    two partitions."""
+    return (cells.repartitionByRange(partitions, "row_key")
+            .sortWithinPartitions("row_key", "family", "qualifier", F.col("ts").desc()))
+
+
 def stage_sorted(cells: DataFrame, folder: str, files: int) -> None:
     """Write cells as ``files`` Parquet files with disjoint, ascending row-key
-    ranges, each sorted by row key, family, qualifier and newest version.
-
-    Range partitioning is on the row key alone, so all versions of a row
-    land in one file, as a bulk loader needs.
-    """
-    (cells.repartitionByRange(files, "row_key")
-     .sortWithinPartitions("row_key", "family", "qualifier", F.col("ts").desc())
-     .write.mode("errorifexists").parquet(folder))
+    ranges, each sorted (see ``sort_by_row_key``), as a bulk loader needs."""
+    sort_by_row_key(cells, files).write.mode("errorifexists").parquet(folder)
 
 
 def read_staged(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,6 +50,15 @@ def parse_rating_lines(lines: DataFrame, strict: bool = True, col: str = "value"
                         F.col(col).alias("line"))
 
 
+def load_ratings_file(spark, path: str, strict: bool = True,
+                      fail_on_invalid: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(ratings, quarantine) from tab-separated rating text files at
+    ``path``: four fields when ``strict``, else the first three."""
+    parsed = parse_rating_lines(spark.read.text(path), strict=strict)
+    cols = ["user_id", "item_id", "rating", "time"] if strict else ["user_id", "item_id", "rating"]
+    return valid_and_quarantine(parsed, cols, fail_on_invalid)
+
+
 def valid_and_quarantine(parsed: DataFrame, columns: list[str],
                          fail_on_invalid: bool = False) -> tuple[DataFrame, DataFrame]:
     """Split parsed lines into typed rows and a quarantine of line texts.
