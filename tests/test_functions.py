@@ -151,3 +151,65 @@ def test_digit_time_rejects_trailing_newline(spark):
     payload = '{"uid":"a","click_count":1,"event_time":"123\\n"}'
     df = decode_clicks(spark.createDataFrame([(bytearray(payload.encode()),)], "value binary"))
     assert df.select("has_time").first()[0] is False
+
+
+def _python_rules(payload):
+    """The click field rules stated directly in Python."""
+    import json
+    import math
+    import re
+    try:
+        obj = json.loads(payload)
+    except ValueError:
+        obj = None
+    if not isinstance(obj, dict):
+        return (None, None, None, None, False)
+
+    def number(x):
+        return isinstance(x, (int, float)) and not isinstance(x, bool)
+
+    uid = obj.get("uid") if isinstance(obj.get("uid"), str) else None
+    os_type = obj.get("os_type") if isinstance(obj.get("os_type"), str) else None
+    c = obj.get("click_count")
+    count = None
+    if number(c):
+        v = c
+    elif isinstance(c, str) and re.fullmatch(r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*", c):
+        v = float(c) if re.search(r"[eE]", c) else None
+        if v is None:
+            from decimal import Decimal
+            v = Decimal(c.strip())
+    else:
+        v = None
+    if v is not None and not (isinstance(v, float) and (math.isnan(v) or math.isinf(v))):
+        t = int(v)
+        count = t if -2**31 <= t < 2**31 else None
+    e = obj.get("event_time")
+    ms = None
+    if number(e):
+        ms = int(e)
+    elif isinstance(e, str) and re.fullmatch(r"[0-9]+", e) and int(e) < 2**63:
+        ms = int(e)
+    return (uid, count, ms, os_type, True)
+
+
+_VALUES = st.one_of(
+    st.none(), st.booleans(), st.integers(-10**12, 10**13),
+    st.floats(-1e6, 1e6, allow_nan=False).map(lambda x: round(x, 12)),
+    st.sampled_from(["3", "-7", "2.9999999996", "0.5", "1e2", " 4 ", "x", "", "12a", "007",
+                     "1772409767157", "  "]),
+    st.text(alphabet="ab1", max_size=4), st.lists(st.integers(), max_size=2))
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(st.dictionaries(st.sampled_from(["uid", "event_time", "os_type", "click_count",
+                                                 "extra"]), _VALUES, max_size=5),
+                min_size=1, max_size=12))
+def test_decode_matches_python_rules(spark, objects):
+    import json
+    payloads = [json.dumps(o) for o in objects]
+    df = decode_clicks(spark.createDataFrame([(bytearray(p.encode()),) for p in payloads],
+                                             "value binary"))
+    got = [tuple(r) for r in df.select("uid", "click_count", "event_time_ms", "os_type",
+                                       "is_object").collect()]
+    assert sorted(got, key=repr) == sorted((_python_rules(p) for p in payloads), key=repr)

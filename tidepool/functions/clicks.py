@@ -65,14 +65,14 @@ def decode_clicks(df: DataFrame, value_col: str = "value") -> DataFrame:
            .withColumn("_tt", _field_type(F.col("_v"), "event_time")))
     v = F.col("_v")
     is_obj = F.col("is_object")
-    count_dec = F.try_variant_get(v, "$.click_count", "decimal(38,9)")
+    count_dec = F.try_variant_get(v, "$.click_count", "decimal(38,18)")
     count_ok = is_obj & (F.col("_tc").rlike(_NUMERIC_TYPE)
                          | ((F.col("_tc") == "STRING") & count_dec.isNotNull()))
     time_text = F.try_variant_get(v, "$.event_time", "string")
     time_is_number = F.col("_tt").rlike(_NUMERIC_TYPE)
     time_is_digits = (F.col("_tt") == "STRING") & time_text.rlike(r"^[0-9]+\z")
     time_ms = F.when(time_is_number,
-                     F.try_variant_get(v, "$.event_time", "decimal(38,9)").try_cast("bigint")
+                     F.try_variant_get(v, "$.event_time", "decimal(38,18)").try_cast("bigint")
                      ).when(time_is_digits, time_text.try_cast("bigint"))
     out = (out
            .withColumn("has_uid", is_obj & F.coalesce(F.col("_tu") == "STRING", F.lit(False)))
