@@ -22,10 +22,11 @@ from tidepool.plans.ratings import catalog_ratings, lenient_ratings, profile, st
 from tidepool.session import fresh_dir
 
 # Settings for the quality fit, picked from a small grid of rank (4-12),
-# regularization (0.05-0.4) and bias shrinkage (5-10): rank 4 with
-# regularization 0.1 on the residuals of shrunken biases gave the lowest
-# hold-out error at every data size tried.
-QUALITY = AlsSettings(rank=4, max_iter=20, reg=0.1)
+# regularization (0.05-0.4), bias shrinkage (5-10) and iterations (8-20):
+# rank 4 with regularization 0.1 on the residuals of shrunken biases gave the
+# lowest hold-out error at every data size tried; 10 iterations are as good
+# as 20.
+QUALITY = AlsSettings(rank=4, max_iter=10, reg=0.1)
 
 
 def _with_n_train(summary: DataFrame, train: DataFrame) -> DataFrame:
