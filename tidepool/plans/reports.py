@@ -92,6 +92,21 @@ GROUP BY uid, sid
 """
 
 
+# Per first-active UTC day (event time) and day offset: users active that
+# many days later, the cohort size and their share.
+DAILY_RETENTION_SQL = f"""
+WITH active AS (
+  SELECT DISTINCT uid, (DATE '1970-01-01' + to_days(CAST(floor(event_time_ms / 86400000) AS INTEGER)))::DATE AS day
+  FROM ({CLICK_RECORDS_SQL}) WHERE event_time_ms IS NOT NULL),
+first AS (SELECT uid, min(day) AS cohort_day FROM active GROUP BY uid),
+sizes AS (SELECT cohort_day, count(*) AS cohort_users FROM first GROUP BY 1)
+SELECT f.cohort_day, (a.day - f.cohort_day)::INTEGER AS day_offset, count(*)::BIGINT AS users,
+       s.cohort_users::BIGINT AS cohort_users, count(*) / s.cohort_users AS retention
+FROM active a JOIN first f USING (uid) JOIN sizes s USING (cohort_day)
+GROUP BY f.cohort_day, a.day - f.cohort_day, s.cohort_users
+"""
+
+
 # --- jobs --------------------------------------------------------------------
 
 def late_click_report(spark: SparkSession, data_dir: str,
@@ -177,3 +192,20 @@ def click_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) ->
     rec = (rec.where(F.col("event_time_ms").isNotNull())
            .withColumn("event_ts", F.timestamp_millis(F.col("event_time_ms"))))
     return sessions(rec, "uid", "event_ts", gap_minutes)
+
+
+def daily_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per first-active UTC day of event time (a user's cohort) and day
+    offset: how many of the cohort's users are active that many days later,
+    the cohort size, and their share."""
+    rec = click_records(read_topics(spark, data_dir, CLICK_TOPICS), with_time=True)
+    active = (rec.where(F.col("event_time_ms").isNotNull())
+              .select("uid", utc_day_of_millis("event_time_ms").alias("day")).distinct())
+    first = active.groupBy("uid").agg(F.min("day").alias("cohort_day"))
+    sizes = first.groupBy("cohort_day").agg(F.count(F.lit(1)).alias("cohort_users"))
+    per_offset = (active.join(first, "uid")
+                  .groupBy("cohort_day", F.datediff("day", "cohort_day").alias("day_offset"))
+                  .agg(F.count(F.lit(1)).alias("users")))
+    return (per_offset.join(sizes, "cohort_day")
+            .select("cohort_day", "day_offset", "users", "cohort_users",
+                    (F.col("users") / F.col("cohort_users")).alias("retention")))
