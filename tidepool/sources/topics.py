@@ -73,21 +73,6 @@ def distinct_records(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(RECORD_ID)
 
 
-def stage_replay(messages: DataFrame, folder: str, slices: int) -> str:
-    """Lay a log dump out as ``slices`` files in append-time order.
-
-    The rows are range-partitioned on append time, so file ``i`` holds an
-    earlier time range than file ``i + 1``; a file stream over ``folder`` with
-    one file per trigger then replays the log slice by slice.  Returns
-    ``folder``.
-    """
-    (messages
-     .repartitionByRange(slices, "timestamp", "partition", "offset")
-     .sortWithinPartitions("timestamp", "partition", "offset")
-     .write.mode("errorifexists").parquet(folder))
-    return folder
-
-
 def kafka_stream(spark: SparkSession, servers: str, topics: str | Iterable[str],
                  starting_offsets: str = "latest", **options: str) -> DataFrame:
     """Subscribe to one or more Kafka topics (needs the Kafka connector jar)."""
