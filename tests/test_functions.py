@@ -213,3 +213,11 @@ def test_decode_matches_python_rules(spark, objects):
     got = [tuple(r) for r in df.select("uid", "click_count", "event_time_ms", "os_type",
                                        "is_object").collect()]
     assert sorted(got, key=repr) == sorted((_python_rules(p) for p in payloads), key=repr)
+
+
+@pytest.mark.parametrize("path,local", [
+    ("/data/x", "/data/x"), ("file:/data/x", "/data/x"), ("file:///data/x", "/data/x"),
+    ("hdfs://nn:8020/data/x", None), ("s3a://bucket/x", None), ("rel/dir", "rel/dir")])
+def test_local_path(path, local):
+    from tidepool.session import local_path
+    assert local_path(path) == local

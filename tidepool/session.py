@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
@@ -61,6 +62,17 @@ def build_session(master: str = "local[*]", app_name: str = "tidepool",
     return spark
 
 
+def local_path(path: str) -> str | None:
+    """The local file-system path of ``path`` (a plain path or a ``file:``
+    URI), or None for other file systems."""
+    parsed = urlparse(path)
+    if parsed.scheme in ("", "file"):
+        return parsed.path if parsed.scheme else path
+    if len(parsed.scheme) == 1:  # a Windows drive letter, not a scheme
+        return path
+    return None
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written tables.
 
@@ -82,6 +94,7 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder path under the shared folder for one run."""
     base = shared_dir(spark)
     path = f"{base}/tidepool/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file://"):
-        os.makedirs(path.replace("file://", ""), exist_ok=True)
+    local = local_path(path)
+    if local is not None:
+        os.makedirs(local, exist_ok=True)
     return path

@@ -11,6 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidepool.session import local_path
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -33,8 +35,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    local = path.replace("file://", "")
-    if "://" not in path and os.path.isfile(local):
+    local = local_path(path)
+    if local is not None and os.path.isfile(local):
         parent, base = os.path.split(local)
         return reader.option("pathGlobFilter", base).parquet(parent)
     return reader.parquet(path)
