@@ -1,6 +1,10 @@
 """Streaming whole jobs over the message log, the event-log lines and CSV
 folders.
 
+Drained runs start their queries with one state partition per core (see
+:func:`tidepool.streaming.runner.state_partitions`); the count is kept in the
+checkpoint from then on.
+
 Each job here follows its source as a stream with a checkpoint, writes to an
 idempotent sink and - when run to completion - returns the sink's contents.
 ``trigger`` picks how the stream runs: ``None`` drains what the source holds
@@ -19,7 +23,7 @@ from tidepool.session import fresh_dir
 from tidepool.sources.tables import stream_table
 from tidepool.sources.topics import topic_stream
 from tidepool.streaming import jobs
-from tidepool.streaming.runner import run_until_drained, start_live
+from tidepool.streaming.runner import default_state_partitions, run_until_drained, start_live
 
 TEXT_TOPIC = "text_lines"
 
@@ -52,7 +56,7 @@ def click_counts_to_counter_store(spark: SparkSession, data_dir: str,
     work = work or fresh_dir(spark, "click-counter-store")
     writer, store = jobs.running_click_totals(topic_stream(spark, data_dir, ["user_clicks"]),
                                               f"{work}/store", f"{work}/checkpoint")
-    run_until_drained(writer)
+    run_until_drained(writer, spark=spark, partitions=default_state_partitions(spark))
     return store.read(spark).select("uid", "events")
 
 
@@ -63,7 +67,7 @@ def click_sums_counter_increments(spark: SparkSession, data_dir: str,
     work = work or fresh_dir(spark, "click-increments")
     writer, store = jobs.click_sum_increments(topic_stream(spark, data_dir, CLICK_TOPICS),
                                               f"{work}/store", f"{work}/checkpoint")
-    run_until_drained(writer)
+    run_until_drained(writer, spark=spark, partitions=default_state_partitions(spark))
     return store.read(spark).select("uid", "clicks")
 
 
@@ -73,7 +77,7 @@ def running_word_counts(spark: SparkSession, data_dir: str, work: str | None = N
     work = work or fresh_dir(spark, "running-words")
     writer, store = jobs.running_word_counts(topic_stream(spark, data_dir, [TEXT_TOPIC]),
                                              f"{work}/store", f"{work}/checkpoint", complete=True)
-    run_until_drained(writer)
+    run_until_drained(writer, spark=spark, partitions=default_state_partitions(spark))
     return store.read(spark).select("word", "n")
 
 
@@ -84,7 +88,7 @@ def word_counts_to_counter_store(spark: SparkSession, data_dir: str,
     work = work or fresh_dir(spark, "word-counter-store")
     writer, store = jobs.running_word_counts(topic_stream(spark, data_dir, [TEXT_TOPIC]),
                                              f"{work}/store", f"{work}/checkpoint", complete=False)
-    run_until_drained(writer)
+    run_until_drained(writer, spark=spark, partitions=default_state_partitions(spark))
     return store.read(spark).select("word", "n")
 
 
@@ -95,7 +99,7 @@ def message_decode_stream(spark: SparkSession, data_dir: str, topic: str = TEXT_
     work = work or fresh_dir(spark, "decode-" + topic)
     writer = jobs.decoded_messages(topic_stream(spark, data_dir, [topic]), f"{work}/out",
                                    f"{work}/checkpoint")
-    run_until_drained(writer)
+    run_until_drained(writer, spark=spark, partitions=default_state_partitions(spark))
     return spark.read.parquet(f"{work}/out").select("partition", "offset", "key", "value")
 
 
@@ -106,7 +110,7 @@ def topic_relay(spark: SparkSession, data_dir: str, source_topic: str = "app_cli
     work = work or fresh_dir(spark, "relay-" + source_topic)
     writer = jobs.relay(topic_stream(spark, data_dir, [source_topic]), target_topic,
                         f"{work}/checkpoint", folder=f"{work}/target")
-    run_until_drained(writer)
+    run_until_drained(writer, spark=spark, partitions=default_state_partitions(spark))
     return (spark.read.parquet(f"{work}/target").where(F.col("topic") == target_topic)
             .select("key", "value"))
 
@@ -119,7 +123,7 @@ def job_outcomes_stream(spark: SparkSession, data_dir: str, work: str | None = N
     lines = stream_table(spark, data_dir, "job_event_lines")
     writer, apps = jobs.job_outcome_stream(lines, f"{work}/files", f"{work}/apps",
                                            f"{work}/checkpoint")
-    run_until_drained(writer)
+    run_until_drained(writer, spark=spark, partitions=default_state_partitions(spark))
     return apps.read(spark).select("app_id", "app_name", "jobs_succeeded", "jobs_failed", "ended")
 
 
@@ -151,7 +155,8 @@ def people_csv_ingest_folder(spark: SparkSession, folder: str, work: str | None
     """Ingest every CSV file in ``folder`` (each once) and return the rows."""
     work = work or fresh_dir(spark, "people-ingest")
     run_until_drained(ingest_people_folder(spark, folder, work, max_files_per_trigger=1,
-                                           named_by_folder=named_by_folder))
+                                           named_by_folder=named_by_folder),
+                      spark=spark, partitions=default_state_partitions(spark))
     return spark.read.parquet(f"{work}/out").select("file_name", "line_no", "name", "age",
                                                     "malformed")
 

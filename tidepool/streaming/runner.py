@@ -13,9 +13,39 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable
+from contextlib import contextmanager
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None):
+    """Start queries inside this block with ``n`` shuffle (and state)
+    partitions.
+
+    A streaming query copies the session's settings when it starts, and a
+    stateful query keeps its partition count in its checkpoint for good, so
+    the count is chosen for the first start and the session's own value is
+    restored right after.
+    """
+    if not n:
+        yield
+        return
+    old = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, old)
+
+
+def default_state_partitions(spark: SparkSession) -> int:
+    """One state partition per core of the cluster."""
+    return max(1, spark.sparkContext.defaultParallelism)
+
 
 def with_trigger(writer: DataStreamWriter, trigger: dict | None) -> DataStreamWriter:
     """Apply a trigger given as keyword arguments, e.g.
@@ -29,9 +59,16 @@ def start_live(writer: DataStreamWriter, trigger: dict) -> StreamingQuery:
     return with_trigger(writer, trigger).start()
 
 
-def run_until_drained(writer: DataStreamWriter, timeout_s: float | None = None) -> StreamingQuery:
-    """Start with an ``availableNow`` trigger and wait for it to finish."""
-    query = writer.trigger(availableNow=True).start()
+def run_until_drained(writer: DataStreamWriter, timeout_s: float | None = None,
+                      spark: SparkSession | None = None,
+                      partitions: int | None = None) -> StreamingQuery:
+    """Start with an ``availableNow`` trigger and wait for it to finish.
+    With ``spark`` and ``partitions``, a new query starts with that many
+    shuffle / state partitions."""
+    if partitions and spark is None:
+        raise ValueError("partitions needs the session")
+    with state_partitions(spark, partitions):
+        query = writer.trigger(availableNow=True).start()
     query.awaitTermination(timeout_s)
     if query.isActive:
         query.stop()
@@ -42,7 +79,8 @@ def run_until_drained(writer: DataStreamWriter, timeout_s: float | None = None)
 
 
 def run_in_stints(make_writer: Callable[[], DataStreamWriter], stop_after: list[int],
-                  poll_s: float = 0.05, timeout_s: float = 600.0) -> int:
+                  poll_s: float = 0.05, timeout_s: float = 600.0,
+                  spark: SparkSession | None = None, partitions: int | None = None) -> int:
     """Run a query repeatedly from one checkpoint.
 
     Stint ``i`` is stopped once it has completed ``stop_after[i]`` batches
@@ -51,7 +89,8 @@ def run_in_stints(make_writer: Callable[[], DataStreamWriter], stop_after: list[
     """
     deadline = time.monotonic() + timeout_s
     for n in stop_after:
-        query = make_writer().trigger(availableNow=True).start()
+        with state_partitions(spark, partitions):
+            query = make_writer().trigger(availableNow=True).start()
         while query.isActive and len(query.recentProgress) < n:
             if time.monotonic() > deadline:
                 query.stop()
@@ -60,5 +99,5 @@ def run_in_stints(make_writer: Callable[[], DataStreamWriter], stop_after: list[
         query.stop()
         if query.exception() is not None:
             raise query.exception()
-    run_until_drained(make_writer(), max(1.0, deadline - time.monotonic()))
+    run_until_drained(make_writer(), max(1.0, deadline - time.monotonic()), spark, partitions)
     return len(stop_after) + 1
