@@ -203,3 +203,10 @@ def test_sessions_cross_midnight_and_split_at_the_gap(spark):
     gap = dt.timedelta(minutes=30)
     assert got == [("u", t(23, 50), t(24, 50) + gap, 4, 7), ("u", t(25, 21), t(25, 21) + gap, 1, 6),
                    ("v", t(3, 0), t(3, 0) + gap, 1, 5)]
+
+
+def test_series_measures_keep_rows_without_a_day(spark):
+    df = spark.createDataFrame([("u", None, 4), ("u", 1, 6), ("u", 2, 8)], "uid string, day int, n int")
+    got = {r.day: (r.moving_avg, r.prev, r.day_rank)
+           for r in series_measures(df, "uid", "day", "n", "prev").collect()}
+    assert got == {None: (5.0, None, 1), 1: (6.0, 4, 2), 2: (7.0, 6, 3)}

@@ -22,7 +22,7 @@ def series_measures(df: DataFrame, key: str, order: str, value: str,
     ``expanding_avg`` averages from the first row through the next row;
     ``prev_name`` is the previous row's value; ``day_rank`` ranks by
     ``order`` alone (ties share a rank, gaps follow).  Averages of no values
-    are null.  ``order`` must not be null.
+    are null.  Rows with a null ``order`` sort first.
 
     No window spans a whole key, so a key holding a large share of the rows
     is still spread over many tasks: row-level windows run within
@@ -51,14 +51,16 @@ def series_measures(df: DataFrame, key: str, order: str, value: str,
     across = Window.partitionBy(key).orderBy(F.col(order))
     before = across.rowsBetween(Window.unboundedPreceding, -1)
     groups = groups.select(
-        key, order, "_n",
+        F.col(key).alias("_gk"), F.col(order).alias("_go"), "_n",
         F.lag("_last").over(across).alias("_prev_last"),
         F.lead("_first").over(across).alias("_next_first"),
         F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_off_s"),
         F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off_c"),
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off_n"))
 
-    joined = rows.join(groups, [key, order])
+    # Null-safe, so a row whose key or order value is null is kept too.
+    joined = rows.join(groups, rows[key].eqNullSafe(groups["_gk"])
+                       & rows[order].eqNullSafe(groups["_go"]))
     prev = F.when(F.col("_rn") > 1, F.col("_lag")).otherwise(F.col("_prev_last"))
     nxt = F.when(F.col("_rn") < F.col("_n"), F.col("_lead")).otherwise(F.col("_next_first"))
 

@@ -87,7 +87,8 @@ def daily_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-user daily click series with centred moving average, expanding
     average (through the next row), previous value and rank by date."""
     series = read_table(spark, data_dir, "daily_counts").select(
-        F.col("uid"), F.to_date("day").alias("day"), F.col("clicks").cast("int").alias("clicks"))
+        F.col("uid"), F.try_to_date("day", "yyyy-MM-dd").alias("day"),
+        F.col("clicks").cast("int").alias("clicks"))
     return series_measures(series, "uid", "day", "clicks", "prev_clicks").select(
         "uid", "day", "clicks", "moving_avg", "expanding_avg", "prev_clicks", "day_rank")
 
