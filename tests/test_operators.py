@@ -210,3 +210,11 @@ def test_series_measures_keep_rows_without_a_day(spark):
     got = {r.day: (r.moving_avg, r.prev, r.day_rank)
            for r in series_measures(df, "uid", "day", "n", "prev").collect()}
     assert got == {None: (5.0, None, 1), 1: (6.0, 4, 2), 2: (7.0, 6, 3)}
+
+
+def test_days_of_extreme_times_are_null_not_errors(spark):
+    from tidepool.operators.clicks import utc_day_of_millis
+    df = spark.createDataFrame([(9_000_000_000_000_000_000,), (-9_000_000_000_000_000_000,),
+                                (1772409767157,)], "ms bigint")
+    got = [r[0] for r in df.select(utc_day_of_millis("ms")).collect()]
+    assert got[:2] == [None, None] and str(got[2]) == "2026-03-02"

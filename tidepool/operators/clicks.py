@@ -117,9 +117,21 @@ def top_users(totals: DataFrame, n: int = 20) -> DataFrame:
                       "uid", F.col("clicks").cast("bigint").alias("clicks"))
 
 
+# Epoch milliseconds of 0001-01-01T00:00Z and of the last millisecond of
+# 9999-12-31, the range Spark dates and timestamps can hold.
+MIN_EPOCH_MS = -62135596800000
+MAX_EPOCH_MS = 253402300799999
+
+
+def in_time_range(ms_col: str):
+    return F.col(ms_col).between(F.lit(MIN_EPOCH_MS), F.lit(MAX_EPOCH_MS))
+
+
 def utc_day_of_millis(ms_col: str):
-    """UTC calendar date of epoch milliseconds (independent of session zone)."""
-    return F.date_from_unix_date(F.floor(F.col(ms_col) / F.lit(86400000)).cast("int"))
+    """UTC calendar date of epoch milliseconds (independent of session zone);
+    null outside the representable range."""
+    return F.when(in_time_range(ms_col),
+                  F.date_from_unix_date(F.floor(F.col(ms_col) / F.lit(86400000)).cast("int")))
 
 
 def sessions(events: DataFrame, key: str, ts: str, gap_minutes: int = 30,

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.clicks import decode_clicks
-from tidepool.operators.clicks import CLICK_TOPICS, click_records, sessions, utc_day_of_millis
-from tidepool.plans.clicks import CLICK_RECORDS_SQL
+from tidepool.operators.clicks import (CLICK_TOPICS, click_records, in_time_range, sessions,
+                                       utc_day_of_millis)
+from tidepool.plans.clicks import CLICK_RECORDS_SQL, TIME_IN_RANGE_SQL
 from tidepool.plans.ratings import LOAD_RATINGS_STRICT_SQL, strict_ratings
 from tidepool.sources.tables import read_table
 from tidepool.sources.topics import RECORD_ID, read_topics
@@ -24,7 +25,7 @@ SELECT topic, (DATE '1970-01-01' + to_days(CAST(floor(epoch_ms("timestamp") / 86
        count(*) FILTER (WHERE event_time_ms < epoch_ms("timestamp") - {LATE_AFTER_MS})::BIGINT AS late,
        count(*) FILTER (WHERE event_time_ms > epoch_ms("timestamp"))::BIGINT AS future,
        max(epoch_ms("timestamp") - event_time_ms) / 1000.0 AS max_lateness_s
-FROM ({CLICK_RECORDS_SQL}) WHERE event_time_ms IS NOT NULL GROUP BY 1, 2
+FROM ({CLICK_RECORDS_SQL}) WHERE {TIME_IN_RANGE_SQL} GROUP BY 1, 2
 """
 
 # Per topic partition: dump rows, distinct records, offset range, missing offsets, copies.
@@ -87,7 +88,7 @@ FROM (SELECT *, sum(CASE WHEN p IS NULL OR t - p > {SESSION_GAP_MS} THEN 1 ELSE
                   OVER (PARTITION BY uid ORDER BY t ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
       FROM (SELECT uid, event_time_ms AS t, click_count,
                    lag(event_time_ms) OVER (PARTITION BY uid ORDER BY event_time_ms) AS p
-            FROM ({CLICK_RECORDS_SQL}) WHERE event_time_ms IS NOT NULL))
+            FROM ({CLICK_RECORDS_SQL}) WHERE {TIME_IN_RANGE_SQL}))
 GROUP BY uid, sid
 """
 
@@ -97,7 +98,7 @@ GROUP BY uid, sid
 DAILY_RETENTION_SQL = f"""
 WITH active AS (
   SELECT DISTINCT uid, (DATE '1970-01-01' + to_days(CAST(floor(event_time_ms / 86400000) AS INTEGER)))::DATE AS day
-  FROM ({CLICK_RECORDS_SQL}) WHERE event_time_ms IS NOT NULL),
+  FROM ({CLICK_RECORDS_SQL}) WHERE {TIME_IN_RANGE_SQL}),
 first AS (SELECT uid, min(day) AS cohort_day FROM active GROUP BY uid),
 sizes AS (SELECT cohort_day, count(*) AS cohort_users FROM first GROUP BY 1)
 SELECT f.cohort_day, (a.day - f.cohort_day)::INTEGER AS day_offset, count(*)::BIGINT AS users,
@@ -117,7 +118,7 @@ def late_click_report(spark: SparkSession, data_dir: str,
     seconds - the figures a watermark delay is chosen from."""
     rec = click_records(read_topics(spark, data_dir, CLICK_TOPICS), with_time=True)
     arrival = F.unix_millis(F.col("timestamp"))
-    rec = (rec.where(F.col("event_time_ms").isNotNull())
+    rec = (rec.where(in_time_range("event_time_ms"))
            .withColumn("_arrival", arrival)
            .withColumn("day", utc_day_of_millis("_arrival")))
     lag = F.col("_arrival") - F.col("event_time_ms")
@@ -189,7 +190,7 @@ def click_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) ->
     event plus the gap), events and clicks - for engagement analysis that is
     not fooled by late-arriving events."""
     rec = click_records(read_topics(spark, data_dir, CLICK_TOPICS), with_time=True)
-    rec = (rec.where(F.col("event_time_ms").isNotNull())
+    rec = (rec.where(in_time_range("event_time_ms"))
            .withColumn("event_ts", F.timestamp_millis(F.col("event_time_ms"))))
     return sessions(rec, "uid", "event_ts", gap_minutes)
 
@@ -199,8 +200,8 @@ def daily_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     offset: how many of the cohort's users are active that many days later,
     the cohort size, and their share."""
     rec = click_records(read_topics(spark, data_dir, CLICK_TOPICS), with_time=True)
-    active = (rec.where(F.col("event_time_ms").isNotNull())
-              .select("uid", utc_day_of_millis("event_time_ms").alias("day")).distinct())
+    active = (rec.select("uid", utc_day_of_millis("event_time_ms").alias("day"))
+              .where(F.col("day").isNotNull()).distinct())
     first = active.groupBy("uid").agg(F.min("day").alias("cohort_day"))
     sizes = first.groupBy("cohort_day").agg(F.count(F.lit(1)).alias("cohort_users"))
     per_offset = (active.join(first, "uid")
