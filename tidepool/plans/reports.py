@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.clicks import decode_clicks
-from tidepool.operators.clicks import (CLICK_TOPICS, click_records, in_time_range, sessions,
-                                       utc_day_of_millis)
+from tidepool.operators.clicks import (CLICK_TOPICS, MAX_EPOCH_MS, MIN_EPOCH_MS, click_records,
+                                       in_time_range, sessions, utc_day_of_millis)
 from tidepool.plans.clicks import CLICK_RECORDS_SQL, TIME_IN_RANGE_SQL
 from tidepool.plans.ratings import LOAD_RATINGS_STRICT_SQL, strict_ratings
 from tidepool.sources.tables import read_table
@@ -70,7 +70,7 @@ WEEKLY_ITEM_RATINGS_SQL = f"""
 SELECT item_id, (day - CAST(isodow(day) - 1 AS INTEGER))::DATE AS week_start,
        count(*)::BIGINT AS n, avg(rating::DOUBLE) AS mean_rating
 FROM (SELECT item_id, rating, (DATE '1970-01-01' + to_days(CAST(floor(time / 86400) AS INTEGER)))::DATE AS day
-      FROM ({LOAD_RATINGS_STRICT_SQL}))
+      FROM ({LOAD_RATINGS_STRICT_SQL}) WHERE time BETWEEN -62135596800 AND 253402300799)
 GROUP BY 1, 2
 """
 
@@ -178,6 +178,9 @@ def weekly_item_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     of ratings and mean rating - to see whether item means drift over time
     before using them as baselines."""
     ratings = strict_ratings(spark, data_dir)[0]
+    # Times outside the years 1 to 9999 have no week and are left out.
+    ratings = ratings.where(F.col("time").between(F.lit(MIN_EPOCH_MS // 1000),
+                                                  F.lit(MAX_EPOCH_MS // 1000)))
     day = F.date_from_unix_date(F.floor(F.col("time") / F.lit(86400)).cast("int"))
     week_start = F.date_sub(day, ((F.dayofweek(day) + 5) % 7).cast("int"))
     return ratings.groupBy("item_id", week_start.alias("week_start")).agg(
