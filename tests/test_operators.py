@@ -218,3 +218,10 @@ def test_days_of_extreme_times_are_null_not_errors(spark):
                                 (1772409767157,)], "ms bigint")
     got = [r[0] for r in df.select(utc_day_of_millis("ms")).collect()]
     assert got[:2] == [None, None] and str(got[2]) == "2026-03-02"
+
+
+def test_first_cell_with_extreme_versions(spark):
+    cells = _cells(spark, [(b"r", "info", "a", -(2 ** 63), b"oldest"),
+                           (b"r", "info", "a", 2 ** 63 - 1, b"newest")])
+    row = first_cells(cells).first()
+    assert (row.ts, row.value_text) == (2 ** 63 - 1, "newest")

@@ -91,10 +91,13 @@ def cell_summary(cells: DataFrame) -> DataFrame:
 def first_cells(cells: DataFrame) -> DataFrame:
     """Each row's first cell in scan order: smallest family, then qualifier,
     then newest version; with the value decoded as text."""
+    # Bitwise NOT reverses the order of ts (newest first) without the
+    # overflow a negation has at the smallest long.
     first = cells.groupBy("row_key").agg(F.min(F.struct(
-        "family", "qualifier", (-F.col("ts")).alias("neg_ts"), "value")).alias("c"))
+        "family", "qualifier", F.bitwise_not(F.col("ts")).alias("rev_ts"), "value")).alias("c"))
     return first.select("row_key", F.col("c.family").alias("family"),
-                        F.col("c.qualifier").alias("qualifier"), (-F.col("c.neg_ts")).alias("ts"),
+                        F.col("c.qualifier").alias("qualifier"),
+                        F.bitwise_not(F.col("c.rev_ts")).alias("ts"),
                         F.col("c.value").alias("value"),
                         utf8_text(F.col("c.value")).alias("value_text"))
 
