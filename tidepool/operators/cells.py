@@ -149,11 +149,14 @@ def ensure_cell_table(spark: SparkSession, table: str, location: str,
                       families: list[str] | None = None) -> None:
     """Create the cell table if missing, recording its column families as a
     table property (an existing table is left as it is)."""
+    def quoted(text: str) -> str:
+        return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
     props = ""
     if families:
-        props = f" TBLPROPERTIES ('{FAMILIES_PROPERTY}' = '{','.join(families)}')"
+        props = f" TBLPROPERTIES ('{FAMILIES_PROPERTY}' = {quoted(','.join(families))})"
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({CELL_SCHEMA_DDL}) USING parquet "
-              f"LOCATION '{location}'{props}")
+              f"LOCATION {quoted(location)}{props}")
 
 
 def table_families(spark: SparkSession, table: str) -> list[str] | None:

@@ -23,7 +23,7 @@ def register_tables(spark: SparkSession, data_dir: str, names: list[str],
     db = database or database_for(data_dir)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
     for name in names:
-        path = table_path(data_dir, name).replace("'", "\\'")
+        path = table_path(data_dir, name).replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(f"CREATE TABLE IF NOT EXISTS {db}.{name} USING parquet "
                   f"OPTIONS (path '{path}')")
     return db
