@@ -28,3 +28,12 @@ def test_topic_filter_and_pruning_reach_the_scan(spark, sf01):
     plan = _plan(clicks.user_click_totals(spark, sf01))
     assert "PushedFilters: [In(topic" in plan or "PushedFilters: [IsNotNull(topic), In(topic" in plan
     assert "ReadSchema: struct<topic:string,partition:int,offset:bigint,value:binary>" in plan
+
+
+@pytest.mark.parametrize("job", [clicks.user_click_totals, clicks.daily_click_windows,
+                                 clicks.parse_clicks_strict, clicks.click_quality_report],
+                         ids=lambda j: j.__name__)
+def test_filters_do_not_parse_payloads_again(spark, sf01, job):
+    plan = _plan(job(spark, sf01))
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert filters and not any("parseJson" in line for line in filters)
