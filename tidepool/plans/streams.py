@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tidepool.operators.clicks import CLICK_TOPICS
 from tidepool.session import fresh_dir
 from tidepool.sources.tables import stream_table
-from tidepool.sources.topics import topic_stream
+from tidepool.sources.topics import MESSAGE_SCHEMA, kafka_stream, stream_folder, topic_stream
 from tidepool.streaming import jobs
 from tidepool.streaming.runner import default_state_partitions, run_until_drained, start_live
 
@@ -209,3 +209,17 @@ def start_kafka_relay(messages: DataFrame, servers: str, target_topic: str, chec
     checkpoints (Kafka source and sink only)."""
     writer = jobs.relay(messages, target_topic, checkpoint, servers=servers)
     return start_live(writer, RELAY_CHECKPOINT_INTERVAL)
+
+
+def start_click_totals_by_topic(spark: SparkSession, topics: str, work: str,
+                                servers: str | None = None, folder: str | None = None):
+    """Subscribe to a comma-separated list of click topics at once and keep
+    events and clicks per (topic, uid) current in a counter store, every
+    2 seconds (Kafka with ``servers``, else a followed log folder)."""
+    if servers:
+        messages = kafka_stream(spark, servers, topics, starting_offsets="earliest")
+    else:
+        messages = stream_folder(spark, folder, MESSAGE_SCHEMA, topics)
+    writer, _ = jobs.running_click_totals(messages, f"{work}/store", f"{work}/checkpoint",
+                                          with_clicks=True, by_topic=True)
+    return start_live(writer, CLICK_BATCH_INTERVAL)

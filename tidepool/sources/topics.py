@@ -26,6 +26,9 @@ from tidepool.sources.tables import read_table, stream_table
 
 RECORD_ID = ["topic", "partition", "offset"]
 MESSAGE_COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "value"]
+# The message-log columns as a schema, for following folders of log files.
+MESSAGE_SCHEMA = ("topic string, partition int, offset bigint, timestamp timestamp, "
+                  "key binary, value binary")
 
 
 def parse_topic_list(topics: str | Iterable[str]) -> list[str]:
