@@ -10,7 +10,9 @@ from tidepool.functions.clicks import decode_clicks
 from tidepool.operators.clicks import (CLICK_TOPICS, MAX_EPOCH_MS, MIN_EPOCH_MS, click_records,
                                        in_time_range, sessions, utc_day_of_millis)
 from tidepool.plans.clicks import CLICK_RECORDS_SQL, TIME_IN_RANGE_SQL
-from tidepool.plans.ratings import LOAD_RATINGS_STRICT_SQL, strict_ratings
+from tidepool.plans.ratings import (LOAD_RATINGS_STRICT_SQL, NORMALIZE_CATALOG_RATINGS_SQL,
+                                    catalog_ratings, strict_ratings)
+from tidepool.sources.catalog import catalog_scan, register_tables
 from tidepool.sources.tables import read_table
 from tidepool.sources.topics import RECORD_ID, read_topics
 
@@ -108,6 +110,19 @@ GROUP BY f.cohort_day, a.day - f.cohort_day, s.cohort_users
 """
 
 
+# Per catalog item: ratings, distinct raters, mean rating and the smallest
+# non-null title among movies rows whose movieid has that integer value.
+ITEM_RATING_SUMMARY_SQL = f"""
+WITH r AS ({NORMALIZE_CATALOG_RATINGS_SQL}),
+     t AS (SELECT try_cast(try_cast(movieid AS DECIMAL(38, 0)) AS INTEGER) AS item_id, min(title) AS title
+           FROM movies WHERE regexp_full_match(movieid, '-?[0-9]+') GROUP BY 1)
+SELECT r.item_id, t.title, count(*)::BIGINT AS n_ratings, count(DISTINCT r.user_id)::BIGINT AS n_users,
+       avg(r.rating) AS mean_rating
+FROM r LEFT JOIN t USING (item_id)
+GROUP BY r.item_id, t.title
+"""
+
+
 # --- jobs --------------------------------------------------------------------
 
 def late_click_report(spark: SparkSession, data_dir: str,
@@ -213,3 +228,22 @@ def daily_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return (per_offset.join(sizes, "cohort_day")
             .select("cohort_day", "day_offset", "users", "cohort_users",
                     (F.col("users") / F.col("cohort_users")).alias("retention")))
+
+
+def item_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per item of the normalized catalog ratings: ratings, distinct raters,
+    mean rating and its title (the smallest title among catalog rows with
+    that numeric movie id) - for catalog curation and spotting items too
+    thinly rated to recommend."""
+    ratings = catalog_ratings(spark, data_dir)[0]
+    db = register_tables(spark, data_dir, ["film_ratings", "movies"])
+    movies = catalog_scan(spark, db, "movies")
+    movie_id = F.when(F.col("movieid").rlike(r"^-?[0-9]+\z"),
+                      F.col("movieid").try_cast("decimal(38,0)").try_cast("int"))
+    titles = (movies.select(movie_id.alias("item_id"), "title").where(F.col("item_id").isNotNull())
+              .groupBy("item_id").agg(F.min("title").alias("title")))
+    per_item = ratings.groupBy("item_id").agg(
+        F.count(F.lit(1)).alias("n_ratings"), F.count_distinct("user_id").alias("n_users"),
+        F.avg("rating").alias("mean_rating"))
+    return per_item.join(titles, "item_id", "left").select(
+        "item_id", "title", "n_ratings", "n_users", "mean_rating")
