@@ -15,6 +15,8 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidepool.session import parallelism
+
 SEED = 111
 
 
@@ -39,10 +41,9 @@ RECOMMEND = AlsSettings(rank=12, max_iter=5, reg=0.01)
 
 def fit_als(train: DataFrame, settings: AlsSettings, rating_col: str = "rating") -> ALSModel:
     """Fit ALS on ``train`` (cached during the fit, released after)."""
-    sc = train.sparkSession.sparkContext
     # One block per core up to a few hundred: more blocks than that only add
     # shuffle overhead per iteration.
-    blocks = max(10, min(sc.defaultParallelism, 256))
+    blocks = max(10, min(parallelism(train.sparkSession), 256))
     als = ALS(userCol="user_id", itemCol="item_id", ratingCol=rating_col,
               rank=settings.rank, maxIter=settings.max_iter, regParam=settings.reg,
               implicitPrefs=settings.implicit, alpha=settings.alpha, seed=settings.seed,

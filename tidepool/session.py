@@ -73,6 +73,15 @@ def local_path(path: str) -> str | None:
     return None
 
 
+def parallelism(spark: SparkSession) -> int:
+    """Cores available to the session (the shuffle width where the cluster's
+    core count is not visible, as over Spark Connect)."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written tables.
 
@@ -82,7 +91,10 @@ def shared_dir(spark: SparkSession) -> str:
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
+        try:
+            path = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            path = None
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "

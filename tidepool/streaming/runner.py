@@ -18,6 +18,8 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tidepool.session import parallelism
+
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -44,7 +46,7 @@ def state_partitions(spark: SparkSession, n: int | None):
 
 def default_state_partitions(spark: SparkSession) -> int:
     """One state partition per core of the cluster."""
-    return max(1, spark.sparkContext.defaultParallelism)
+    return max(1, parallelism(spark))
 
 
 def with_trigger(writer: DataStreamWriter, trigger: dict | None) -> DataStreamWriter:
