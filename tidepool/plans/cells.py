@@ -180,7 +180,8 @@ def news_bulk_load(spark: SparkSession, data_dir: str, table: str | None = None,
     ``row_key, title`` of every row with a title."""
     work = fresh_dir(spark, "news-load")
     table = table or f"{database_for(data_dir)}.news_cells_{work.rsplit('-', 1)[-1]}"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.split('.')[0]}")
+    if "." in table:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.rsplit('.', 1)[0]}")
     ensure_cell_table(spark, table, location or f"{work}/table", families=[NEWS_FAMILY])
     version = version if version is not None else int(time.time() * 1000)
     cells = news_title_cells(spark, data_dir, version, rejects_path=f"{work}/rejects")
