@@ -37,3 +37,14 @@ def test_filters_do_not_parse_payloads_again(spark, sf01, job):
     plan = _plan(job(spark, sf01))
     filters = [line for line in plan.splitlines() if "Filter" in line]
     assert filters and not any("parseJson" in line for line in filters)
+
+
+def test_top_words_are_limited_before_the_shuffle(spark, sf01):
+    from tidepool.plans import words as w
+    plan = _plan(w.batch_top_words(spark, sf01))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_first_cells_combine_before_the_shuffle(spark, sf01):
+    plan = _plan(cells.first_cell_per_row(spark, sf01))
+    assert "partial_min" in plan
