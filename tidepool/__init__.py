@@ -9,10 +9,12 @@ Sub-packages:
                   single-space tokenizer, UTF-8 / row-key byte codecs).
 * ``operators`` - DataFrame -> DataFrame transforms (aggregations, windows,
                   rating preparation, factorization, cell versioning, sketches).
-* ``streaming`` - micro-batch runners, idempotent counter stores and
-                  snapshot sinks with checkpointed restarts.
+* ``sinks``     - topic writers, append-only counter and snapshot stores
+                  that are idempotent per batch id, an optional Redis writer.
+* ``streaming`` - streaming job builders and runners (drain, stop-and-restart
+                  stints, state partitions chosen at first start).
 * ``plans``     - whole jobs: each takes ``(spark, data_dir)`` and returns the
-                  job's result as a DataFrame.
+                  job's result as a DataFrame (``python -m tidepool list``).
 """
 
 __version__ = "0.1.0"
