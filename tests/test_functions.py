@@ -221,3 +221,23 @@ def test_decode_matches_python_rules(spark, objects):
 def test_local_path(path, local):
     from tidepool.session import local_path
     assert local_path(path) == local
+
+
+def _python_split(line):
+    """The splitting rule in plain Python: split at single spaces after
+    dropping trailing spaces; an all-space line gives no words."""
+    if line is None:
+        return None
+    if line == "":
+        return [""]
+    trimmed = line.rstrip(" ")
+    return [] if trimmed == "" else trimmed.split(" ")
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.text(alphabet=st.sampled_from([" ", "a", "B", "\t", "\n", ",", "é", "😀"]),
+                                             max_size=10)), min_size=1, max_size=10))
+def test_split_words_matches_python_rule(spark, lines):
+    df = spark.createDataFrame([(s,) for s in lines], "s string")
+    got = [r[0] for r in df.select(split_words(F.col("s"))).collect()]
+    assert got == [_python_split(s) for s in lines]
