@@ -132,3 +132,20 @@ def test_command_line_lists_every_job():
     names = set(jobs())
     assert {"user_click_totals", "als_evaluate_explicit", "news_bulk_load",
             "click_counts_to_counter_store", "click_sessions"} <= names
+
+
+def test_catalog_registration_is_idempotent_and_per_folder(spark, sf01):
+    from tidepool.sources.catalog import catalog_scan, database_for, register_tables
+    db = register_tables(spark, sf01, ["movies"])
+    assert db == database_for(sf01) == database_for(sf01 + "/")
+    assert register_tables(spark, sf01, ["movies"]) == db
+    assert database_for(sf01) != database_for(sf01 + "x")
+    assert catalog_scan(spark, db, "movies").count() > 0
+
+
+def test_write_topic_needs_a_destination(spark):
+    import pytest
+    from tidepool.sinks.topics import write_topic
+    df = spark.createDataFrame([(None, "v")], "key binary, value string")
+    with pytest.raises(ValueError):
+        write_topic(df, "t")
