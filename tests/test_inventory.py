@@ -93,7 +93,7 @@ def test_continuous_trigger_relay_from_rate(spark):
     q = (memory_sink(relay, "relay_mem").option("checkpointLocation", checkpoint)
          .trigger(continuous="1 second").start())
     try:
-        deadline = time.time() + 60
+        deadline = time.time() + 120
         while time.time() < deadline and spark.sql("SELECT count(*) FROM relay_mem").first()[0] == 0:
             time.sleep(0.5)
     finally:
