@@ -149,3 +149,16 @@ def test_write_topic_needs_a_destination(spark):
     df = spark.createDataFrame([(None, "v")], "key binary, value string")
     with pytest.raises(ValueError):
         write_topic(df, "t")
+
+
+def test_command_line_runs_a_job(sf01):
+    import subprocess
+    import sys
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/top"
+    done = subprocess.run([sys.executable, "-m", "tidepool", "run", "top_click_users", sf01,
+                           "--out", out, "--master", "local[2]"],
+                          cwd=root, capture_output=True, text=True, timeout=600)
+    assert done.returncode == 0, done.stderr[-2000:]
+    import pyarrow.parquet as pq
+    assert pq.read_table(out).num_rows == 20
