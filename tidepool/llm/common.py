@@ -16,7 +16,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written to the shared folder and read back, so that later steps
     neither recompute it nor depend on the executors that made it."""
     path = f"{fresh_dir(df.sparkSession, label)}/data"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
