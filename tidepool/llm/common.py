@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.session import fresh_dir
@@ -22,3 +24,25 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 
 def text_or_empty(column: str = "text"):
     return F.coalesce(F.col(column), F.lit(""))
+
+
+#: Bits of a filter, whatever the number of ids in it; 8 MB.
+FILTER_BITS = 1 << 26
+
+
+def likely_among(ids: DataFrame, column: Column) -> Column:
+    """True for every value of ``column`` that ``ids`` (one column) holds, and
+    for few others while ids are far fewer than FILTER_BITS.
+
+    Keeps rows that a following join would drop anyway from being shuffled."""
+    places = lambda value: [F.pmod(F.xxhash64(value, F.lit(seed)), F.lit(FILTER_BITS)).cast("int") for seed in (1, 2)]
+    place = ids.select(F.explode(F.array(*places(F.col(ids.columns[0])))).alias("place"))
+    words = place.groupBy(F.shiftright("place", 5).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, place & 31)")).alias("bits")).toPandas()
+    held = np.zeros(FILTER_BITS >> 5, np.uint32)
+    held[words["word"]] = words["bits"]
+
+    @F.pandas_udf("boolean")
+    def among(one: pd.Series, other: pd.Series) -> pd.Series:
+        return pd.Series(np.logical_and(*((held[place >> 5] >> (place & 31).astype(np.uint32)) & 1 for place in (one.to_numpy(), other.to_numpy()))))
+
+    return among(*places(column))
