@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidepool.llm.common import stored, table
+from tidepool.llm.common import likely_among, stored, table
 
 LENGTH = 400          # bytes of a string that may not occur twice
 BUCKET = 256          # bytes of the anchor's bucket, a power of two above LENGTH / 2
@@ -133,7 +133,8 @@ def repeated_positions(documents: DataFrame, segments_: DataFrame) -> DataFrame:
 
     parts = segments_.where("open").groupBy(*NAME).agg(F.collect_list(F.struct("start", "count", "repeated")).alias("parts"))
     same = Window.partitionBy("id", "bucket").orderBy("doc_id")
-    found = documents.join(parts, NAME).mapInPandas(find, CANDIDATES).withColumns({"before": F.lag("id").over(same), "after": F.lead("id").over(same)})
+    near = documents.where(likely_among(segments_.where("open").select("doc_id"), F.col("doc_id")))
+    found = near.join(parts, NAME).mapInPandas(find, CANDIDATES).withColumns({"before": F.lag("id").over(same), "after": F.lead("id").over(same)})
     return found.where("open = 1 AND (copies > 1 OR before IS NOT NULL OR after IS NOT NULL)").select(*NAME, "start", "count")
 
 
