@@ -37,7 +37,7 @@ def likely_among(ids: DataFrame, column: Column) -> Column:
     Keeps rows that a following join would drop anyway from being shuffled."""
     places = lambda value: [F.pmod(F.xxhash64(value, F.lit(seed)), F.lit(FILTER_BITS)).cast("int") for seed in (1, 2)]
     place = ids.select(F.explode(F.array(*places(F.col(ids.columns[0])))).alias("place"))
-    words = place.groupBy(F.shiftright("place", 5).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, place & 31)")).alias("bits")).toPandas()
+    words = place.groupBy(F.shiftright("place", 5).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, place & 31)")).alias("bits")).toArrow().to_pandas()
     held = np.zeros(FILTER_BITS >> 5, np.uint32)
     held[words["word"]] = words["bits"]
 
