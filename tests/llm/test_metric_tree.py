@@ -16,9 +16,10 @@ def brute_force(rows, k, every):
 
 
 @pytest.mark.parametrize("shard_rows", [150, 100_000])
-def test_same_as_brute_force(spark, tmp_path, shard_rows):
+def test_same_as_brute_force(spark, monkeypatch, shard_rows):
+    monkeypatch.setattr(metric_tree, "PAGE", 32)
     dice = np.random.default_rng(5)
-    rows = [(i, [float(x) for x in v]) for i, v in enumerate(dice.normal(size=(900, 6)))]
+    rows = [(i, [float(x) for x in v]) for i, v in enumerate(dice.normal(size=(900, 6)) * (1 if shard_rows < 1000 else 10**5))]
     rows += [(i, rows[40][1]) for i in range(900, 1300)]  # many copies of one vector
     rows += [(1300, None), (1320, [1.0, None, 0.0, 0.0, 0.0, 0.0]), (1340, [float("nan")] * 6), (1360, [float("inf")] * 6), (1380, [0.0] * 6)]
     vectors = metric_tree.integer_vectors(

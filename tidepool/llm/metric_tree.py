@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from tidepool.llm.common import stored, table
 from tidepool.session import parallelism
 
-PAGE = 128          # entries of a leaf page
-FANOUT = 16         # children of an inner page
+PAGE = 1024          # entries of a leaf page
+FANOUT = 16          # children of an inner page at most
 SHARD_ROWS = 16_384  # vectors of one tree
 QUERY_BLOCK = 256   # queries that travel together
 
@@ -57,11 +57,12 @@ def build_tree(ids: np.ndarray, vectors: np.ndarray, longest: float) -> dict[str
             placed += len(rows)
             continue
         pages.append([pivot, away.max(), from_parent, 0, 0, 0])
-        pivots = rows[np.linspace(0, len(rows) - 1, FANOUT).astype(int)]
+        fanout = min(FANOUT, -(-2 * len(rows) // PAGE))
+        pivots = rows[np.linspace(0, len(rows) - 1, fanout).astype(int)]
         nearest = np.argmin([distances(vectors[rows], lifts[rows], vectors[p], lifts[p]) for p in pivots], axis=0)
         if np.bincount(nearest).max() > 0.9 * len(rows):  # copies of few vectors: any even split will do
-            nearest = np.arange(len(rows)) * FANOUT // len(rows)
-        for child in range(FANOUT):
+            nearest = np.arange(len(rows)) * fanout // len(rows)
+        for child in range(fanout):
             if len(part := rows[nearest == child]):
                 near = distances(vectors[pivots[child]][None], lifts[pivots[child]][None], vectors[pivot], lifts[pivot])[0]
                 page_of.append((part, pivots[child], near, number))
@@ -82,9 +83,10 @@ def build_tree(ids: np.ndarray, vectors: np.ndarray, longest: float) -> dict[str
 def search_tree(tree: dict[str, np.ndarray], query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids and scores of the ``k`` largest inner products, best first, ties to
     the smaller id, without the vector whose id is the query's own."""
+    query = query.astype(tree["vectors"].dtype)
     base = float((query.astype(np.float64) ** 2).sum()) + float(tree["longest"])
     slack = 1e-6 * (1 + math.sqrt(base))  # of floating-point distances
-    best_ids, best_scores, reach = np.empty(0, np.int64), np.empty(0, np.int64), math.inf
+    best_ids, best_scores, reach = np.empty(0, np.int64), np.empty(0, query.dtype), math.inf
     first = float(distances(tree["pivots"][:1], tree["lifts"][:1], query, 0.0)[0])
     pages = [(max(first - tree["radius"][0], 0), 0, first)]
     while pages and pages[0][0] <= reach:
@@ -97,14 +99,18 @@ def search_tree(tree: dict[str, np.ndarray], query_id: int, query: np.ndarray, k
                 if near - tree["radius"][child] <= reach:
                     heapq.heappush(pages, (max(near - tree["radius"][child], 0), int(child), float(near)))
             continue
-        open_ = (np.abs(away - tree["to_pivot"][span]) <= reach) & (tree["ids"][span] != query_id)
-        ids = np.concatenate([best_ids, tree["ids"][span][open_]])
-        scores = np.concatenate([best_scores, tree["vectors"][span][open_] @ query])
+        open_ = np.flatnonzero(np.abs(away - tree["to_pivot"][span]) <= reach)
+        if 4 * len(open_) > span.stop - span.start:  # cheaper than picking vectors out
+            ids, scores = tree["ids"][span], tree["vectors"][span] @ query
+        else:
+            ids, scores = tree["ids"][span][open_], tree["vectors"][span][open_] @ query
+        better = (ids != query_id) & (scores >= (best_scores[-1] if len(best_scores) == k else -math.inf))
+        ids, scores = np.concatenate([best_ids, ids[better]]), np.concatenate([best_scores, scores[better]])
         top = np.lexsort((ids, -scores))[:k]
         best_ids, best_scores = ids[top], scores[top]
         if len(top) == k:
             reach = math.sqrt(max(base - 2.0 * float(best_scores[-1]), 0)) + slack
-    return best_ids, best_scores
+    return best_ids, best_scores.astype(np.int64)
 
 
 def pack(arrays: dict[str, np.ndarray]) -> bytes:
@@ -142,16 +148,17 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, shard_rows: int = S
     Returns query_id, rank, vec_id, score; nothing for empty tables."""
     spark = candidates.sparkSession
     candidates, queries = candidates.dropDuplicates(), queries.dropDuplicates()
-    facts = candidates.select(F.size("vector").alias("width"), F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x).alias("length"))
-    count, width, longest = facts.agg(F.count("*"), F.max("width"), F.max("length")).first()
-    asked, widest = queries.agg(F.count("*"), F.max(F.size("vector"))).first()
+    length = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x)
+    (count, width, longest), (asked, widest, furthest) = (rows.agg(F.count("*"), F.max(F.size("vector")), F.max(length)).first() for rows in (candidates, queries))
     width = max(width or 0, widest or 0, 1)
+    largest = max(longest or 0, furthest or 0)  # no product or partial sum is larger
+    kind = np.float32 if largest < 2**23 else np.float64 if largest < 2**52 else np.int64  # exact for integers of that size
     shards, blocks = max(1, -(-count // shard_rows)), max(1, -(-asked // QUERY_BLOCK))
     copies = min(blocks, max(1, 2 * parallelism(spark) // shards))  # of each tree, to use every core
 
     def grow(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("id", ignore_index=True)
-        tree = build_tree(rows["id"].to_numpy(np.int64), matrix(rows["vector"], width), longest)
+        tree = build_tree(rows["id"].to_numpy(np.int64), matrix(rows["vector"], width).astype(kind), longest)
         return pd.DataFrame({"shard": [int(key[0])], "tree": [pack(tree)]})
 
     def block(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
@@ -161,9 +168,9 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, shard_rows: int = S
         for batch in batches:
             for data, asked_data in zip(batch["tree"], batch["queries"]):
                 tree, some = unpack(data), unpack(asked_data)
-                for query_id, query in zip(some["ids"], some["vectors"]):
-                    ids, scores = search_tree(tree, int(query_id), query, k)
-                    yield pd.DataFrame({"query_id": query_id, "vec_id": ids, "score": scores})
+                found = [search_tree(tree, int(query_id), query, k) for query_id, query in zip(some["ids"], some["vectors"])]
+                yield pd.DataFrame({"query_id": np.repeat(some["ids"], [len(ids) for ids, _ in found]),
+                                    "vec_id": np.concatenate([ids for ids, _ in found]), "score": np.concatenate([scores for _, scores in found])})
 
     spread = lambda n: F.pmod(F.xxhash64("id", "vector"), F.lit(n)).cast("int")
     trees = stored(candidates.groupBy(spread(shards).alias("shard")).applyInPandas(grow, "shard int, tree binary"), "trees")
