@@ -1,5 +1,6 @@
 import os
 import random
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -7,10 +8,15 @@ from tokenizers import Tokenizer
 from tidepool.llm import packing
 
 
-def reference(text):
+@lru_cache
+def whole_text_tokenizer():
     tokenizer = Tokenizer.from_file(packing.default_vocabulary())
     tokenizer.encode_special_tokens = True
-    return [*tokenizer.encode(text or "", add_special_tokens=False).ids, packing.END_OF_DOCUMENT]
+    return tokenizer
+
+
+def reference(text):
+    return [*whole_text_tokenizer().encode(text or "", add_special_tokens=False).ids, packing.END_OF_DOCUMENT]
 
 
 def test_words_encode_like_whole_texts():

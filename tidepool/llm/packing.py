@@ -10,7 +10,7 @@ rest starts the next sequence, so that only the end of a shard is short.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -28,7 +28,8 @@ SHARD_TOKENS = 4 << 20   # documents are gathered up to so many tokens
 QUERY_TERMS = 24         # terms of a seed that retrieve others, those of the highest weight
 NEIGHBOURS = 64          # looked up at a time
 K1, B = 1.2, 0.75
-CACHED_WORDS = 300_000
+CACHED_WORDS = 600_000
+TEXTS = 256               # encoded together
 
 
 def default_vocabulary() -> str:
@@ -41,20 +42,32 @@ class WordTokenizer:
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores already
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.plain, self.marked = Tokenizer.from_file(path), Tokenizer.from_file(path)
+        self.plain.encode_special_tokens = True  # their names in a text are ordinary text
+        self.end, self.mark = next((i, t.content) for i, t in self.marked.get_added_tokens_decoder().items() if t.special)
         self.words: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        for text in texts:
-            words = text.replace("\n", " ").split(" ")
-            if missing := list(set(words).difference(self.words)):
-                if len(self.words) > CACHED_WORDS:
-                    self.words.clear()
-                    missing = list(set(words))
-                found = self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)
-                self.words.update(zip(missing, (np.array(one.ids, "<u4").tobytes() for one in found)))
-            yield np.frombuffer(b"".join(map(self.words.__getitem__, words)), "<u4")
+    def learn(self, words: list[str]) -> None:
+        """Encode new words together, with a special token between them."""
+        alone = [word for word in words if "<" in word]
+        words = [word for word in words if "<" not in word]
+        for start in range(0, len(words), 100):
+            some = words[start:start + 100]
+            ids = np.array(self.marked.encode_batch_fast([self.mark.join([*some, ""])], add_special_tokens=False)[0].ids, "<u4")
+            ends = np.flatnonzero(ids == self.end).tolist()
+            data = ids.tobytes()
+            self.words.update(zip(some, (data[4 * begin:4 * end] for begin, end in zip([0, *(end + 1 for end in ends)], ends))))
+        self.words.update((word, np.array(self.plain.encode(word, add_special_tokens=False).ids, "<u4").tobytes()) for word in alone)
+
+    def encode(self, texts: Sequence[str]) -> Iterator[np.ndarray]:
+        for start in range(0, len(texts), TEXTS):
+            texts_ = [text.replace("\n", " ").split(" ") for text in texts[start:start + TEXTS]]
+            used = set().union(*texts_)
+            if len(self.words) > CACHED_WORDS:  # go on with those in use
+                self.words = {word: self.words[word] for word in used.intersection(self.words)}
+            self.learn(list(used.difference(self.words)))
+            for words in texts_:
+                yield np.frombuffer(b"".join(map(self.words.__getitem__, words)), "<u4")
 
 
 @lru_cache(maxsize=2)
@@ -149,7 +162,7 @@ def pack(documents: DataFrame, vocabulary: str | None = None, length: int = LENG
     def shards(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[list, list[np.ndarray]]]:
         names, documents, total = [], [], 0
         for batch in batches:
-            for name, ids in zip(batch["doc_id"], load_tokenizer(path).encode(batch["text"])):
+            for name, ids in zip(batch["doc_id"], load_tokenizer(path).encode(batch["text"].tolist())):
                 names.append(name)
                 documents.append(np.append(ids, np.uint32(END_OF_DOCUMENT)))
                 total += len(documents[-1])
