@@ -12,21 +12,24 @@ from __future__ import annotations
 import base64
 import os
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 import regex
 import tiktoken
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegerType, StructField, StructType
 
-from tidepool.llm.common import table, text_or_empty
+from tidepool.llm.common import table
 
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPLIT = regex.compile(PATTERN)
-CHUNK, OVERLAP = 32_768, 256
+CHUNK, OVERLAP = 32_768, 256  # characters
+ROWS = 256                     # documents converted together
 
 
 def default_ranks() -> str:
@@ -87,30 +90,40 @@ def encode_text(text: str, encoding: tiktoken.Encoding, chunk: int = CHUNK, over
     return ids
 
 
-def encode(text: Column, ranks: str | None = None, chunk: int = CHUNK, overlap: int = OVERLAP) -> Column:
-    """Token ids of a text column; null counts as the empty text, which has no ids."""
+def with_column(documents: DataFrame, source: str, name: str, kind: DataType, convert: Callable[[pa.Array], pa.Array]) -> DataFrame:
+    """``documents`` with the column ``name`` made from ``source``, a few rows at a time."""
+    documents = documents.drop(name)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS):
+                part = batch.slice(start, ROWS)
+                yield pa.RecordBatch.from_arrays([*part.columns, convert(part.column(source))], names=[*part.schema.names, name])
+
+    return documents.mapInArrow(add, StructType([*documents.schema, StructField(name, kind)]))
+
+
+def encode(documents: DataFrame, ranks: str | None = None, chunk: int = CHUNK, overlap: int = OVERLAP) -> DataFrame:
+    """``documents`` with the ``token_ids`` of their text; a null text counts as empty, which has no ids."""
     path = ranks or default_ranks()
 
-    @F.pandas_udf("array<int>")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def ids(texts: pa.Array) -> pa.Array:
         encoding, _ = load_encoding(path)
-        for texts in batches:
-            yield pd.Series([encode_text(text or "", encoding, chunk, overlap) for text in texts], dtype=object)
+        found = [np.array(encode_text(text or "", encoding, chunk, overlap), np.int32) for text in texts.to_pylist()]
+        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)], dtype=np.int32), np.concatenate(found))
 
-    return ids(text)
+    return with_column(documents, "text", "token_ids", ArrayType(IntegerType()), ids)
 
 
-def decode(ids: Column, ranks: str | None = None) -> Column:
-    """The bytes that a column of token ids stands for; null gives no bytes."""
+def decode(documents: DataFrame, ranks: str | None = None) -> DataFrame:
+    """``documents`` with the bytes, ``decoded``, that their token_ids stand for; null gives no bytes."""
     path = ranks or default_ranks()
 
-    @F.pandas_udf("binary")
-    def raw(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def raw(ids: pa.Array) -> pa.Array:
         _, tokens = load_encoding(path)
-        for rows in batches:
-            yield pd.Series([b"".join(map(tokens.__getitem__, row)) if row is not None else b"" for row in rows], dtype=object)
+        return pa.array([b"".join(map(tokens.__getitem__, row or ())) for row in ids.to_pylist()], pa.binary())
 
-    return raw(ids)
+    return with_column(documents, "token_ids", "decoded", BinaryType(), raw)
 
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,10 +132,10 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
 
     A null or empty text has no tokens; repeated rows and texts each keep
     their row; other columns are ignored."""
-    ids = table(spark, folder, "documents").select("doc_id", encode(text_or_empty()).alias("ids"))
-    return ids.withColumn("decoded", decode(F.col("ids"))).select(
+    ids = encode(table(spark, folder, "documents").select("doc_id", "text")).select("doc_id", "token_ids")
+    return decode(ids).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
