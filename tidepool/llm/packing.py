@@ -171,6 +171,7 @@ def pack(documents: DataFrame, vocabulary: str | None = None, length: int = LENG
                     names, documents, total = [], [], 0
         if documents:
             yield names, documents
+        load_tokenizer(path).words.clear()  # the worker lives on for other tasks
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sequence_id = TaskContext.get().partitionId() << 40
