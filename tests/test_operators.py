@@ -225,3 +225,20 @@ def test_first_cell_with_extreme_versions(spark):
                            (b"r", "info", "a", 2 ** 63 - 1, b"newest")])
     row = first_cells(cells).first()
     assert (row.ts, row.value_text) == (2 ** 63 - 1, "newest")
+
+
+def test_very_long_quoted_name(spark):
+    from tidepool.operators.people import parse_people
+
+    name = 'n""' * 50_000
+    row = parse_people(spark.createDataFrame([(f'"{name}",7',)], "line string")).first()
+    assert (row.name, row.age, row.malformed) == ('n"' * 50_000, 7, False)
+
+
+def test_text_after_a_click_object_is_no_json(spark):
+    from tidepool.functions.clicks import decode_clicks
+
+    # Made-up payloads, all but the first corrupted on purpose.
+    good = '{"uid": "a", "event_time": 1, "os_type": "x", "click_count": 2}'
+    rows = [(text.encode(),) for text in (f" {good} ", good + " trailing", good + good, f"{good},{good}", "", "oops")]
+    assert [r.is_object for r in decode_clicks(spark.createDataFrame(rows, "value binary")).collect()] == [True] + [False] * 5

@@ -57,7 +57,10 @@ def decode_clicks(df: DataFrame, value_col: str = "value") -> DataFrame:
     """
     text = utf8_text(F.col(value_col))
     out = (df
-           .withColumn("_v", F.try_parse_json(text))
+           # In brackets, since the parser ignores what follows the first value.
+           .withColumn("_all", F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
+           .withColumn("_v", F.when(F.try_variant_get("_all", "$[1]", "variant").isNull(),
+                                    F.try_variant_get("_all", "$[0]", "variant")))
            .withColumn("is_object", is_json_object(text, F.col("_v")))
            .withColumn("_tu", _field_type(F.col("_v"), "uid"))
            .withColumn("_to", _field_type(F.col("_v"), "os_type"))
@@ -87,7 +90,7 @@ def decode_clicks(df: DataFrame, value_col: str = "value") -> DataFrame:
            .withColumn("event_time", F.when(is_obj, time_text))
            .withColumn("event_time_ms", F.when(F.col("has_time"),
                                                time_ms.cast(CLICK_SCHEMA["event_time"]))))
-    return out.drop("_v", "_tu", "_to", "_tc", "_tt")
+    return out.drop("_all", "_v", "_tu", "_to", "_tc", "_tt")
 
 
 def click_status(df: DataFrame, value_col: str = "value") -> Column:

@@ -18,7 +18,8 @@ PEOPLE_SCHEMA = {"name": "string", "age": "int"}
 # One CSV field: a quoted field (with "" escapes) or a run of non-commas,
 # starting at the line start or right after a comma.  The lookbehind (rather
 # than consuming the comma) keeps an empty first field from hiding the next.
-_FIELD = r'(?<=^|,)("(?:[^"]|"")*"|[^,]*)'
+# Possessive repeats need no stack, however long a field is.
+_FIELD = r'(?<=^|,)("(?:[^"]++|"")*+"|[^,]*+)'
 
 
 def _unquote(field: Column) -> Column:

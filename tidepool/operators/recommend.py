@@ -15,8 +15,6 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidepool.session import parallelism
-
 SEED = 111
 
 
@@ -27,8 +25,10 @@ class AlsSettings:
     reg: float = 0.1
     implicit: bool = False
     alpha: float = 1.0
-    user_blocks: int | None = None
-    item_blocks: int | None = None
+    # The model depends on how ids are dealt into blocks, so the numbers are
+    # fixed; raise them where a block of ratings outgrows an executor's memory.
+    user_blocks: int = 10
+    item_blocks: int = 10
     seed: int = SEED
     checkpoint_interval: int = 10
 
@@ -41,14 +41,11 @@ RECOMMEND = AlsSettings(rank=12, max_iter=5, reg=0.01)
 
 def fit_als(train: DataFrame, settings: AlsSettings, rating_col: str = "rating") -> ALSModel:
     """Fit ALS on ``train`` (cached during the fit, released after)."""
-    # One block per core up to a few hundred: more blocks than that only add
-    # shuffle overhead per iteration.
-    blocks = max(10, min(parallelism(train.sparkSession), 256))
     als = ALS(userCol="user_id", itemCol="item_id", ratingCol=rating_col,
               rank=settings.rank, maxIter=settings.max_iter, regParam=settings.reg,
               implicitPrefs=settings.implicit, alpha=settings.alpha, seed=settings.seed,
-              numUserBlocks=settings.user_blocks or blocks,
-              numItemBlocks=settings.item_blocks or blocks,
+              numUserBlocks=settings.user_blocks,
+              numItemBlocks=settings.item_blocks,
               checkpointInterval=settings.checkpoint_interval,
               coldStartStrategy="nan")
     data = train.select("user_id", "item_id", F.col(rating_col).cast("float").alias(rating_col))

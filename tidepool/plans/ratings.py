@@ -197,7 +197,7 @@ def center_binarize_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_ratings(spark: SparkSession, data_dir: str,
                     database: str | None = None) -> tuple[DataFrame, DataFrame]:
     """(normalized ratings, rejects) of the catalog ratings table."""
-    db = register_tables(spark, data_dir, ["film_ratings", "movies"], database)
+    db = register_tables(spark, data_dir, ["film_ratings"], database)
     return normalize_positional(catalog_scan(spark, db, "film_ratings"))
 
 
@@ -214,7 +214,7 @@ def normalize_catalog_ratings(spark: SparkSession, data_dir: str,
 def catalog_rating_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile of the normalized catalog ratings plus the reject count, all
     from one scan and one aggregation."""
-    db = register_tables(spark, data_dir, ["film_ratings", "movies"])
+    db = register_tables(spark, data_dir, ["film_ratings"])
     marked = mark_positional(catalog_scan(spark, db, "film_ratings"))
     ok = F.col("ok")
     return marked.agg(
