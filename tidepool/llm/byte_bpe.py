@@ -12,7 +12,6 @@ from __future__ import annotations
 import base64
 import os
 from bisect import bisect_left
-from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -21,15 +20,14 @@ import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType
 
-from tidepool.llm.common import table
+from tidepool.llm.common import table, with_column
 
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPLIT = regex.compile(PATTERN)
 CHUNK, OVERLAP = 32_768, 256  # characters
-ROWS = 256                     # documents converted together
 
 
 def default_ranks() -> str:
@@ -90,19 +88,6 @@ def encode_text(text: str, encoding: tiktoken.Encoding, chunk: int = CHUNK, over
     return ids
 
 
-def with_column(documents: DataFrame, source: str, name: str, kind: DataType, convert: Callable[[pa.Array], pa.Array]) -> DataFrame:
-    """``documents`` with the column ``name`` made from ``source``, a few rows at a time."""
-    documents = documents.drop(name)
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, ROWS):
-                part = batch.slice(start, ROWS)
-                yield pa.RecordBatch.from_arrays([*part.columns, convert(part.column(source))], names=[*part.schema.names, name])
-
-    return documents.mapInArrow(add, StructType([*documents.schema, StructField(name, kind)]))
-
-
 def encode(documents: DataFrame, ranks: str | None = None, chunk: int = CHUNK, overlap: int = OVERLAP) -> DataFrame:
     """``documents`` with the ``token_ids`` of their text; a null text counts as empty, which has no ids."""
     path = ranks or default_ranks()

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 from tidepool.session import fresh_dir
 
@@ -46,3 +50,20 @@ def likely_among(ids: DataFrame, column: Column) -> Column:
         return pd.Series(np.logical_and(*((held[place >> 5] >> (place & 31).astype(np.uint32)) & 1 for place in (one.to_numpy(), other.to_numpy()))))
 
     return among(*places(column))
+
+
+#: Documents that a task converts together, which bounds its memory.
+ROWS = 256
+
+
+def with_column(documents: DataFrame, source: str, name: str, kind: DataType, convert: Callable[[pa.Array], pa.Array]) -> DataFrame:
+    """``documents`` with the column ``name`` made from ``source``, a few rows at a time."""
+    documents = documents.drop(name)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS):
+                part = batch.slice(start, ROWS)
+                yield pa.RecordBatch.from_arrays([*part.columns, convert(part.column(source))], names=[*part.schema.names, name])
+
+    return documents.mapInArrow(add, StructType([*documents.schema, StructField(name, kind)]))

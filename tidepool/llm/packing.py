@@ -42,9 +42,8 @@ class WordTokenizer:
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores already
-        self.plain, self.marked = Tokenizer.from_file(path), Tokenizer.from_file(path)
-        self.plain.encode_special_tokens = True  # their names in a text are ordinary text
-        self.end, self.mark = next((i, t.content) for i, t in self.marked.get_added_tokens_decoder().items() if t.special)
+        self.tokenizer = Tokenizer.from_file(path)
+        self.end, self.mark = next((i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special)
         self.words: dict[str, bytes] = {}
 
     def learn(self, words: list[str]) -> None:
@@ -53,11 +52,13 @@ class WordTokenizer:
         words = [word for word in words if "<" not in word]
         for start in range(0, len(words), 100):
             some = words[start:start + 100]
-            ids = np.array(self.marked.encode_batch_fast([self.mark.join([*some, ""])], add_special_tokens=False)[0].ids, "<u4")
+            ids = np.array(self.tokenizer.encode_batch_fast([self.mark.join([*some, ""])], add_special_tokens=False)[0].ids, "<u4")
             ends = np.flatnonzero(ids == self.end).tolist()
             data = ids.tobytes()
             self.words.update(zip(some, (data[4 * begin:4 * end] for begin, end in zip([0, *(end + 1 for end in ends)], ends))))
-        self.words.update((word, np.array(self.plain.encode(word, add_special_tokens=False).ids, "<u4").tobytes()) for word in alone)
+        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.words.update((word, np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()) for word in alone)
+        self.tokenizer.encode_special_tokens = False
 
     def encode(self, texts: Sequence[str]) -> Iterator[np.ndarray]:
         for start in range(0, len(texts), TEXTS):
@@ -171,7 +172,7 @@ def pack(documents: DataFrame, vocabulary: str | None = None, length: int = LENG
                     names, documents, total = [], [], 0
         if documents:
             yield names, documents
-        load_tokenizer(path).words.clear()  # the worker lives on for other tasks
+        load_tokenizer.cache_clear()  # the worker lives on for other tasks
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sequence_id = TaskContext.get().partitionId() << 40

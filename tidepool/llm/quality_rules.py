@@ -12,15 +12,15 @@ separates bad from good documents best is taken.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tidepool.llm.common import table
+from tidepool.llm.common import table, with_column
 
 WHITE_SPACE, SYMBOLS, CAPITALS = " \t\n\v\f\r", "#*$%&|<>", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 WINDOW = 5
@@ -57,10 +57,9 @@ def measured(text: str) -> tuple[int, ...]:
             len(lines) - len(set(lines)), repeated_words(words), len(data) - len(data.translate(None, CAPITALS)))
 
 
-@F.pandas_udf(StructType([StructField(name, LongType()) for name in MEASURES]))
-def measures(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-    for batch in texts:
-        yield pd.DataFrame([measured(text or "") for text in batch], columns=MEASURES, dtype="int64")
+def measures(texts: pa.Array) -> pa.Array:
+    found = np.array([measured(text or "") for text in texts.to_pylist()], np.int64)
+    return pa.StructArray.from_arrays([pa.array(column) for column in found.T], names=list(MEASURES))
 
 
 def at_most(share: float, rejected: int, seen: int) -> float:
@@ -91,7 +90,8 @@ def step(rule: str) -> Column:
 
 
 def with_measures(documents: DataFrame) -> DataFrame:
-    return documents.withColumn("_measures", measures(F.col("text"))).select("*", "_measures.*").drop("_measures")
+    kind = StructType([StructField(name, LongType()) for name in MEASURES])
+    return with_column(documents, "text", "_measures", kind, measures).select("*", "_measures.*").drop("_measures")
 
 
 def cutoffs(documents: DataFrame, labels: DataFrame, max_loss: float, error: float) -> DataFrame:
