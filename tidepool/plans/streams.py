@@ -221,5 +221,6 @@ def start_click_totals_by_topic(spark: SparkSession, topics: str, work: str,
     else:
         messages = stream_folder(spark, folder, MESSAGE_SCHEMA, topics)
     writer, _ = jobs.running_click_totals(messages, f"{work}/store", f"{work}/checkpoint",
+                                          copies=not servers,
                                           with_clicks=True, by_topic=True)
     return start_live(writer, CLICK_BATCH_INTERVAL)
