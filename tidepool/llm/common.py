@@ -52,6 +52,12 @@ def likely_among(ids: DataFrame, column: Column) -> Column:
     return among(*places(column))
 
 
+def release_memory() -> None:
+    """Give memory that a task no longer needs back to the system, since
+    Python workers live on and would keep it from those of later stages."""
+    pa.default_memory_pool().release_unused()
+
+
 #: Documents that a task converts together, which bounds its memory.
 ROWS = 256
 
@@ -65,5 +71,6 @@ def with_column(documents: DataFrame, source: str, name: str, kind: DataType, co
             for start in range(0, batch.num_rows, ROWS):
                 part = batch.slice(start, ROWS)
                 yield pa.RecordBatch.from_arrays([*part.columns, convert(part.column(source))], names=[*part.schema.names, name])
+        release_memory()
 
     return documents.mapInArrow(add, StructType([*documents.schema, StructField(name, kind)]))

@@ -20,15 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidepool.llm.common import table, text_or_empty
+from tidepool.llm.common import release_memory, table, text_or_empty
 
 LENGTH = 4096            # tokens of a sequence
 END_OF_DOCUMENT = 2
-SHARD_TOKENS = 4 << 20   # documents are gathered up to so many tokens
+SHARD_TOKENS = 2 << 20   # documents are gathered up to so many tokens
 QUERY_TERMS = 24         # terms of a seed that retrieve others, those of the highest weight
 NEIGHBOURS = 64          # looked up at a time
 K1, B = 1.2, 0.75
-CACHED_WORDS = 600_000
+CACHED_WORDS = 400_000
 TEXTS = 256               # encoded together
 
 
@@ -83,12 +83,12 @@ class Index:
         counted = [np.unique(ids, return_counts=True) for ids in documents]
         sizes = np.array([len(terms) for terms, _ in counted])
         terms, times = (np.concatenate([pair[i] for pair in counted]) for i in (0, 1))
-        owners = np.repeat(np.arange(len(documents)), sizes)
+        owners = np.repeat(np.arange(len(documents), dtype=np.int32), sizes)
         lengths = np.array([len(ids) for ids in documents])
         found = np.bincount(terms)
         rarity = np.log1p((len(documents) - found + 0.5) / (found + 0.5))
         norm = K1 * (1 - B + B * lengths / lengths.mean())
-        weights = rarity[terms] * times * (K1 + 1) / (times + norm[owners])
+        weights = (rarity[terms] * times * (K1 + 1) / (times + norm[owners])).astype(np.float32)
         self.count, self.ends = len(documents), np.cumsum(found)
         order = np.argsort(terms, kind="stable")
         self.owners, self.weights = owners[order], weights[order]
@@ -172,7 +172,8 @@ def pack(documents: DataFrame, vocabulary: str | None = None, length: int = LENG
                     names, documents, total = [], [], 0
         if documents:
             yield names, documents
-        load_tokenizer.cache_clear()  # the worker lives on for other tasks
+        load_tokenizer.cache_clear()
+        release_memory()
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sequence_id = TaskContext.get().partitionId() << 40

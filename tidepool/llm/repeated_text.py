@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidepool.llm.common import likely_among, stored, table
+from tidepool.llm.common import likely_among, release_memory, stored, table
 
 LENGTH = 400          # bytes of a string that may not occur twice
 BUCKET = 256          # bytes of the anchor's bucket, a power of two above LENGTH / 2
@@ -107,6 +107,7 @@ def repeated_segments(documents: DataFrame) -> DataFrame:
         for batch in batches:
             yield candidates(batch, [(np.full(len(found[0]), row), *found, np.ones(len(found[0]), np.int64))
                                      for row, data in enumerate(batch["data"]) for found in segments(data)])
+        release_memory()
 
     bucket = Window.partitionBy("bucket").orderBy("id")
     before, after = F.lag("id").over(bucket), F.lead("id").over(bucket)
@@ -130,6 +131,7 @@ def repeated_positions(documents: DataFrame, segments_: DataFrame) -> DataFrame:
                     rows.append((np.full(size, row), buckets[:size] ^ buckets[LENGTH - BUCKET:], strings, part["start"] + np.arange(size), np.ones(size, np.int64),
                                  np.full(size, not part["repeated"], np.int64)))
             yield candidates(batch, rows)
+        release_memory()
 
     parts = segments_.where("open").groupBy(*NAME).agg(F.collect_list(F.struct("start", "count", "repeated")).alias("parts"))
     same = Window.partitionBy("id", "bucket").orderBy("doc_id")
