@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -56,12 +57,21 @@ def release_memory() -> None:
     """Give memory that a task no longer needs back to the system, since
     Python workers live on and would keep it from those of later stages."""
     pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not in every C library
+    if trim:
+        trim(0)
 
 
 #: Documents that a task converts together, which bounds its memory.
 ROWS = 256
 
 
+def text_parts(texts: pa.Array) -> Iterator[list[str | None]]:
+    """The texts as Python strings, a few at a time."""
+    for start in range(0, len(texts), ROWS):
+        yield texts.slice(start, ROWS).to_pylist()
+
+
 def with_column(documents: DataFrame, source: str, name: str, kind: DataType, convert: Callable[[pa.Array], pa.Array]) -> DataFrame:
     """``documents`` with the column ``name`` made from ``source``, a few rows at a time."""
     documents = documents.drop(name)
