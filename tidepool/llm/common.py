@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import ctypes
+import functools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -53,34 +54,40 @@ def likely_among(ids: DataFrame, column: Column) -> Column:
     return among(*places(column))
 
 
-def release_memory() -> None:
-    """Give memory that a task no longer needs back to the system, since
-    Python workers live on and would keep it from those of later stages."""
-    pa.default_memory_pool().release_unused()
-    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not in every C library
-    if trim:
-        trim(0)
+def releasing_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``task``, giving its memory back to the system at its end, since Python
+    workers live on and would keep it from those of later stages."""
+
+    @functools.wraps(task)
+    def run(batches: Iterator) -> Iterator:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not in every C library
+        if trim:
+            trim(0)
+
+    return run
 
 
 #: Documents that a task converts together, which bounds its memory.
 ROWS = 256
 
 
-def text_parts(texts: pa.Array) -> Iterator[list[str | None]]:
-    """The texts as Python strings, a few at a time."""
-    for start in range(0, len(texts), ROWS):
-        yield texts.slice(start, ROWS).to_pylist()
+def parts(values: pa.Array) -> Iterator[list]:
+    """The values as Python objects, a few at a time."""
+    for start in range(0, len(values), ROWS):
+        yield values.slice(start, ROWS).to_pylist()
 
 
 def with_column(documents: DataFrame, source: str, name: str, kind: DataType, convert: Callable[[pa.Array], pa.Array]) -> DataFrame:
     """``documents`` with the column ``name`` made from ``source``, a few rows at a time."""
     documents = documents.drop(name)
 
+    @releasing_memory
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS):
                 part = batch.slice(start, ROWS)
                 yield pa.RecordBatch.from_arrays([*part.columns, convert(part.column(source))], names=[*part.schema.names, name])
-        release_memory()
 
     return documents.mapInArrow(add, StructType([*documents.schema, StructField(name, kind)]))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidepool.llm.common import release_memory, table, text_or_empty
+from tidepool.llm.common import releasing_memory, table, text_or_empty
 
 LENGTH = 4096            # tokens of a sequence
 END_OF_DOCUMENT = 2
@@ -173,8 +173,8 @@ def pack(documents: DataFrame, vocabulary: str | None = None, length: int = LENG
         if documents:
             yield names, documents
         load_tokenizer.cache_clear()
-        release_memory()
 
+    @releasing_memory
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sequence_id = TaskContext.get().partitionId() << 40
         for names, documents in shards(batches):

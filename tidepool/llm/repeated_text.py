@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidepool.llm.common import likely_among, release_memory, stored, table
+from tidepool.llm.common import likely_among, releasing_memory, stored, table
 
 LENGTH = 400          # bytes of a string that may not occur twice
 BUCKET = 256          # bytes of the anchor's bucket, a power of two above LENGTH / 2
@@ -103,11 +103,11 @@ def repeated_segments(documents: DataFrame) -> DataFrame:
     """(doc_id, version, start, count, repeated, open): starts of strings known
     to be repeated, and segments that still have to be looked at."""
 
+    @releasing_memory
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield candidates(batch, [(np.full(len(found[0]), row), *found, np.ones(len(found[0]), np.int64))
                                      for row, data in enumerate(batch["data"]) for found in segments(data)])
-        release_memory()
 
     bucket = Window.partitionBy("bucket").orderBy("id")
     before, after = F.lag("id").over(bucket), F.lead("id").over(bucket)
@@ -121,6 +121,7 @@ def repeated_positions(documents: DataFrame, segments_: DataFrame) -> DataFrame:
     """(doc_id, version, start, count) of repeated strings in the open segments.
     One of each repeated segment stands for the others."""
 
+    @releasing_memory
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
@@ -131,7 +132,6 @@ def repeated_positions(documents: DataFrame, segments_: DataFrame) -> DataFrame:
                     rows.append((np.full(size, row), buckets[:size] ^ buckets[LENGTH - BUCKET:], strings, part["start"] + np.arange(size), np.ones(size, np.int64),
                                  np.full(size, not part["repeated"], np.int64)))
             yield candidates(batch, rows)
-        release_memory()
 
     parts = segments_.where("open").groupBy(*NAME).agg(F.collect_list(F.struct("start", "count", "repeated")).alias("parts"))
     same = Window.partitionBy("id", "bucket").orderBy("doc_id")
@@ -170,6 +170,7 @@ def remove_repeated(documents: DataFrame) -> DataFrame:
     ranges = ranges.groupBy(*NAME).agg(F.collect_list("start").alias("starts"), F.collect_list("count").alias("counts"))
 
     @F.pandas_udf("kept binary, n_removed long, n_spans long")
+    @releasing_memory
     def clean(columns: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for texts_, starts, counts in columns:
             yield pd.DataFrame([(data, 0, 0) if at is None else without(data, at.tolist(), sizes.tolist()) for data, at, sizes in zip(texts_, starts, counts)],
