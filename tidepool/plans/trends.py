@@ -21,10 +21,11 @@ DAY_MS = 86_400_000
 
 def user_days(records: DataFrame) -> DataFrame:
     """``uid, day`` of click records with a user and a whole event time from 1970 to 9999."""
-    found = decode_clicks(records.select("value")).where("has_uid AND has_time")
     whole = F.col("event_time").try_cast("decimal(38,18)") == F.col("event_time_ms")
-    return found.where(whole & F.col("event_time_ms").between(0, MAX_EPOCH_MS)).select(
-        "uid", F.floor(F.col("event_time_ms") / DAY_MS).cast("int").alias("day"))
+    day = F.when(whole & F.col("event_time_ms").between(0, MAX_EPOCH_MS), F.floor(F.col("event_time_ms") / DAY_MS).cast("int"))
+    # A filter moves down to the scan and parses every payload again, but not past a generator.
+    found = decode_clicks(records.select("value")).select(F.inline_outer(F.array(F.struct("uid", day.alias("day")))))
+    return found.where("uid IS NOT NULL AND day IS NOT NULL")
 
 
 def click_activity(spark: SparkSession, data_dir: str) -> DataFrame:
