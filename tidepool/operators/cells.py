@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.binary import utf8_bytes, utf8_text
+from tidepool.functions.jsonline import with_json_value
 
 CELL_COLUMNS = ["row_key", "family", "qualifier", "ts", "value"]
 CELL_SCHEMA_DDL = "row_key binary, family string, qualifier string, ts bigint, value binary"
@@ -31,11 +32,12 @@ def parse_news(lines: DataFrame, col: str = "value") -> tuple[DataFrame, DataFra
     ``title``, ``source`` and ``published`` as text (null when missing or
     JSON null); rejects keep the line.
     """
-    v = F.try_parse_json(F.col(col))
-    parsed = lines.select(F.col(col).alias("line"), v.alias("_v"))
+    parsed = with_json_value(lines.select(F.col(col).alias("line")), "_v", F.col("line"))
     is_obj = F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))
     id_type = F.schema_of_variant(F.try_variant_get("_v", "$.id", "variant"))
-    id_ok = is_obj & F.coalesce((id_type == "STRING") | id_type.rlike(_INTEGER_TYPE), F.lit(False))
+    # Whole numbers are decimals only if too large for a bigint, or written like 5.0.
+    fraction = id_type.startswith("DECIMAL") & F.try_variant_get("_v", "$.id", "bigint").isNotNull()
+    id_ok = is_obj & F.coalesce((id_type == "STRING") | (id_type.rlike(_INTEGER_TYPE) & ~fraction), F.lit(False))
 
     def text(field: str) -> Column:
         return F.try_variant_get("_v", f"$.{field}", "string")

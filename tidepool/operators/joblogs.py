@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidepool.functions.jsonline import with_json_value
+
 START = "SparkListenerApplicationStart"
 JOB_END = "SparkListenerJobEnd"
 APP_END = "SparkListenerApplicationEnd"
@@ -20,8 +22,7 @@ def parse_events(lines: DataFrame, path_col: str = "log_path",
     """Keep the lines that matter (application start, job end, application
     end) as ``log_path, event, app_id, app_name, job_id, result``; lines that
     are not JSON objects are ignored."""
-    v = F.try_parse_json(F.col(line_col))
-    parsed = lines.select(F.col(path_col).alias("log_path"), v.alias("_v"))
+    parsed = with_json_value(lines.select(F.col(path_col).alias("log_path"), F.col(line_col).alias("_line")), "_v", F.col("_line"))
     event = F.try_variant_get("_v", "$.Event", "string")
     return parsed.select(
         "log_path", event.alias("event"),
