@@ -91,7 +91,18 @@ def test_frequent_items_bounds(spark):
     assert {"heavy", "mid"} <= set(found)
     for w, est in found.items():
         assert exact[w] >= (0.01 - 0.001) * n
-        assert exact[w] - 0.001 * n <= est <= exact[w]
+        assert exact[w] <= est <= exact[w] + 0.001 * n
+
+
+def test_frequent_items_with_more_items_than_tracked(spark):
+    # 60,000 distinct items against 35,000 tracked ones; item i of the first 50 occurs 20 i times.
+    rows = spark.range(60000).selectExpr("id", "explode(sequence(1, CASE WHEN id BETWEEN 1 AND 50 THEN 20 * id ELSE 1 END)) AS copy")
+    n = rows.count()
+    found = frequent_items(rows.selectExpr("string(id) AS word").repartition(5), "word", 0.001, 0.0001)
+    assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
+    found = {int(r.item): r.n_est for r in found.collect()}
+    assert {i for i in range(1, 51) if 20 * i >= 0.001 * n} <= set(found)
+    assert all(abs(20 * i - est) <= 0.0001 * n and 20 * i >= 0.0009 * n for i, est in found.items())
 
 
 def test_bulk_load_checks_families(spark):

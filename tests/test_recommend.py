@@ -112,3 +112,13 @@ def test_biased_model_decomposes_and_beats_plain_means(spark):
     item_means = {i: np.mean([x[2] for x in rows if x[1] == i]) for i in ib}
     base = sum((item_means[r.item_id] - r.rating) ** 2 for r in scored) / len(scored)
     assert mse < 0.5 * base
+
+
+def test_tuning_measures_only_the_best_setting_on_test_ratings(spark, sf01):
+    from tidepool.plans.recommend import GRID, als_tune_settings
+    rows = als_tune_settings(spark, sf01).collect()
+    assert [(r["rank"], r.reg_param) for r in rows] == [(s.rank, s.reg) for s in GRID]
+    best, = (r for r in rows if r.chosen)
+    assert best.validation_rmse == min(r.validation_rmse for r in rows)
+    assert best.test_rmse <= 0.9 * best.baseline_rmse
+    assert all(r.test_rmse is None for r in rows if not r.chosen)

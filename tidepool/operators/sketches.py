@@ -1,78 +1,23 @@
-"""Frequent items with bounded error: a mergeable Misra-Gries summary.
-
-Each task keeps at most ``k`` counters for its share of the data (pruning by
-subtracting the (k+1)-th largest counter whenever its table grows past ``4k``
-entries).  The per-task summaries are merged by summing counters per item
-across the cluster - a normal shuffle of at most ``tasks * k`` small rows -
-and subtracting the (k+1)-th largest merged counter once more.  Every merged
-estimate lies in ``[exact - N/(k+1), exact]`` where N is the number of items
-(Agarwal et al., "Mergeable Summaries", PODS 2012).  No task holds more than a
-bounded table and no exact count of every item is ever formed.
-"""
+"""Frequent items, counted approximately in bounded memory."""
 
 from __future__ import annotations
 
 import math
-import sys
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The per-task summary runs in Python workers.  Shipping this module's
-# functions by value lets them run where the package is not installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_SUMMARY_SCHEMA = "item string, n bigint, is_total boolean"
-
-
-def _prune(counts: pd.Series, k: int) -> pd.Series:
-    """Misra-Gries reduction: subtract the (k+1)-th largest counter from all
-    counters and keep the positive ones (at most k remain)."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    kept = counts - cut
-    return kept[kept > 0]
-
-
-def _local_summaries(k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        total = 0
-        for pdf in batches:
-            items = pdf["item"]
-            total += len(items)
-            counts = counts.add(items.value_counts(), fill_value=0).astype("int64")
-            if len(counts) > 4 * k:
-                counts = _prune(counts, k)
-        counts = _prune(counts, k)
-        yield pd.DataFrame({"item": counts.index.astype(object),
-                            "n": counts.values.astype("int64"), "is_total": False})
-        yield pd.DataFrame({"item": [None], "n": [total], "is_total": [True]})
-    return summarize
-
 
 def frequent_items(df: DataFrame, col: str, support: float, error: float) -> DataFrame:
-    """Items of ``col`` (nulls ignored) with count >= ``support * N``.
+    """Items of ``col`` (nulls ignored) with count >= ``support * N`` as ``item, n_est``.
 
-    Output columns ``item, n_est``.  Every item with exact count >= support*N
-    is present, none with exact count < (support - error)*N, and each estimate
-    is within ``error * N`` below the exact count.  The merged summary is
-    bounded (at most tasks * k rows) and checkpointed to the shared folder
-    because three small actions read it.
+    Every item with exact count >= support*N is present, none with exact
+    count < (support - error)*N, and each estimate is at most ``error * N``
+    above the exact count.  A frequent-items sketch that tracks m items errs
+    by at most 3.5 N / m; every task fills one, and only these are merged.
     """
-    k = math.floor(1.0 / error)  # N/(k+1) < error * N
+    tracked, k = math.ceil(3.5 / error), math.ceil(1 / (support - error))
     items = df.select(F.col(col).alias("item")).where(F.col("item").isNotNull())
-    summaries = items.mapInPandas(_local_summaries(k), _SUMMARY_SCHEMA)
-    merged = summaries.groupBy("item", "is_total").agg(F.sum("n").alias("n")).checkpoint()
-    total = merged.where(F.col("is_total")).agg(F.sum("n")).first()[0] or 0
-    top = (merged.where(~F.col("is_total")).orderBy(F.col("n").desc()).limit(k + 1)
-           .agg(F.min("n").alias("cut"), F.count(F.lit(1)).alias("m")).first())
-    cut = top["cut"] if top["m"] == k + 1 else 0
-    floor_count = (support - error) * total
-    return (merged.where(~F.col("is_total"))
-            .select("item", (F.col("n") - F.lit(cut)).alias("n_est"))
-            .where((F.col("n_est") > 0) & (F.col("n_est") >= F.lit(floor_count))))
+    top = items.agg(F.count("item").alias("total"), F.expr(f"approx_top_k(item, {k}, {tracked})").alias("top"))
+    found = top.select("total", F.inline("top").alias("item", "n_est"))
+    return found.where(F.col("n_est") >= F.lit(support) * F.col("total")).select("item", "n_est")

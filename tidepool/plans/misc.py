@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tidepool.functions.text import split_words
 from tidepool.operators.joblogs import job_outcomes as outcomes
-from tidepool.operators.joblogs import parse_events
+from tidepool.operators.joblogs import parse_events, run_times
 from tidepool.operators.windows import series_measures
 from tidepool.session import fresh_dir
 from tidepool.sources.tables import read_table
@@ -22,7 +22,10 @@ SELECT log_path, json_extract_string(j, '$.Event') AS event,
        json_extract_string(j, '$."App ID"') AS app_id,
        json_extract_string(j, '$."App Name"') AS app_name,
        try_cast(json_extract(j, '$."Job ID"') AS BIGINT) AS job_id,
-       json_extract_string(j, '$."Job Result".Result') AS result
+       json_extract_string(j, '$."Job Result".Result') AS result,
+       try_cast(json_extract(j, '$."Submission Time"') AS BIGINT) AS submitted,
+       try_cast(json_extract(j, '$."Completion Time"') AS BIGINT) AS completed,
+       json_extract_string(j, '$."Job Result".Exception.Message') AS message
 FROM (SELECT log_path, try(json(line)) AS j FROM job_event_lines)
 WHERE json_type(j) = 'OBJECT'
 """
@@ -45,6 +48,32 @@ SELECT a.app_id, min(a.app_name) AS app_name,
 FROM apps a GROUP BY a.app_id
 """
 
+# Per application name and day: number of jobs and how long they ran.
+JOB_RUN_TIMES_SQL = f"""
+WITH e AS ({_EVENTS_SQL}),
+     apps AS (SELECT log_path, app_id, app_name FROM e
+              WHERE event = 'SparkListenerApplicationStart' AND app_id IS NOT NULL),
+     names AS (SELECT app_id, min(app_name) AS app_name FROM apps GROUP BY 1),
+     jobs AS (SELECT a.app_id, e.job_id,
+                     min(submitted) FILTER (event = 'SparkListenerJobStart') AS start_ms,
+                     max(completed) FILTER (event = 'SparkListenerJobEnd') AS end_ms,
+                     bool_or(event = 'SparkListenerJobEnd' AND result = 'JobFailed') AS failed
+              FROM apps a JOIN e USING (log_path) WHERE e.job_id IS NOT NULL GROUP BY 1, 2)
+SELECT app_name, DATE '1970-01-01' + floor(start_ms / 86400000)::INTEGER AS day, count(*) AS jobs,
+       count(*) FILTER (failed) AS failed_jobs, avg(end_ms - start_ms) AS mean_ms,
+       quantile_disc(end_ms - start_ms, 0.95) AS p95_ms, max(end_ms - start_ms) AS max_ms
+FROM jobs JOIN names USING (app_id) WHERE start_ms IS NOT NULL AND end_ms IS NOT NULL GROUP BY 1, 2
+"""
+
+# Each failed job of a known application once.
+JOB_FAILURE_ALERTS_SQL = f"""
+WITH e AS ({_EVENTS_SQL})
+SELECT DISTINCT a.app_id, a.app_name, f.job_id, epoch_ms(f.completed) AS failed_at, f.message
+FROM e a JOIN e f USING (log_path)
+WHERE a.event = 'SparkListenerApplicationStart' AND a.app_id IS NOT NULL
+  AND f.event = 'SparkListenerJobEnd' AND f.result = 'JobFailed'
+"""
+
 # Daily click series windows over the daily_counts table.
 DAILY_WINDOW_METRICS_SQL = """
 SELECT uid, day::DATE AS day, clicks,
@@ -83,6 +112,11 @@ def job_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes(parse_events(read_table(spark, data_dir, "job_event_lines")))
 
 
+def job_run_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the jobs of each application ran per day, and how many failed."""
+    return run_times(parse_events(read_table(spark, data_dir, "job_event_lines")))
+
+
 def daily_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-user daily click series with centred moving average, expanding
     average (through the next row), previous value and rank by date."""

@@ -8,11 +8,14 @@ its user and item both occur in training, otherwise it is *cold*.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.operators.ratings import center_and_label, clamp, item_mean_scores
+from tidepool.operators import similar
+from tidepool.operators.ratings import center_and_label, clamp, item_mean_scores, split_bucket
 from tidepool.operators.ratings import split_ratings as split_parts
 from tidepool.operators.recommend import (CONFIGURABLE, EVALUATE, RECOMMEND, AlsSettings,
                                           factor_tables, fit_als, fit_biased_als,
@@ -28,6 +31,9 @@ from tidepool.session import fresh_dir
 # as 20.
 QUALITY = AlsSettings(rank=4, max_iter=10, reg=0.1)
 
+# Settings that the tuning job compares.
+GRID = tuple(AlsSettings(rank=rank, max_iter=5, reg=reg) for rank in (10, 12) for reg in (0.01, 0.1, 1.0))
+
 
 def _with_n_train(summary: DataFrame, train: DataFrame) -> DataFrame:
     n_train = train.count()
@@ -135,8 +141,13 @@ def als_quality_holdout(spark: SparkSession, data_dir: str,
     ratings = strict_ratings(spark, data_dir)[0]
     train, test = split_parts(ratings)
     model = fit_biased_als(train, settings)
-    scored = score_biased(model, test).withColumnRenamed("prediction", "model")
-    both = item_mean_scores(train, scored).withColumnRenamed("prediction", "baseline")
+    return against_item_means(train, score_biased(model, test))
+
+
+def against_item_means(train: DataFrame, scored: DataFrame) -> DataFrame:
+    """n_scored, rmse of the predictions, and baseline_rmse of each item's mean
+    training rating on the same rows (those with a prediction)."""
+    both = item_mean_scores(train, scored.withColumnRenamed("prediction", "model")).withColumnRenamed("prediction", "baseline")
     r = F.col("rating").cast("double")
     err = F.col("model") - r
     berr = F.col("baseline") - r
@@ -146,6 +157,30 @@ def als_quality_holdout(spark: SparkSession, data_dir: str,
         F.sqrt(F.avg(berr * berr)).alias("baseline_rmse"))
 
 
+def als_tune_settings(spark: SparkSession, data_dir: str, grid: tuple[AlsSettings, ...] = GRID) -> DataFrame:
+    """Compare ALS settings on validation ratings and measure the best once on
+    test ratings: one row per setting, ``test_rmse`` only where ``chosen``.
+
+    64% of the user-item pairs fit, 16% validate, 20% test.  The best setting
+    is fitted again on all but the test ratings, which play no part before.
+    """
+    ratings = strict_ratings(spark, data_dir)[0].withColumn("bucket", split_bucket(F.col("user_id"), F.col("item_id"))).checkpoint()
+    fitted, known = ratings.where("bucket < 64"), ratings.where("bucket < 80")
+    validation, test = ratings.where("bucket BETWEEN 64 AND 79"), ratings.where("bucket >= 80")
+    errors = {s: holdout_summary(score(fit_als(fitted, s), validation)).first()["rmse"] for s in grid}
+    best = min(grid, key=lambda s: (math.inf if errors[s] is None else errors[s], s.rank, s.reg))
+    final = against_item_means(known, score(fit_als(known, best), test)).first()
+    rows = [(s.rank, s.reg, errors[s], s == best, final["rmse"] if s == best else None, final["baseline_rmse"]) for s in grid]
+    return spark.createDataFrame(rows, "rank int, reg_param double, validation_rmse double, chosen boolean, test_rmse double, baseline_rmse double")
+
+
+def similar_items(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` items most alike in taste to every item, by each user's latest
+    rating (the highest of equally late ones)."""
+    latest = strict_ratings(spark, data_dir)[0].groupBy("user_id", "item_id").agg(F.max(F.struct("time", "rating")).alias("r"))
+    return similar.similar_items(latest.select("user_id", "item_id", (F.col("r.rating").cast("double") - 2.5).alias("value")), n)
+
+
 def recommend_top_n_all_users(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` best items for every user of the configurable model."""
     _, _, _, model = train_configurable(spark, data_dir)

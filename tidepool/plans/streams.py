@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tidepool.operators.clicks import CLICK_TOPICS
 from tidepool.session import fresh_dir
+from tidepool.sinks.topics import console_sink
 from tidepool.sources.tables import stream_table
 from tidepool.sources.topics import MESSAGE_SCHEMA, kafka_stream, stream_folder, topic_stream
 from tidepool.streaming import jobs
@@ -48,6 +49,9 @@ EVENT_COUNT_INTERVAL = {"processingTime": "5 seconds"}
 DECODE_INTERVAL = {"processingTime": "1 second"}
 RELAY_CHECKPOINT_INTERVAL = {"continuous": "1 second"}
 
+ALERT_SCHEMA = "app_id string, app_name string, job_id bigint, failed_at timestamp, message string"
+ALL_ROWS = 2**31 - 1
+
 
 def click_counts_to_counter_store(spark: SparkSession, data_dir: str,
                                   work: str | None = None) -> DataFrame:
@@ -127,6 +131,18 @@ def job_outcomes_stream(spark: SparkSession, data_dir: str, work: str | None = N
     return apps.read(spark).select("app_id", "app_name", "jobs_succeeded", "jobs_failed", "ended")
 
 
+def job_failure_alerts(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Follow event-log lines and raise one alert per failed job; a second
+    query follows the alerts and prints them.  Returns all alerts."""
+    work = work or fresh_dir(spark, "job-failure-alerts")
+    lines = stream_table(spark, data_dir, "job_event_lines")
+    run_until_drained(jobs.failure_alerts(lines, f"{work}/alerts", f"{work}/checkpoint"), spark=spark, partitions=default_state_partitions(spark))
+    raised = spark.read.schema(ALERT_SCHEMA).parquet(f"{work}/alerts")
+    printed = console_sink(spark.readStream.schema(ALERT_SCHEMA).parquet(f"{work}/alerts"), rows=ALL_ROWS)
+    run_until_drained(printed.option("checkpointLocation", f"{work}/printed"))
+    return raised
+
+
 def ingest_people_folder(spark: SparkSession, folder: str, work: str,
                          max_files_per_trigger: int | None = None,
                          named_by_folder: bool = False):

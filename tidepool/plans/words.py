@@ -95,10 +95,10 @@ def batch_top_words(spark: SparkSession, data_dir: str, n: int = 10,
 def approx_top_words(spark: SparkSession, data_dir: str, support: float = 0.001,
                      error: float = 0.0001) -> DataFrame:
     """Words with at least ``support`` of all occurrences, counted
-    approximately by a mergeable Misra-Gries summary.
+    approximately by a frequent-items sketch.
 
     Every word at or above ``support * N`` is returned, none below
-    ``(support - error) * N``, and ``n_est`` is at most ``error * N`` below
+    ``(support - error) * N``, and ``n_est`` is at most ``error * N`` above
     the exact count.
     """
     words = explode_words(_lines(spark, data_dir), "line")
