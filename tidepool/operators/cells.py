@@ -121,16 +121,17 @@ def decode_cells(cells: DataFrame) -> DataFrame:
 
 # --- staging and loading -----------------------------------------------------
 
-def sort_by_row_key(cells: DataFrame, partitions: int) -> DataFrame:
+def sort_by_row_key(cells: DataFrame, partitions: int | None = None) -> DataFrame:
     """Total order by row key (unsigned bytes) across ``partitions`` range
-    partitions, sorted inside each by row key, family, qualifier and newest
+    partitions (by default as many as the session shuffles to), sorted inside each by row key, family, qualifier and newest
     version.  The range is on the row key alone, so a row never straddles
     two partitions."""
-    return (cells.repartitionByRange(partitions, "row_key")
+    keys = [partitions, "row_key"] if partitions else ["row_key"]
+    return (cells.repartitionByRange(*keys)
             .sortWithinPartitions("row_key", "family", "qualifier", F.col("ts").desc()))
 
 
-def stage_sorted(cells: DataFrame, folder: str, files: int) -> None:
+def stage_sorted(cells: DataFrame, folder: str, files: int | None = None) -> None:
     """Write cells as ``files`` Parquet files with disjoint, ascending row-key
     ranges, each sorted (see ``sort_by_row_key``), as a bulk loader needs."""
     sort_by_row_key(cells, files).write.mode("errorifexists").parquet(folder)

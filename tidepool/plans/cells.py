@@ -163,7 +163,7 @@ def news_title_cells(spark: SparkSession, data_dir: str, version: int,
 
 
 def load_cells(spark: SparkSession, cells: DataFrame, table: str, staging_root: str,
-               files: int) -> str:
+               files: int | None) -> str:
     """Stage cells in row-key order under a new folder of ``staging_root``
     and append them to ``table``.  Returns the staging folder."""
     staged = f"{staging_root.rstrip('/')}/load-{int(time.time() * 1000)}"
@@ -174,7 +174,7 @@ def load_cells(spark: SparkSession, cells: DataFrame, table: str, staging_root:
 
 def news_bulk_load(spark: SparkSession, data_dir: str, table: str | None = None,
                    location: str | None = None, version: int | None = None,
-                   files: int = 4) -> DataFrame:
+                   files: int | None = None) -> DataFrame:
     """Create the cell table if missing, turn news lines into title cells,
     stage them in row-key order, load them and read the table back:
     ``row_key, title`` of every row with a title."""
@@ -191,7 +191,7 @@ def news_bulk_load(spark: SparkSession, data_dir: str, table: str | None = None,
         "row_key", utf8_text(F.col("value")).alias("title"))
 
 
-def int_key_cells_export(spark: SparkSession, data_dir: str, files: int = 4,
+def int_key_cells_export(spark: SparkSession, data_dir: str, files: int | None = None,
                          folder: str | None = None) -> DataFrame:
     """Title cells keyed by 4-byte big-endian integer ids (ids that are not
     32-bit integers are dropped), staged in ascending byte order."""
@@ -203,7 +203,7 @@ def int_key_cells_export(spark: SparkSession, data_dir: str, files: int = 4,
     return spark.read.parquet(folder).select("row_key", "family", "qualifier", "value")
 
 
-def sorted_cell_export(spark: SparkSession, data_dir: str, files: int = 8,
+def sorted_cell_export(spark: SparkSession, data_dir: str, files: int | None = None,
                        folder: str | None = None) -> DataFrame:
     """Stage every cell version in total row-key byte order across
     ``files`` files (each row key in exactly one file) and return the staged

@@ -51,6 +51,7 @@ RELAY_CHECKPOINT_INTERVAL = {"continuous": "1 second"}
 
 ALERT_SCHEMA = "app_id string, app_name string, job_id bigint, failed_at timestamp, message string"
 ALL_ROWS = 2**31 - 1
+FILES_PER_BATCH = 1000  # CSV files taken at once
 
 
 def click_counts_to_counter_store(spark: SparkSession, data_dir: str,
@@ -170,7 +171,7 @@ def people_csv_ingest_folder(spark: SparkSession, folder: str, work: str | None
                              named_by_folder: bool = False) -> DataFrame:
     """Ingest every CSV file in ``folder`` (each once) and return the rows."""
     work = work or fresh_dir(spark, "people-ingest")
-    run_until_drained(ingest_people_folder(spark, folder, work, max_files_per_trigger=1,
+    run_until_drained(ingest_people_folder(spark, folder, work, max_files_per_trigger=FILES_PER_BATCH,
                                            named_by_folder=named_by_folder),
                       spark=spark, partitions=default_state_partitions(spark))
     return spark.read.parquet(f"{work}/out").select("file_name", "line_no", "name", "age",
