@@ -22,6 +22,14 @@ def test_article_only(spark):
     assert found[5] == "Short."
 
 
+def test_nested_articles(spark):
+    """Headline and lead belong to the text, also outside of the container with most of it."""
+    inner = "<h1>Head</h1><p>Lead.</p><div class='body'><p>" + "story " * 50 + "</p></div>"
+    around = ["<article>{}</article>", "<main><div class='[&>p]:mt'>{}</div></main>", "<div class='post'>{}</div>", "<main><article><section>{}</section></article><p>Other.</p></main>"]
+    rows = [(10 * i + n, f"http://host{i}/{n}", f"<body><nav>menu</nav>{outer.format(inner)}<div>widget</div></body>", "") for i, outer in enumerate(around) for n in range(3)]
+    assert set(texts(spark, rows).values()) == {"Head\n\nLead.\n\n" + ("story " * 50).strip()}
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None, ""), (2, "not a url", "", ""), (3, "http://h", "plain < text", ""), (4, "http://h", "<p class='a>open " + "x" * 50, ""),
             (5, "http://i", "<nav>only a menu</nav>", ""), (6, "http://j", "<div>" * 3000 + "deep", ""), (7, "http://k", "<p>" + "long text " * 100_000, ""),

@@ -55,9 +55,10 @@ def described(tag: str, attributes: str) -> tuple[str, bool]:
     return path, tag not in ("html", "body") and (tag in DROPPED or hidden or bool(words & MARKS))
 
 
-def blocks(page: str) -> list[tuple[str, tuple[tuple[int, str], ...]]]:
+def blocks(page: str) -> list[tuple[str, tuple[tuple[int, str], ...], bool]]:
     """Blocks of text outside of dropped elements, in page order, each with the
-    containers around it as (number, path), outermost first."""
+    containers around it as (number, path), outermost first, and whether it is
+    the page's headline."""
     found, words = [], []
     open_: list[tuple[str, str, bool, int]] = []  # tag, path, dropped, number
     around: list[tuple[tuple[int, str], ...]] = [()]
@@ -65,7 +66,7 @@ def blocks(page: str) -> list[tuple[str, tuple[tuple[int, str], ...]]]:
 
     def flush() -> None:
         if text := " ".join(html.unescape("".join(words)).split()):
-            found.append((text, around[-1]))
+            found.append((text, around[-1], any(tag == "h1" for tag, *_ in open_)))
         words.clear()
 
     def close(depth: int) -> None:
@@ -124,13 +125,26 @@ def blocks(page: str) -> list[tuple[str, tuple[tuple[int, str], ...]]]:
 
 
 def best_container(found: list) -> str:
-    """Path of the innermost container that holds most of a page's text."""
+    """Path of the container that holds a page's whole article.
+
+    The innermost container with most of the text may lack the headline or the
+    lead.  So it widens to the article or main element around it or, without
+    one, to the container that also holds the headline."""
     held: dict[tuple[int, str], int] = {}
-    for text, around in found:
+    for text, around, _ in found:
         for container in around:
             held[container] = held.get(container, 0) + len(text)
-    whole = sum(len(text) for text, _ in found)
-    return max((c for c in held if held[c] >= ENOUGH * whole), default=(0, ""))[1]
+    whole = sum(len(text) for text, *_ in found)
+    best = max((c for c in held if held[c] >= ENOUGH * whole), default=None)
+    if best is None:
+        return ""
+    outer = next(around[:around.index(best) + 1] for _, around, _ in found if best in around)
+    tags = [path.removeprefix(above).lstrip(">").partition(".")[0] for (_, above), (_, path) in zip([(0, ""), *outer], outer)]
+    for tag in ("article", "main"):
+        if tag in tags:
+            return outer[tags.index(tag)][1]
+    headline = next((set(around) for _, around, heading in found if heading), set(outer))
+    return max((c for c in outer if c in headline), default=best)[1]
 
 
 def host() -> Column:
@@ -154,8 +168,8 @@ def main_text(pages: DataFrame) -> DataFrame:
             texts = []
             for page, path in zip(batch["html"], batch["path"]):
                 found = blocks(page or "")
-                inside = lambda wanted: [text for text, around in found if any(p == wanted for _, p in around)]
-                texts.append("\n\n".join(inside(path) or inside(best_container(found)) or [text for text, _ in found]))
+                inside = lambda wanted: [text for text, around, _ in found if any(p == wanted for _, p in around)]
+                texts.append("\n\n".join(inside(path) or inside(best_container(found)) or [text for text, *_ in found]))
             yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": texts})
 
     pages = pages.select(F.col("page_id").cast("string"), "url", "html", host().alias("host"))
