@@ -24,8 +24,17 @@ def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of every group of near duplicates; documents without an id stay."""
-    return docs.join(chosen_path.groups(docs).where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One row of every group of near duplicates, that of the smallest doc_id.
+
+    Rows are told apart by their text, so that repeated rows and copies without
+    a doc_id are duplicates too, and different texts of one doc_id are not."""
+    text, row = F.xxhash64("text"), F.xxhash64("doc_id", "text")
+    groups = chosen_path.groups(docs.select(text.alias("doc_id"), "text"))
+    groups = groups.groupBy(F.col("doc_id").alias("_text")).agg(F.first("component_id").alias("group"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row.alias("_row")))
+    kept = (docs.groupBy(text.alias("_text")).agg(first.alias("first")).join(groups, "_text")
+            .groupBy("group").agg(F.min("first").alias("first")).select("first._row"))
+    return docs.withColumn("_row", row).join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def remove_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

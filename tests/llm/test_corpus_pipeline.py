@@ -1,8 +1,10 @@
 import os
+import random
 
 import pytest
 
 import corpus_pipeline
+from tidepool.llm import packing
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -23,6 +25,22 @@ def test_stages(spark, folder, tmp_path):
     assert len(kept[3]) < len(kept[2])
 
 
+def test_repeated_rows_and_missing_ids(spark, tmp_path):
+    """Of equal texts exactly one stays whole.  The texts are made up for the test."""
+    dice = random.Random(8)
+    word = lambda: "".join(dice.choice("aeioulnrst") for _ in range(dice.randrange(2, 8)))
+    texts = [" ".join(["the", "of", "and", *(word() for _ in range(150))]) + "." for _ in range(6)]
+    ids = [[1, 1], [2, None], [None, None], [3, 4, 4], [5], [5]]  # the last two are different texts of one id
+    rows = [(doc_id, text, "en", "web", len(text)) for text, own in zip(texts, ids) for doc_id in own]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    tokenizer = packing.load_tokenizer(packing.default_vocabulary())
+    whole = [(str(doc_id), len(ids) + 1) for doc_id, ids in zip([1, 2, None, 3, 5, 5], tokenizer.encode(texts))]
+    packed = corpus_pipeline.run(spark, str(tmp_path)).where("start = 0").collect()
+    assert sorted((str(r.doc_id), r.doc_tokens) for r in packed) == sorted(whole)
+
+
 def test_empty_tables(spark, tmp_path):
     for name, schema in {"documents": "doc_id long, text string, lang string, source string, n_chars long", "labels": "doc_id long, quality int, toxic int"}.items():
         spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}.parquet")
