@@ -13,6 +13,9 @@ from tidepool.llm import chosen_path, language_model, packing, quality_rules, re
 from tidepool.llm.common import stored, table
 
 
+PASSAGE = 51  # words of a passage that may not occur twice
+
+
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass all quality rules."""
     return quality_rules.judge(docs, table(spark, sf_dir, "labels")).where("kept").select(docs.columns)
@@ -39,8 +42,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def remove_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the passages that occur more than once.  Of a
-    character that a passage's edge splits, nothing stays."""
-    found = repeated_text.remove_repeated(docs)
+    character that a passage's edge splits, nothing stays.
+
+    So many words have at least a byte each and one between them."""
+    found = repeated_text.remove_repeated(docs, length=2 * PASSAGE - 1, words=PASSAGE)
     text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
     found = found.withColumn("text", F.when(F.col("n_removed") > 0, text).otherwise(F.col("text")))
     return found.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)

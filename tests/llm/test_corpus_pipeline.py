@@ -41,6 +41,18 @@ def test_repeated_rows_and_missing_ids(spark, tmp_path):
     assert sorted((str(r.doc_id), r.doc_tokens) for r in packed) == sorted(whole)
 
 
+def test_short_words_make_a_passage(spark):
+    """Shared runs of 51 words go, however short the words are; shorter runs stay."""
+    dice = random.Random(9)
+    words = lambda n: " ".join("".join(dice.choice("aeioulnrst") for _ in range(dice.randrange(1, 5))) for _ in range(n))
+    long, short = words(53), words(40)
+    own = [words(60) for _ in range(4)]
+    rows = [(i, f"{text} | {(long, long, short, short)[i]} | {text[::-1]}") for i, text in enumerate(own)]
+    docs = spark.createDataFrame([(*row, 0) for row in rows], "doc_id long, text string, n_chars long")
+    found = {r.doc_id: r.text for r in corpus_pipeline.remove_repeated_text(spark, docs, "").collect()}
+    assert len(long) < 400 and found == {i: text.replace(f" | {long} | ", "") for i, text in rows}
+
+
 def test_empty_tables(spark, tmp_path):
     for name, schema in {"documents": "doc_id long, text string, lang string, source string, n_chars long", "labels": "doc_id long, quality int, toxic int"}.items():
         spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}.parquet")

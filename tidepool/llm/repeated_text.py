@@ -1,4 +1,4 @@
-"""Removing every string of 400 bytes that the corpus holds more than once.
+"""Removing every string of a given length that the corpus holds more than once.
 
 The starts of such strings are found like equal suffixes in a suffix array
 that is sorted by bucket-pointer refinement: positions are put in buckets by
@@ -7,7 +7,7 @@ offsets, each refinement reusing the last.  An identifier is a hash of the
 bytes it stands for, so that all tasks give equal strings the same one and
 only buckets with several members have to meet.
 
-Not every position takes part at first.  All strings of 400 bytes around the
+Not every position takes part at first.  All strings of that length around the
 same minimum ("anchor") form a segment, and equal strings have equal anchors.
 A segment whose anchor's bucket has no other member holds nothing repeated; one
 that is repeated as a whole is settled; only what lies between is refined to
@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from tidepool.llm.common import likely_among, releasing_memory, stored, table
 
 LENGTH = 400          # bytes of a string that may not occur twice
-BUCKET = 256          # bytes of the anchor's bucket, a power of two above LENGTH / 2
 SLICE = 1 << 20       # bytes of a text that are looked at together
 ONE, OTHER = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 NAME = ["doc_id", "version"]
@@ -42,18 +41,23 @@ def refined(first: np.ndarray, later: np.ndarray) -> np.ndarray:
     return ids
 
 
-def identifiers(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Of the BUCKET and of the LENGTH bytes from each position on."""
+def bucket_size(length: int) -> int:
+    """Bytes of an anchor's bucket: a power of two above half the length."""
+    return 1 << (length // 2).bit_length()
+
+
+def identifiers(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Of the bucket and of the ``length`` bytes from each position on."""
     ids, size = np.frombuffer(data, np.uint8).astype(np.uint64), 1
-    while size < BUCKET:
+    while size < bucket_size(length):
         ids = refined(ids[:-size], ids[size:])
         size *= 2
-    return ids, refined(ids[:len(data) - LENGTH + 1], ids[LENGTH - BUCKET:])
+    return ids, refined(ids[:len(data) - length + 1], ids[length - size:])
 
 
-def anchors(ids: np.ndarray) -> np.ndarray:
-    """For each string of LENGTH bytes, where its least bucket begins (the first, if several are equal)."""
-    width = LENGTH - BUCKET + 1
+def anchors(ids: np.ndarray, length: int) -> np.ndarray:
+    """For each string of ``length`` bytes, where its least bucket begins (the first, if several are equal)."""
+    width = length - bucket_size(length) + 1
     count = len(ids) - width + 1
     placed = np.full(-(-len(ids) // width) * width, 2**64 - 1, np.uint64)
     placed[:len(ids)] = ids >> np.uint64(32) << np.uint64(32) | np.arange(len(ids), dtype=np.uint64)
@@ -63,11 +67,11 @@ def anchors(ids: np.ndarray) -> np.ndarray:
     return (np.minimum(behind[:count], ahead[width - 1:width - 1 + count]) & np.uint64(2**32 - 1)).astype(np.int64)
 
 
-def segments(data: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+def segments(data: bytes, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Bucket, identifier of the whole segment, first start and number of starts."""
-    for begin in range(0, len(data) - LENGTH + 1, SLICE):
-        buckets, strings = identifiers(data[begin:begin + SLICE + LENGTH - 1])
-        anchor = anchors(buckets)
+    for begin in range(0, len(data) - length + 1, SLICE):
+        buckets, strings = identifiers(data[begin:begin + SLICE + length - 1], length)
+        anchor = anchors(buckets, length)
         first = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
         count = np.diff(np.append(first, len(anchor)))
         whole = refined(refined(strings[first], strings[first + count - 1]), count.astype(np.uint64))
@@ -99,7 +103,7 @@ def candidates(batch: pd.DataFrame, rows: list[tuple]) -> pd.DataFrame:
 CANDIDATES = "doc_id long, version int, bucket long, id long, start long, count long, copies long, open long"
 
 
-def repeated_segments(documents: DataFrame) -> DataFrame:
+def repeated_segments(documents: DataFrame, length: int) -> DataFrame:
     """(doc_id, version, start, count, repeated, open): starts of strings known
     to be repeated, and segments that still have to be looked at."""
 
@@ -107,17 +111,17 @@ def repeated_segments(documents: DataFrame) -> DataFrame:
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield candidates(batch, [(np.full(len(found[0]), row), *found, np.ones(len(found[0]), np.int64))
-                                     for row, data in enumerate(batch["data"]) for found in segments(data)])
+                                     for row, data in enumerate(batch["data"]) for found in segments(data, length)])
 
     bucket = Window.partitionBy("bucket").orderBy("id")
     before, after = F.lag("id").over(bucket), F.lead("id").over(bucket)
-    found = documents.where(F.length("data") >= LENGTH).mapInPandas(find, CANDIDATES).withColumns({"before": before, "after": after})
+    found = documents.where(F.length("data") >= length).mapInPandas(find, CANDIDATES).withColumns({"before": before, "after": after})
     repeated = (F.col("copies") > 1) | F.coalesce(F.col("before") == F.col("id"), F.lit(False)) | F.coalesce(F.col("after") == F.col("id"), F.lit(False))
     other = F.coalesce(F.col("before") != F.col("id"), F.lit(False)) | F.coalesce(F.col("after") != F.col("id"), F.lit(False))
     return found.select(*NAME, "start", "count", repeated.alias("repeated"), other.alias("open")).where("repeated OR open")
 
 
-def repeated_positions(documents: DataFrame, segments_: DataFrame) -> DataFrame:
+def repeated_positions(documents: DataFrame, segments_: DataFrame, length: int) -> DataFrame:
     """(doc_id, version, start, count) of repeated strings in the open segments.
     One of each repeated segment stands for the others."""
 
@@ -127,9 +131,9 @@ def repeated_positions(documents: DataFrame, segments_: DataFrame) -> DataFrame:
             rows = []
             for row, (data, parts) in enumerate(zip(batch["data"], batch["parts"])):
                 for part in parts:
-                    buckets, strings = identifiers(data[part["start"]:part["start"] + part["count"] + LENGTH - 1])
+                    buckets, strings = identifiers(data[part["start"]:part["start"] + part["count"] + length - 1], length)
                     size = len(strings)
-                    rows.append((np.full(size, row), buckets[:size] ^ buckets[LENGTH - BUCKET:], strings, part["start"] + np.arange(size), np.ones(size, np.int64),
+                    rows.append((np.full(size, row), buckets[:size] ^ buckets[length - bucket_size(length):], strings, part["start"] + np.arange(size), np.ones(size, np.int64),
                                  np.full(size, not part["repeated"], np.int64)))
             yield candidates(batch, rows)
 
@@ -140,40 +144,42 @@ def repeated_positions(documents: DataFrame, segments_: DataFrame) -> DataFrame:
     return found.where("open = 1 AND (copies > 1 OR before IS NOT NULL OR after IS NOT NULL)").select(*NAME, "start", "count")
 
 
-def without(data: bytes, starts: list[int], counts: list[int]) -> tuple[bytes, int, int]:
-    """The bytes that no repeated string covers, and how many bytes and runs are gone."""
-    kept, end, removed, spans = [], 0, 0, 0
+def without(data: bytes, starts: list[int], counts: list[int], length: int, words: int) -> tuple[bytes, int, int]:
+    """The bytes that no repeated string covers, and how many bytes and runs are
+    gone.  Runs of less than LENGTH bytes stay if they have fewer than ``words`` words."""
+    runs: list[list[int]] = []
     for start, count in sorted(zip(starts, counts)):
-        stop = start + count + LENGTH - 1
-        if start > end or not spans:
-            kept.append(data[end:start])
-            spans += 1
-            end = start
-        removed += max(0, stop - end)
-        end = max(end, stop)
-    kept.append(data[end:])
-    return b"".join(kept), removed, spans
-
-
-def remove_repeated(documents: DataFrame) -> DataFrame:
+        stop = start + count + length - 1
+        if runs and start <= runs[-1][1]:
+            runs[-1][1] = max(runs[-1][1], stop)
+        else:
+            runs.append([start, stop])
+    runs = [(start, stop) for start, stop in runs if stop - start >= LENGTH or len(data[start:stop].split()) >= words]
+    kept = [data[end:start] for (_, end), (start, _) in zip([(0, 0), *runs], [*runs, (len(data), 0)])]
+    return b"".join(kept), sum(stop - start for start, stop in runs), len(runs)
+
+
+def remove_repeated(documents: DataFrame, length: int = LENGTH, words: int = 0) -> DataFrame:
     """``documents`` with ``kept`` (binary), n_bytes, n_removed and n_spans.
 
     Works on the UTF-8 bytes of ``text``; null counts as empty.  Strings are
     judged on the input: of repeated ones none stays, repeated rows included.
+    They have ``length`` bytes or more; runs of them that are shorter than
+    LENGTH are only removed if they have at least so many ``words``.
     Columns of ``documents`` named like a result are replaced."""
     results = ["kept", "n_bytes", "n_removed", "n_spans"]
     documents = documents.drop(*results)
     name = [F.coalesce(F.col("doc_id"), F.lit(0)).cast("long").alias("doc_id"), F.hash("text").alias("version")]
     texts = documents.select(*name, F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("data"))
-    found = stored(repeated_segments(texts), "segments")
-    ranges = found.where("repeated").select(*NAME, "start", "count").union(repeated_positions(texts, found))
+    found = stored(repeated_segments(texts, length), "segments")
+    ranges = found.where("repeated").select(*NAME, "start", "count").union(repeated_positions(texts, found, length))
     ranges = ranges.groupBy(*NAME).agg(F.collect_list("start").alias("starts"), F.collect_list("count").alias("counts"))
 
     @F.pandas_udf("kept binary, n_removed long, n_spans long")
     @releasing_memory
     def clean(columns: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for texts_, starts, counts in columns:
-            yield pd.DataFrame([(data, 0, 0) if at is None else without(data, at.tolist(), sizes.tolist()) for data, at, sizes in zip(texts_, starts, counts)],
+            yield pd.DataFrame([(data, 0, 0) if at is None else without(data, at.tolist(), sizes.tolist(), length, words) for data, at, sizes in zip(texts_, starts, counts)],
                                columns=["kept", "n_removed", "n_spans"])
 
     rest = documents.select(*(F.col(c).alias(f"_{c}") for c in documents.columns), *name, F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("data"))
