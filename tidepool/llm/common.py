@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
@@ -91,3 +91,18 @@ def with_column(documents: DataFrame, source: str, name: str, kind: DataType, co
                 yield pa.RecordBatch.from_arrays([*part.columns, convert(part.column(source))], names=[*part.schema.names, name])
 
     return documents.mapInArrow(add, StructType([*documents.schema, StructField(name, kind)]))
+
+
+def positions(rows: DataFrame, group: list[str], order: list[str]) -> DataFrame:
+    """``rows`` with ``position``, their place from 0 on within the group in the
+    given order, and ``members``, the group's size.  Group columns hold no nulls.
+
+    Rows are sorted over all tasks, so that no group has to fit one; only the
+    number of a group's rows in each task is then added up."""
+    ordered = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order).withColumn("_row", F.monotonically_increasing_id())
+    ordered = stored(ordered, "ordered").withColumn("_task", F.shiftright("_row", 33))
+    counts = ordered.groupBy(*group, "_task").agg(F.min("_row").alias("_first"), F.count("*").alias("_rows"))
+    group_ = Window.partitionBy(*group)
+    so_far = F.sum("_rows").over(group_.orderBy("_task")) - F.col("_rows")
+    counts = counts.select(*group, "_task", (so_far - F.col("_first")).alias("_shift"), F.sum("_rows").over(group_).alias("members"))
+    return ordered.join(counts, [*group, "_task"]).withColumn("position", F.col("_row") + F.col("_shift")).drop("_row", "_task", "_shift")
