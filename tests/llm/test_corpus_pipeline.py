@@ -2,6 +2,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tidepool.llm import packing
@@ -57,3 +58,14 @@ def test_empty_tables(spark, tmp_path):
     for name, schema in {"documents": "doc_id long, text string, lang string, source string, n_chars long", "labels": "doc_id long, quality int, toxic int"}.items():
         spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_own_columns_stay(spark):
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    own = {name: F.concat(F.lit(name), F.col("doc_id")) for name in ("kept", "stratum", "perplexity", "n_bytes", "n_removed", "remaining", "Group")}
+    docs = spark.read.parquet(f"{path}/documents.parquet").withColumns(own)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, docs, path)
+        assert found.schema.simpleString() == docs.schema.simpleString()
+        rows = found.select("doc_id", *own).collect()
+        assert rows and all(r[name] == f"{name}{r.doc_id}" for r in rows for name in own)

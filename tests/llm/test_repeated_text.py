@@ -28,7 +28,8 @@ def brute_force(texts):
 def check(spark, folder, rows):
     spark.createDataFrame(rows, "doc_id long, text string").withColumn("start", F.lit("x")).repartition(5).write.parquet(f"{folder}/documents.parquet")
     found = repeated_text.cleaned_documents(spark, str(folder)).collect()
-    assert sorted(map(tuple, found), key=str) == sorted(((doc_id, *rest) for (doc_id, _), rest in zip(rows, brute_force([t for _, t in rows]))), key=str)
+    assert all(hashlib.sha256((r.text or "").encode()).hexdigest() == r.kept_sha256 for r in found if (r.text or "").isascii() and not r.n_removed)
+    assert sorted((tuple(r)[:5] for r in found), key=str) == sorted(((doc_id, *rest) for (doc_id, _), rest in zip(rows, brute_force([t for _, t in rows]))), key=str)
 
 
 def test_same_as_brute_force(spark, tmp_path, monkeypatch):
@@ -53,3 +54,9 @@ def test_real_documents(spark, tmp_path, folder):
 
 def test_no_documents(spark, tmp_path):
     check(spark, tmp_path, [])
+
+
+def test_remaining_text_has_no_split_characters():
+    data = "xé�é".encode()
+    kept, text, removed, spans = repeated_text.without(data, [2], [1], 1, 0)  # the second byte of é goes
+    assert (kept, text, removed, spans) == (b"x\xc3" + "�é".encode(), "x�é", 1, 1)

@@ -144,9 +144,9 @@ def repeated_positions(documents: DataFrame, segments_: DataFrame, length: int)
     return found.where("open = 1 AND (copies > 1 OR before IS NOT NULL OR after IS NOT NULL)").select(*NAME, "start", "count")
 
 
-def without(data: bytes, starts: list[int], counts: list[int], length: int, words: int) -> tuple[bytes, int, int]:
-    """The bytes that no repeated string covers, and how many bytes and runs are
-    gone.  Runs of less than LENGTH bytes stay if they have fewer than ``words`` words."""
+def without(data: bytes, starts: list[int], counts: list[int], length: int, words: int) -> tuple[bytes, str | None, int, int]:
+    """The bytes that no repeated string covers, these as text without characters
+    that a cut splits, and how many bytes and runs are gone.  Runs of less than LENGTH bytes stay if they have fewer than ``words`` words."""
     runs: list[list[int]] = []
     for start, count in sorted(zip(starts, counts)):
         stop = start + count + length - 1
@@ -156,18 +156,19 @@ def without(data: bytes, starts: list[int], counts: list[int], length: int, word
             runs.append([start, stop])
     runs = [(start, stop) for start, stop in runs if stop - start >= LENGTH or len(data[start:stop].split()) >= words]
     kept = [data[end:start] for (_, end), (start, _) in zip([(0, 0), *runs], [*runs, (len(data), 0)])]
-    return b"".join(kept), sum(stop - start for start, stop in runs), len(runs)
+    return b"".join(kept), "".join(part.decode(errors="ignore") for part in kept) if runs else None, sum(stop - start for start, stop in runs), len(runs)
 
 
 def remove_repeated(documents: DataFrame, length: int = LENGTH, words: int = 0) -> DataFrame:
-    """``documents`` with ``kept`` (binary), n_bytes, n_removed and n_spans.
+    """``documents`` with ``kept`` (binary), ``remaining`` (the same as text),
+    n_bytes, n_removed and n_spans.
 
     Works on the UTF-8 bytes of ``text``; null counts as empty.  Strings are
     judged on the input: of repeated ones none stays, repeated rows included.
     They have ``length`` bytes or more; runs of them that are shorter than
     LENGTH are only removed if they have at least so many ``words``.
     Columns of ``documents`` named like a result are replaced."""
-    results = ["kept", "n_bytes", "n_removed", "n_spans"]
+    results = ["kept", "remaining", "n_bytes", "n_removed", "n_spans"]
     documents = documents.drop(*results)
     name = [F.coalesce(F.col("doc_id"), F.lit(0)).cast("long").alias("doc_id"), F.hash("text").alias("version")]
     texts = documents.select(*name, F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("data"))
@@ -175,19 +176,20 @@ def remove_repeated(documents: DataFrame, length: int = LENGTH, words: int = 0)
     ranges = found.where("repeated").select(*NAME, "start", "count").union(repeated_positions(texts, found, length))
     ranges = ranges.groupBy(*NAME).agg(F.collect_list("start").alias("starts"), F.collect_list("count").alias("counts"))
 
-    @F.pandas_udf("kept binary, n_removed long, n_spans long")
+    @F.pandas_udf("kept binary, remaining string, n_removed long, n_spans long")
     @releasing_memory
     def clean(columns: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for texts_, starts, counts in columns:
-            yield pd.DataFrame([(data, 0, 0) if at is None else without(data, at.tolist(), sizes.tolist(), length, words) for data, at, sizes in zip(texts_, starts, counts)],
-                               columns=["kept", "n_removed", "n_spans"])
+            yield pd.DataFrame([(data, None, 0, 0) if at is None else without(data, at.tolist(), sizes.tolist(), length, words) for data, at, sizes in zip(texts_, starts, counts)],
+                               columns=["kept", "remaining", "n_removed", "n_spans"])
 
     rest = documents.select(*(F.col(c).alias(f"_{c}") for c in documents.columns), *name, F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("data"))
     rest = rest.join(ranges, NAME, "left").withColumn("clean", clean("data", "starts", "counts"))
-    return rest.select(*(F.col(f"_{c}").alias(c) for c in documents.columns), F.length("data").cast("long").alias("n_bytes"), "clean.*")
+    return rest.select(*(F.col(f"_{c}").alias(c) for c in documents.columns), F.length("data").cast("long").alias("n_bytes"), "clean.*").withColumn(
+        "remaining", F.coalesce("remaining", F.col("text")))
 
 
 def cleaned_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """What is left of every document, as a digest, and how much is gone."""
+    """What is left of every document, also as a digest, and how much is gone."""
     found = remove_repeated(table(spark, folder, "documents").select("doc_id", "text"))
-    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), F.col("remaining").alias("text"))
