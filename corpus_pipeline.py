@@ -1,11 +1,15 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes all documents that the one before it kept.  All but the last
-return the columns of ``documents``.
+return the columns of ``documents``; further columns that the caller adds are
+kept as they are, whatever their names.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,18 +18,35 @@ from tidepool.llm.common import stored, table
 
 
 PASSAGE = 51  # words of a passage that may not occur twice
+COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def keeping_columns(stage: Stage) -> Stage:
+    """``stage`` with the caller's own columns under names that it doesn't use."""
+
+    @wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        own = {c: f"own column {i}" for i, c in enumerate(docs.columns) if c not in COLUMNS}
+        return stage(spark, docs.withColumnsRenamed(own), sf_dir).withColumnsRenamed({new: c for c, new in own.items()})
+
+    return run
 
 
+@keeping_columns
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass all quality rules."""
     return quality_rules.judge(docs, table(spark, sf_dir, "labels")).where("kept").select(docs.columns)
 
 
+@keeping_columns
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a language model of trusted text finds plausible."""
     return language_model.judge(docs, table(spark, sf_dir, "labels")).where("kept").select(docs.columns)
 
 
+@keeping_columns
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of every group of near duplicates, that of the smallest doc_id.
 
@@ -40,15 +61,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return docs.withColumn("_row", row).join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
 
 
+@keeping_columns
 def remove_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the passages that occur more than once.  Of a
     character that a passage's edge splits, nothing stays.
 
     So many words have at least a byte each and one between them."""
     found = repeated_text.remove_repeated(docs, length=2 * PASSAGE - 1, words=PASSAGE)
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    found = found.withColumn("text", F.when(F.col("n_removed") > 0, text).otherwise(F.col("text")))
-    return found.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    return found.withColumn("text", F.col("remaining")).withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
