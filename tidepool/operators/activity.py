@@ -41,3 +41,27 @@ def weekly_retention(activity: DataFrame) -> DataFrame:
     return counts.withColumn("cohort_users", cohort_users).select(
         F.date_from_unix_date("cohort").alias("cohort_week"), "weeks_later", "cohort_users", "active_users",
         (F.col("active_users") / F.col("cohort_users")).alias("share"))
+
+
+def median(values: Column) -> Column:
+    """Of a sorted array; the mean of the middle two if their number is even."""
+    size = F.size(values)
+    middle = lambda place: F.get(values, F.floor(place / 2).cast("int")).cast("double")
+    return (middle(size - 1) + middle(size)) / 2
+
+
+def unusual_days(counts: DataFrame, weeks: int = 8, least: int = 4, times: float = 5.0) -> DataFrame:
+    """Days of (uid, day, clicks) on which a user's clicks differ from what is
+    usual on that weekday: the median of the ``weeks`` before, of which ``least``
+    must be known.  The difference is more than so many ``times`` the median
+    deviation (1 at least).
+
+    A day counts once, with its most clicks; null clicks are no count."""
+    days = counts.where("clicks IS NOT NULL").groupBy("uid", "day").agg(F.max("clicks").alias("clicks"))
+    number = F.unix_date("day")
+    before = Window.partitionBy("uid", number % 7).orderBy(number).rangeBetween(-7 * weeks, -1)
+    days = days.withColumn("_before", F.sort_array(F.collect_list("clicks").over(before))).where(F.size("_before") >= least)
+    days = days.withColumn("usual", median(F.col("_before")))
+    away = F.sort_array(F.transform("_before", lambda clicks: F.abs(clicks - F.col("usual"))))
+    days = days.withColumn("_away", away).withColumn("spread", median(F.col("_away")))
+    return days.where(F.abs(F.col("clicks") - F.col("usual")) > times * F.greatest("spread", F.lit(1.0))).select("uid", "day", "clicks", "usual", "spread")
