@@ -30,7 +30,7 @@ CLICK_SCHEMA = {"uid": "string", "event_time": "bigint", "os_type": "string", "c
 CLICK_FIELDS = list(CLICK_SCHEMA)
 
 # Type names reported by schema_of_variant for JSON numbers.
-_NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
+NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 
 
 def is_json_object(text: Column, parsed: Column) -> Column:
@@ -69,10 +69,10 @@ def decode_clicks(df: DataFrame, value_col: str = "value") -> DataFrame:
     v = F.col("_v")
     is_obj = F.col("is_object")
     count_dec = F.try_variant_get(v, "$.click_count", "decimal(38,18)")
-    count_ok = is_obj & (F.col("_tc").rlike(_NUMERIC_TYPE)
+    count_ok = is_obj & (F.col("_tc").rlike(NUMERIC_TYPE)
                          | ((F.col("_tc") == "STRING") & count_dec.isNotNull()))
     time_text = F.try_variant_get(v, "$.event_time", "string")
-    time_is_number = F.col("_tt").rlike(_NUMERIC_TYPE)
+    time_is_number = F.col("_tt").rlike(NUMERIC_TYPE)
     time_is_digits = (F.col("_tt") == "STRING") & time_text.rlike(r"^[0-9]+\z")
     time_ms = F.when(time_is_number,
                      F.try_variant_get(v, "$.event_time", "decimal(38,18)").try_cast("bigint")

@@ -7,7 +7,7 @@ streaming DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.clicks import click_status, decode_clicks
@@ -54,6 +54,13 @@ def click_records(messages: DataFrame, dedupe: bool = True,
     return rec.where(F.col("has_uid")).drop("has_uid")
 
 
+def whole_event_time(earliest: int = 0) -> Column:
+    """The event time of decoded clicks in epoch milliseconds if it is a whole
+    number up to the year 9999, else null."""
+    whole = F.col("event_time").try_cast("decimal(38,18)") == F.col("event_time_ms")
+    return F.when(whole & F.col("event_time_ms").between(earliest, MAX_EPOCH_MS), F.col("event_time_ms"))
+
+
 def totals_by(records: DataFrame, keys: list) -> DataFrame:
     """events = number of records, clicks = sum of non-null counts (0 if none).
     Partial aggregation runs before the shuffle, so a hot key is pre-combined."""

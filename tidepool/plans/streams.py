@@ -19,8 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators.clicks import CLICK_TOPICS
+from tidepool.operators.stalls import stalls
+from tidepool.plans.clicks import DECODED_CLICKS_SQL
 from tidepool.session import fresh_dir
-from tidepool.sinks.topics import console_sink
+from tidepool.sinks.topics import preview_sink
 from tidepool.sources.tables import stream_table
 from tidepool.sources.topics import MESSAGE_SCHEMA, kafka_stream, stream_folder, topic_stream
 from tidepool.streaming import jobs
@@ -42,6 +44,32 @@ TOPIC_RELAY_SQL = """
 SELECT DISTINCT ON ("partition", "offset") key, value FROM topic_messages
 WHERE topic = 'app_clicks'
 """
+
+# Spans of over 30 minutes between neighbouring times of an application, or up
+# to the latest time of all if it has no end.
+STALLED_APPLICATIONS_SQL = """
+WITH e AS (SELECT log_path, j, json_extract_string(j, '$.Event') AS event
+           FROM (SELECT log_path, try(json(line)) AS j FROM job_event_lines) WHERE json_type(j) = 'OBJECT'),
+     logs AS (SELECT DISTINCT log_path, json_extract_string(j, '$."App ID"') AS app_id, json_extract_string(j, '$."App Name"') AS app_name
+              FROM e WHERE event = 'SparkListenerApplicationStart' AND json_extract_string(j, '$."App ID"') IS NOT NULL),
+     fields AS (SELECT log_path, unnest([json_extract(j, '$.Timestamp'), json_extract(j, '$."Submission Time"'), json_extract(j, '$."Completion Time"')]) AS t FROM e),
+     times AS (SELECT DISTINCT app_id, t::BIGINT AS t FROM fields JOIN logs USING (log_path)
+               WHERE json_type(t) IN ('BIGINT', 'UBIGINT') AND t::BIGINT BETWEEN 0 AND 253402300799999),
+     ended AS (SELECT DISTINCT app_id FROM logs JOIN e USING (log_path) WHERE event = 'SparkListenerApplicationEnd'),
+     spans AS (SELECT app_id, t, lead(t) OVER (PARTITION BY app_id ORDER BY t) AS resumed, (SELECT max(t) FROM times) AS clock FROM times)
+SELECT app_id, (SELECT min(app_name) FROM logs l WHERE l.app_id = s.app_id) AS app_name, epoch_ms(t) AS silent_since, epoch_ms(resumed) AS resumed_at
+FROM spans s WHERE coalesce(resumed, CASE WHEN app_id NOT IN (FROM ended) THEN clock END) - t > 1800000
+"""
+
+# Each app click with the latest web click of the user in the ten minutes before.
+CROSS_TOPIC_VISITS_SQL = f"""
+WITH c AS (SELECT DISTINCT topic, uid, raw_time AS t FROM ({DECODED_CLICKS_SQL})
+           WHERE has_uid AND has_time AND try_cast(event_time AS DECIMAL(38, 18)) = raw_time AND raw_time BETWEEN 0 AND 253402300799999
+             AND epoch_us("timestamp") - raw_time::HUGEINT * 1000 BETWEEN -60000000 AND 172800000000)
+SELECT a.uid, epoch_ms(a.t) AS app_time, epoch_ms(max(w.t)) AS web_time, a.t - max(w.t) AS delay_ms
+FROM c a JOIN c w ON a.uid = w.uid AND a.t - w.t BETWEEN 0 AND 600000
+WHERE a.topic = 'app_clicks' AND w.topic = 'user_clicks' GROUP BY a.uid, a.t
+"""
 # Live trigger intervals of the jobs when they run as services.
 WORD_COUNT_INTERVAL = {"processingTime": "1 second"}
 CLICK_BATCH_INTERVAL = {"processingTime": "2 seconds"}
@@ -50,7 +78,6 @@ DECODE_INTERVAL = {"processingTime": "1 second"}
 RELAY_CHECKPOINT_INTERVAL = {"continuous": "1 second"}
 
 ALERT_SCHEMA = "app_id string, app_name string, job_id bigint, failed_at timestamp, message string"
-ALL_ROWS = 2**31 - 1
 FILES_PER_BATCH = 1000  # CSV files taken at once
 
 
@@ -134,16 +161,33 @@ def job_outcomes_stream(spark: SparkSession, data_dir: str, work: str | None = N
 
 def job_failure_alerts(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Follow event-log lines and raise one alert per failed job; a second
-    query follows the alerts and prints them.  Returns all alerts."""
+    query follows the alerts and prints the first of each batch.  Returns all alerts."""
     work = work or fresh_dir(spark, "job-failure-alerts")
     lines = stream_table(spark, data_dir, "job_event_lines")
     run_until_drained(jobs.failure_alerts(lines, f"{work}/alerts", f"{work}/checkpoint"), spark=spark, partitions=default_state_partitions(spark))
     raised = spark.read.schema(ALERT_SCHEMA).parquet(f"{work}/alerts")
-    printed = console_sink(spark.readStream.schema(ALERT_SCHEMA).parquet(f"{work}/alerts"), rows=ALL_ROWS)
-    run_until_drained(printed.option("checkpointLocation", f"{work}/printed"))
+    run_until_drained(preview_sink(spark.readStream.schema(ALERT_SCHEMA).parquet(f"{work}/alerts"), f"{work}/printed"))
     return raised
 
 
+def stalled_applications(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Follow event-log lines and report applications that log nothing for over
+    30 minutes while they run, for as long as they do and afterwards."""
+    work = work or fresh_dir(spark, "stalled-applications")
+    lines = stream_table(spark, data_dir, "job_event_lines")
+    run_until_drained(jobs.application_activity(lines, f"{work}/activity", f"{work}/checkpoint"), spark=spark, partitions=default_state_partitions(spark))
+    return stalls(spark.read.parquet(f"{work}/activity"))
+
+
+def cross_topic_visits(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Follow the web and the app click topic and find the app clicks that users
+    make within ten minutes of a web click, each with the latest of these."""
+    work = work or fresh_dir(spark, "cross-topic-visits")
+    web, app = (topic_stream(spark, data_dir, [topic]) for topic in CLICK_TOPICS)
+    run_until_drained(jobs.topic_visits(web, app, f"{work}/pairs", f"{work}/checkpoint"), spark=spark, partitions=default_state_partitions(spark))
+    return jobs.latest_visits(spark.read.parquet(f"{work}/pairs"))
+
+
 def ingest_people_folder(spark: SparkSession, folder: str, work: str,
                          max_files_per_trigger: int | None = None,
                          named_by_folder: bool = False):

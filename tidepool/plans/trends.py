@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tidepool.functions.binary import utf8_text
 from tidepool.functions.clicks import decode_clicks
 from tidepool.operators import activity
-from tidepool.operators.clicks import CLICK_TOPICS, MAX_EPOCH_MS
+from tidepool.operators.clicks import CLICK_TOPICS, whole_event_time
 from tidepool.operators.ratings import mark_positional
 from tidepool.operators.words import text_lines, word_counts
 from tidepool.plans.words import TEXT_TOPIC
@@ -21,8 +21,7 @@ DAY_MS = 86_400_000
 
 def user_days(records: DataFrame) -> DataFrame:
     """``uid, day`` of click records with a user and a whole event time from 1970 to 9999."""
-    whole = F.col("event_time").try_cast("decimal(38,18)") == F.col("event_time_ms")
-    day = F.when(whole & F.col("event_time_ms").between(0, MAX_EPOCH_MS), F.floor(F.col("event_time_ms") / DAY_MS).cast("int"))
+    day = F.floor(whole_event_time() / DAY_MS).cast("int")
     # A filter moves down to the scan and parses every payload again, but not past a generator.
     found = decode_clicks(records.select("value")).select(F.inline_outer(F.array(F.struct("uid", day.alias("day")))))
     return found.where("uid IS NOT NULL AND day IS NOT NULL")

@@ -35,3 +35,10 @@ def memory_sink(stream: DataFrame, name: str, mode: str = "append"):
     """A writer keeping results in an in-memory table ``name`` (small results
     and tests only: the table lives on the driver)."""
     return stream.writeStream.outputMode(mode).format("memory").queryName(name)
+
+
+def preview_sink(stream: DataFrame, checkpoint: str, rows: int = 20):
+    """A writer that prints the first ``rows`` of each micro-batch; no more of
+    them reach the driver."""
+    show = lambda batch, _: batch.show(rows, truncate=False)
+    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(show)
