@@ -241,3 +241,12 @@ def test_split_words_matches_python_rule(spark, lines):
     df = spark.createDataFrame([(s,) for s in lines], "s string")
     got = [r[0] for r in df.select(split_words(F.col("s"))).collect()]
     assert got == [_python_split(s) for s in lines]
+
+
+def test_event_time_is_text_only_if_a_number_or_string(spark):
+    # Made-up payloads; the last two name a field twice.
+    values = {'5': "5", '"x"': "x", '"5"': "5", 'true': None, '[5]': None, '{"a":5}': None, 'null': None, '5,"event_time":6': None, '5,"uid":"b"': None}
+    rows = spark.createDataFrame([(v, f'{{"uid":"a","event_time":{v}}}'.encode()) for v in values], "written string, value binary")
+    found = {r.written: r for r in decode_clicks(rows).collect()}
+    assert {v: r.event_time for v, r in found.items()} == values
+    assert [v for v, r in found.items() if not r.is_object] == ['5,"event_time":6', '5,"uid":"b"']

@@ -122,3 +122,39 @@ def test_tuning_measures_only_the_best_setting_on_test_ratings(spark, sf01):
     assert best.validation_rmse == min(r.validation_rmse for r in rows)
     assert best.test_rmse <= 0.9 * best.baseline_rmse
     assert all(r.test_rmse is None for r in rows if not r.chosen)
+
+
+def test_equal_scores_are_settled_by_item_among_all_of_them(spark):
+    # Every user rates all 40 items alike, so their factors and scores are equal.
+    rows = [(u, i, 4.0) for u in range(6) for i in range(40)]
+    model = fit_als(spark.createDataFrame(rows, "user_id int, item_id int, rating double"), AlsSettings(rank=2, max_iter=3, reg=0.1))
+    assert len({tuple(r.features) for r in model.itemFactors.collect()}) == 1
+    some = recommend_for_users(model, spark.createDataFrame([(3,), (99,)], "user_id int"), 3).collect()
+    assert [(r.user_id, r.rank, r.item_id) for r in some] == [(3, 1, 0), (3, 2, 1), (3, 3, 2)]
+    every = recommend_for_all(model, 3).collect()
+    assert sorted((r.user_id, r.rank, r.item_id) for r in every) == [(u, i + 1, i) for u in range(6) for i in range(3)]
+
+
+def test_folded_in_users_solve_their_own_regression(spark, planted):
+    from tidepool.operators.recommend import fit_biased_als, fold_in, score_folded_in
+    ratings = planted[0]
+    model = fit_biased_als(ratings.where("user_id < 50"), AlsSettings(rank=2, max_iter=5, reg=0.05))
+    known = ratings.where("user_id >= 50").unionByName(spark.createDataFrame([(99, 12345, 3.0)], "user_id int, item_id int, rating double"))
+    weights = {r.user_id: np.array(r.weights) for r in fold_in(model, known, reg=1.5).collect()}
+    features = {r.id: np.array([1.0, *r.features]) for r in model.factors.itemFactors.collect()}
+    bias = {r.item_id: r.b_item for r in model.item_bias.collect()}
+    assert set(weights) == set(range(50, 60))  # 99 rated nothing that was in the fit
+    for user, found in weights.items():
+        rows = [r for r in known.where(F.col("user_id") == user).collect() if r.item_id in features]
+        x, y = np.array([features[r.item_id] for r in rows]), np.array([r.rating - model.mean - bias[r.item_id] for r in rows])
+        assert np.allclose(found, np.linalg.solve(x.T @ x + 1.5 * np.eye(3), x.T @ y))
+    for r in score_folded_in(model, fold_in(model, known, reg=1.5), known).collect():
+        full = model.mean + bias[r.item_id] + weights[r.user_id] @ features[r.item_id]
+        assert abs(r.prediction - min(max(full, model.low), model.high)) < 1e-9
+
+
+def test_newcomers_are_predicted_better_than_by_item_means(spark, sf01):
+    from tidepool.plans.recommend import fold_in_users
+    error = lambda column: F.sqrt(F.avg((F.col(column) - F.col("rating")) ** 2))
+    found = fold_in_users(spark, sf01).agg(F.count("*"), error("prediction"), error("baseline")).first()
+    assert found[0] > 100 and found[1] <= 0.9 * found[2]

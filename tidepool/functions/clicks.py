@@ -10,7 +10,10 @@ Field rules:
 * ``uid`` and ``os_type`` count only when they are JSON strings (exact text).
 * ``click_count`` is a JSON number or a numeric string, truncated toward zero
   to an int (``3.0`` and ``"3"`` give 3, ``2.7`` gives 2); anything else is null.
-* ``event_time`` is epoch milliseconds written as a number or a digit string.
+* ``event_time`` is epoch milliseconds written as a number or a digit string; its
+  text is kept if it is any number or string.
+
+A payload that names a field twice is ambiguous and counts as no JSON object.
 
 ``decode_clicks`` adds the decoded fields plus check flags to a DataFrame with
 a binary ``value`` column; everything stays a native expression so it runs in
@@ -87,7 +90,7 @@ def decode_clicks(df: DataFrame, value_col: str = "value") -> DataFrame:
                                          F.try_variant_get(v, "$.os_type", CLICK_SCHEMA["os_type"])))
            .withColumn("click_count", F.when(F.col("has_count"),
                                              count_dec.try_cast(CLICK_SCHEMA["click_count"])))
-           .withColumn("event_time", F.when(is_obj, time_text))
+           .withColumn("event_time", F.when(is_obj & (time_is_number | (F.col("_tt") == "STRING")), time_text))
            .withColumn("event_time_ms", F.when(F.col("has_time"),
                                                time_ms.cast(CLICK_SCHEMA["event_time"]))))
     return out.drop("_all", "_v", "_tu", "_to", "_tc", "_tt")

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -105,19 +107,37 @@ def top_items(recs: DataFrame, n: int) -> DataFrame:
             .select("user_id", "rank", "item_id", F.col("score").cast("float").alias("score")))
 
 
-def recommend_for_users(model: ALSModel, users: DataFrame, n: int) -> DataFrame:
-    """Top ``n`` items per given user (users without factors get no rows).
+def best_items(model: ALSModel, users: DataFrame | None, n: int) -> DataFrame:
+    """``recommendations`` of the given users, or of all, that hold every item
+    whose score could be among the best ``n``.
+
+    MLlib scores users against items block by block and keeps a bounded number
+    for each user, so no user-item cross product is ever materialized.  Users for
+    whom the last kept item still equals the ``n``-th get more of them."""
+    items, kept, found = model.itemFactors.count(), 2 * n, None
+    recs = model.recommendForAllUsers(kept) if users is None else model.recommendForUserSubset(users, kept)
+    while True:
+        recs = recs.checkpoint()
+        scores = F.col("recommendations.rating")
+        open_ = F.coalesce(F.lit(kept < items) & (F.get(scores, n - 1) == F.get(scores, kept - 1)), F.lit(False))
+        done = recs.where(~open_)
+        found = done if found is None else found.unionByName(done)
+        more = recs.where(open_).select("user_id")
+        if kept >= items or more.isEmpty():
+            return found
+        kept *= 4
+        recs = model.recommendForUserSubset(more, kept)
+
 
-    MLlib scores users against items block by block and keeps a bounded
-    top-k per user, so no user-item cross product is ever materialized.  A
-    few extra candidates are requested so ties at the cut are broken by item
-    id."""
-    return top_items(model.recommendForUserSubset(users, 2 * n), n)
+def recommend_for_users(model: ALSModel, users: DataFrame, n: int) -> DataFrame:
+    """Top ``n`` items per given user (users without factors get no rows); equal
+    scores in the order of their items."""
+    return top_items(best_items(model, users, n), n)
 
 
 def recommend_for_all(model: ALSModel, n: int) -> DataFrame:
     """Top ``n`` items for every user with factors."""
-    return top_items(model.recommendForAllUsers(2 * n), n)
+    return top_items(best_items(model, None, n), n)
 
 
 def factor_tables(model: ALSModel) -> DataFrame:
@@ -176,3 +196,37 @@ def score_biased(model: BiasedModel, rows: DataFrame) -> DataFrame:
     return (scored.withColumn("prediction", F.when(F.isnan("prediction"), F.lit(float("nan")))
                               .otherwise(clipped))
             .drop("b_item", "b_user"))
+
+
+def fold_in(model: BiasedModel, known: DataFrame, reg: float = 2.0) -> DataFrame:
+    """``user_id, weights`` of users who were not in the fit, from their known
+    ratings of items that were: the user's bias, then their factors.
+
+    Each user's are the ridge regression of what mean and item biases leave
+    unexplained on the items' factors, which stay as they are.  Only the sums of
+    the normal equations are grouped by user, combined in every task first, so no
+    user's ratings have to fit one task."""
+    size = model.factors.rank + 1
+    items = model.factors.itemFactors.join(model.item_bias.withColumnRenamed("item_id", "id"), "id")
+    items = items.select(F.col("id").alias("item_id"), "b_item", F.concat(F.array(F.lit(1.0)), F.col("features").cast("array<double>")).alias("x"))
+    rows = known.join(items, "item_id").withColumn("y", F.col("rating").cast("double") - F.lit(model.mean) - F.col("b_item"))
+    x = [F.col("x")[i] for i in range(size)]
+    products = F.array(*(F.sum(x[i] * x[j]) for i in range(size) for j in range(size)))
+    sums = rows.groupBy("user_id").agg(products.alias("products"), F.array(*(F.sum(value * F.col("y")) for value in x)).alias("targets"))
+
+    @F.pandas_udf("array<double>")
+    def solve(products: pd.Series, targets: pd.Series) -> pd.Series:
+        left = np.stack(products).reshape(-1, size, size) + reg * np.eye(size)
+        return pd.Series(list(np.linalg.solve(left, np.stack(targets)[:, :, None])[:, :, 0]))
+
+    return sums.select("user_id", solve("products", "targets").alias("weights"))
+
+
+def score_folded_in(model: BiasedModel, weights: DataFrame, rows: DataFrame) -> DataFrame:
+    """``rows`` with a ``prediction`` within the range of ratings; those whose
+    user has no weights or whose item was not in the fit are left out."""
+    items = model.factors.itemFactors.select(F.col("id").alias("item_id"), "features").join(model.item_bias, "item_id")
+    scored = rows.join(weights, "user_id").join(items, "item_id")
+    product = F.aggregate(F.zip_with(F.slice("weights", 2, model.factors.rank), "features", lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+    full = F.lit(model.mean) + F.col("b_item") + F.col("weights")[0] + product
+    return scored.select(*rows.columns, F.least(F.greatest(full, F.lit(model.low)), F.lit(model.high)).alias("prediction"))

@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators import similar
-from tidepool.operators.ratings import center_and_label, clamp, item_mean_scores, split_bucket
+from tidepool.operators.ratings import SPLIT_SALT, TEST_BUCKET_FROM, center_and_label, clamp, item_mean_scores, split_bucket
 from tidepool.operators.ratings import split_ratings as split_parts
 from tidepool.operators.recommend import (CONFIGURABLE, EVALUATE, RECOMMEND, AlsSettings,
-                                          factor_tables, fit_als, fit_biased_als,
+                                          factor_tables, fit_als, fit_biased_als, fold_in,
                                           holdout_summary, predict_known, recommend_for_all,
-                                          recommend_for_users, score, score_biased)
+                                          recommend_for_users, score, score_biased, score_folded_in)
 from tidepool.plans.ratings import catalog_ratings, lenient_ratings, profile, strict_ratings
 from tidepool.session import fresh_dir
 
@@ -227,3 +227,21 @@ def als_implicit_factors(spark: SparkSession, data_dir: str, path: str | None =
     model = fit_als(train, AlsSettings(rank=10, max_iter=20, reg=1.0, implicit=True, alpha=1.0),
                     rating_col="centred")
     return publish_factors(model, path or fresh_dir(spark, "als-factors") + "/implicit")
+
+
+def fold_in_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out ratings of users who joined after the fit, predicted from their
+    other ratings without fitting the model again, beside the items' means.
+
+    A fifth of the users, chosen by a hash of their id, stands for newcomers."""
+    ratings = strict_ratings(spark, data_dir)[0].select("user_id", "item_id", "rating")
+    digest = F.md5(F.concat(F.lit(f"{SPLIT_SALT}:"), F.col("user_id").cast("string")))
+    new = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % 100 >= TEST_BUCKET_FROM
+    fitted, newcomers = ratings.where(~new), ratings.where(new)
+    if fitted.isEmpty():
+        return newcomers.where("false").withColumns({"prediction": F.lit(0.0), "baseline": F.lit(0.0)})
+    model = fit_biased_als(fitted, QUALITY)
+    known, held_out = split_parts(newcomers)
+    scored = score_folded_in(model, fold_in(model, known), held_out)
+    means = fitted.groupBy("item_id").agg(F.avg(F.col("rating").cast("double")).alias("baseline"))
+    return scored.join(means, "item_id").select("user_id", "item_id", "rating", "prediction", "baseline")
