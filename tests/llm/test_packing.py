@@ -58,7 +58,8 @@ def test_neighbours_share_terms():
     dice = np.random.default_rng(1)
     topics = dice.integers(0, 8, 400)
     documents = [dice.integers(0, 50, 60).astype(np.uint32) + np.uint32(50 * topic) for topic in topics]
-    order = list(packing.reading_order(documents, 256))
+    found = np.bincount(np.concatenate([np.unique(ids) for ids in documents]))
+    order = list(packing.reading_order(documents, 256, packing.corpus_of(found, 400, 400 * 60)))
     assert sorted(order) == list(range(400))
     assert np.mean(topics[order[1:]] == topics[order[:-1]]) > 0.9
 
@@ -66,3 +67,17 @@ def test_neighbours_share_terms():
 def test_real_documents(spark):
     documents = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "documents.parquet"))
     check([(r.doc_id, r.text) for r in documents.collect()], packing.pack(documents).collect(), packing.LENGTH)
+
+
+def test_related_documents_of_different_files_meet(spark, tmp_path):
+    """Made-up documents on 40 topics, each written to a file of its own."""
+    dice = random.Random(2)
+    word = lambda: "".join(dice.choice("abcdefghijklmnoprstuvw") for _ in range(6))
+    common, topics = [word() for _ in range(300)], [[word() for _ in range(12)] for _ in range(40)]
+    rows = [(40 * i + topic, " ".join(dice.choice(topics[topic] if dice.random() < 0.5 else common) for _ in range(80))) for i in range(8) for topic in range(40)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartitionByRange(8, "doc_id").write.parquet(f"{tmp_path}/documents")
+    # A shard holds a tenth of the documents, so that it can't hold all of them by chance.
+    found = packing.pack(spark.read.parquet(f"{tmp_path}/documents"), length=1024, shard_tokens=10_000).orderBy("sequence_id", "offset").collect()
+    order = [r.doc_id for r in found if r.start == 0]
+    assert len(order) == 320 and len({r.sequence_id for r in found}) > 50
+    assert np.mean([a % 40 == b % 40 for a, b in zip(order, order[1:])]) > 0.5

@@ -1,10 +1,13 @@
 """Packing documents into training sequences beside related ones.
 
-The documents of a task are gathered into shards.  Each shard has an inverted
-index with BM25 weights.  A sequence starts with a seed document, which
-retrieves the most related documents that are not yet used; they fill the
-sequence in order of their score.  The document at the end is cut, and its
-rest starts the next sequence, so that only the end of a shard is short.
+Token ids are stored first, and how many documents hold each token is counted
+over the whole corpus.  Documents are then sorted by some of their strongest
+terms, so that related ones are read together wherever they came from, and
+gathered into shards.  Each shard has an inverted index with BM25 weights.  A
+sequence starts with a seed document, which retrieves the most related documents
+that are not yet used; they fill the sequence in order of their score.  The
+document at the end is cut, and its rest starts the next sequence, so that only
+the end of a shard is short.
 """
 
 from __future__ import annotations
@@ -12,6 +15,9 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from string import punctuation
+from typing import NamedTuple
+from unicodedata import normalize
 
 import numpy as np
 import pandas as pd
@@ -20,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidepool.llm.common import releasing_memory, table, text_or_empty
+from tidepool.llm.common import releasing_memory, stored, table, text_or_empty
 
 LENGTH = 4096            # tokens of a sequence
 END_OF_DOCUMENT = 2
@@ -29,7 +35,20 @@ QUERY_TERMS = 24         # terms of a seed that retrieve others, those of the hi
 NEIGHBOURS = 64          # looked up at a time
 K1, B = 1.2, 0.75
 CACHED_WORDS = 400_000
+MARKS = "".join(set(punctuation) - set("'<"))  # after letters, they are encoded apart; apostrophes may join them
 TEXTS = 256               # encoded together
+STRONGEST = 8             # terms of a document by which related ones are read together
+KEY = ["first", "second", "third"]
+
+
+def byte_characters() -> dict[int, int]:
+    """Byte-level vocabularies write printable bytes of Latin-1 as they are and
+    the others as the characters from 256 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    return {byte: 256 + i for i, byte in enumerate(sorted(set(range(256)) - printable))}
+
+
+BYTE_CHARACTERS = byte_characters()
 
 
 def default_vocabulary() -> str:
@@ -44,15 +63,42 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores already
         self.tokenizer = Tokenizer.from_file(path)
         self.end, self.mark = next((i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special)
+        self.model = self.tokenizer.model
         self.words: dict[str, bytes] = {}
 
+    def ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
     def learn(self, words: list[str]) -> None:
-        """Encode new words together, with a special token between them."""
+        """Encode new words.  Letters are encoded apart from the marks that follow
+        them, as the tokenizer does itself, but without its search for words."""
+        plain, others = [], []
+        for word in words:
+            letters = word.rstrip(MARKS)
+            lower = letters.lower() if letters.isascii() else "".join(map(str.lower, normalize("NFC", letters)))
+            # In lower case, some letters end in a mark, which would join those that follow.
+            if lower.isalpha():
+                plain.append((word, lower, word[len(letters):]))
+            else:
+                others.append(word)
+        marks = {mark: self.ids(mark).tobytes() for mark in {mark for _, _, mark in plain}}
+        known = {lower: self.of_letters(lower) for lower in {lower for _, lower, _ in plain}}
+        self.words.update((word, known[lower] + marks[mark]) for word, lower, mark in plain)
+        self.learn_any(others)
+
+    def of_letters(self, word: str) -> bytes:
+        """Ids of lower-case letters, whose bytes the vocabulary writes as characters."""
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+        return np.array([token.id for token in self.model.tokenize(word)], "<u4").tobytes()
+
+    def learn_any(self, words: list[str]) -> None:
+        """Encode words together, with a special token between them."""
         alone = [word for word in words if "<" in word]
         words = [word for word in words if "<" not in word]
         for start in range(0, len(words), 100):
             some = words[start:start + 100]
-            ids = np.array(self.tokenizer.encode_batch_fast([self.mark.join([*some, ""])], add_special_tokens=False)[0].ids, "<u4")
+            ids = self.ids(self.mark.join([*some, ""]))
             ends = np.flatnonzero(ids == self.end).tolist()
             data = ids.tobytes()
             self.words.update(zip(some, (data[4 * begin:4 * end] for begin, end in zip([0, *(end + 1 for end in ends)], ends))))
@@ -76,20 +122,31 @@ def load_tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
+class Corpus(NamedTuple):
+    """What the weights need to know of all documents: the rarity of each term by
+    its number, and the mean length of a document."""
+    rarity: np.ndarray
+    length: float
+
+    def weights(self, terms: np.ndarray, times: np.ndarray, length: np.ndarray | int) -> np.ndarray:
+        """BM25 weights of terms that occur so many times in documents of that length."""
+        return (self.rarity[terms] * times * (K1 + 1) / (times + K1 * (1 - B + B * length / self.length))).astype(np.float32)
+
+
+def corpus_of(found: np.ndarray, documents: int, tokens: int) -> Corpus:
+    return Corpus(np.log1p((documents - found + 0.5) / (found + 0.5)), tokens / max(documents, 1))
+
+
 class Index:
     """An inverted index over a shard: the documents of each term, with BM25 weights."""
 
-    def __init__(self, documents: list[np.ndarray]) -> None:
+    def __init__(self, documents: list[np.ndarray], corpus: Corpus) -> None:
         counted = [np.unique(ids, return_counts=True) for ids in documents]
         sizes = np.array([len(terms) for terms, _ in counted])
         terms, times = (np.concatenate([pair[i] for pair in counted]) for i in (0, 1))
         owners = np.repeat(np.arange(len(documents), dtype=np.int32), sizes)
-        lengths = np.array([len(ids) for ids in documents])
-        found = np.bincount(terms)
-        rarity = np.log1p((len(documents) - found + 0.5) / (found + 0.5))
-        norm = K1 * (1 - B + B * lengths / lengths.mean())
-        weights = (rarity[terms] * times * (K1 + 1) / (times + norm[owners])).astype(np.float32)
-        self.count, self.ends = len(documents), np.cumsum(found)
+        weights = corpus.weights(terms, times, np.array([len(ids) for ids in documents])[owners])
+        self.count, self.ends = len(documents), np.cumsum(np.bincount(terms))
         order = np.argsort(terms, kind="stable")
         self.owners, self.weights = owners[order], weights[order]
         starts = np.cumsum(sizes) - sizes
@@ -109,9 +166,9 @@ class Index:
         return top[np.lexsort((top, -scores[top]))].tolist()
 
 
-def reading_order(documents: list[np.ndarray], length: int) -> Iterator[int]:
+def reading_order(documents: list[np.ndarray], length: int, corpus: Corpus) -> Iterator[int]:
     """Every document once: seeds, each followed by the neighbours that fill its sequence."""
-    index, used = Index(documents), np.zeros(len(documents), bool)
+    index, used = Index(documents, corpus), np.zeros(len(documents), bool)
     seed, filled = 0, 0
     for first in range(len(documents)):
         if used[first]:
@@ -137,9 +194,9 @@ def sequence_lengths(total: int, length: int) -> Iterator[int]:
         total -= size
 
 
-def pack_shard(documents: list[np.ndarray], length: int) -> Iterator[tuple[int, int, int, int, int]]:
+def pack_shard(documents: list[np.ndarray], length: int, corpus: Corpus) -> Iterator[tuple[int, int, int, int, int]]:
     """Pieces as (document, start, length, sequence, offset)."""
-    order = reading_order(documents, length)
+    order = reading_order(documents, length, corpus)
     document, start = next(order), 0
     for sequence, size in enumerate(sequence_lengths(sum(map(len, documents)), length)):
         offset = 0
@@ -151,42 +208,101 @@ def pack_shard(documents: list[np.ndarray], length: int) -> Iterator[tuple[int,
             start, offset = start + piece, offset + piece
 
 
+def encoded(documents: DataFrame, path: str) -> DataFrame:
+    """doc_id (text) and ids (little-endian unsigned 32-bit) of every document, stored."""
+
+    @releasing_memory
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tokenizer = load_tokenizer(path)
+        for batch in batches:
+            for start in range(0, len(batch), TEXTS):
+                part = batch[start:start + TEXTS]
+                ids = [np.append(ids, np.uint32(END_OF_DOCUMENT)).tobytes() for ids in tokenizer.encode(part["text"].tolist())]
+                yield pd.DataFrame({"doc_id": part["doc_id"], "ids": ids})
+
+    texts = documents.select(F.col("doc_id").cast("string"), text_or_empty().alias("text"))
+    return stored(texts.mapInPandas(encode, "doc_id string, ids binary"), "tokens")
+
+
+def arrays(batch: pd.DataFrame) -> list[np.ndarray]:
+    return [np.frombuffer(ids, "<u4") for ids in batch["ids"]]
+
+
+def corpus_statistics(tokens: DataFrame) -> Corpus:
+    """Counted over all documents; no more than the vocabulary reaches the driver."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            terms = np.concatenate([np.unique(ids) for ids in arrays(batch)])
+            found = np.bincount(terms)
+            held = np.flatnonzero(found)
+            yield pd.DataFrame({"term": held, "documents": found[held]})
+
+    found = tokens.select("ids").mapInPandas(count, "term long, documents long").groupBy("term").agg(F.sum("documents").alias("documents")).toPandas()
+    documents, total = tokens.agg(F.count("*"), F.coalesce(F.sum(F.length("ids")), F.lit(0)) / 4).first()
+    counts = np.zeros(int(found["term"].max()) + 1 if len(found) else 1)
+    counts[found["term"]] = found["documents"]
+    return corpus_of(counts, documents, total)
+
+
+def beside_related(tokens: DataFrame, corpus: Corpus) -> DataFrame:
+    """Documents sorted over all tasks by three of their strongest terms, those
+    that come first in a fixed random order: the more strong terms two documents
+    share, the likelier these are the same."""
+    place = np.random.default_rng(0).permutation(len(corpus.rarity))
+
+    def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = np.full((len(batch), len(KEY)), -1)
+            for row, ids in enumerate(arrays(batch)):
+                terms, times = np.unique(ids, return_counts=True)
+                if len(terms) > STRONGEST:
+                    terms = terms[np.argpartition(-corpus.weights(terms, times, len(ids)), STRONGEST)[:STRONGEST]]
+                first = np.sort(place[terms])[:len(KEY)]
+                found[row, :len(first)] = first
+            yield batch.assign(**dict(zip(KEY, found.T)))
+
+    keyed = tokens.mapInPandas(keys, "doc_id string, ids binary, first long, second long, third long")
+    order = [*KEY, "doc_id"]
+    return keyed.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 def pack(documents: DataFrame, vocabulary: str | None = None, length: int = LENGTH, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
     """Pieces of the documents (doc_id, text): doc_id, start, length, ids
     (little-endian unsigned 32-bit), doc_tokens, sequence_id, offset.
 
     ``length`` is a power of two.  Every document ends with END_OF_DOCUMENT,
     so that null and empty texts have one token; repeated rows are packed
-    repeatedly.  Related documents meet if they are read by the same task."""
-    path = vocabulary or default_vocabulary()
+    repeatedly."""
+    tokens = encoded(documents, vocabulary or default_vocabulary())
+    corpus = corpus_statistics(tokens)
 
     def shards(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[list, list[np.ndarray]]]:
         names, documents, total = [], [], 0
         for batch in batches:
-            for name, ids in zip(batch["doc_id"], load_tokenizer(path).encode(batch["text"].tolist())):
+            for name, ids in zip(batch["doc_id"], arrays(batch)):
                 names.append(name)
-                documents.append(np.append(ids, np.uint32(END_OF_DOCUMENT)))
-                total += len(documents[-1])
+                documents.append(ids)
+                total += len(ids)
                 if total >= shard_tokens:
                     yield names, documents
                     names, documents, total = [], [], 0
         if documents:
             yield names, documents
-        load_tokenizer.cache_clear()
 
     @releasing_memory
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sequence_id = TaskContext.get().partitionId() << 40
         for names, documents in shards(batches):
-            found = pd.DataFrame(pack_shard(documents, length), columns=["document", "start", "length", "sequence", "offset"])
+            found = pd.DataFrame(pack_shard(documents, length, corpus), columns=["document", "start", "length", "sequence", "offset"])
             found["doc_id"] = [names[d] for d in found["document"]]
-            found["ids"] = [documents[d][start:start + size].astype("<u4").tobytes() for d, start, size in zip(found["document"], found["start"], found["length"])]
+            found["ids"] = [documents[d][start:start + size].tobytes() for d, start, size in zip(found["document"], found["start"], found["length"])]
             found["doc_tokens"] = [len(documents[d]) for d in found["document"]]
             found["sequence_id"] = found["sequence"] + sequence_id
             sequence_id = int(found["sequence_id"].iloc[-1]) + 1
             yield found.drop(columns=["document", "sequence"])
 
-    found = documents.select(F.col("doc_id").cast("string"), text_or_empty().alias("text")).mapInPandas(
+    found = beside_related(tokens, corpus).select("doc_id", "ids").mapInPandas(
         pieces, "doc_id string, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
     return found.withColumn("doc_id", F.col("doc_id").cast("long"))
 
