@@ -12,11 +12,23 @@ def test_cuts_never_change_the_ids():
     parts = ["word ", "it's", "  ", "\n\n", "12345", "...!?", "é", "语言", " ", "'", " ", "x" * 70, "🙂", "\t", "we'll "]
     for _ in range(150):
         text = "".join(dice.choice(parts) for _ in range(dice.randrange(0, 200)))
-        ids = byte_bpe.encode_text(text, encoding, chunk=50, overlap=8)
+        ids = byte_bpe.encode_text(text, byte_bpe.default_ranks(), chunk=50, overlap=8)
         assert ids == encoding.encode_ordinary(text)
         assert b"".join(tokens[i] for i in ids) == text.encode()
     for text in ("a" * 1000, " " * 1000, "é" * 500 + " b" * 300):
-        assert byte_bpe.encode_text(text, encoding, chunk=50, overlap=8) == encoding.encode_ordinary(text)
+        assert byte_bpe.encode_text(text, byte_bpe.default_ranks(), chunk=50, overlap=8) == encoding.encode_ordinary(text)
+
+
+def test_long_white_space(monkeypatch):
+    path = byte_bpe.default_ranks()
+    encoding, tokens = byte_bpe.load_encoding(path)
+    monkeypatch.setattr(byte_bpe, "LONG_SPACE", byte_bpe.regex.compile(r"\s{20,}"))
+    for text in ("a" + " " * 50 + "b", " " * 50, "\n" * 30 + "\t.", "x" + " " * 30, " \n" * 20 + "it" + " " * 25 + "'s", " " * 19 + "a" + "\u2003" * 21 + "é"):
+        assert byte_bpe.encode_text(text, path) == encoding.encode_ordinary(text)
+    monkeypatch.undo()
+    ids = byte_bpe.encode_text("a" + " " * 2_000_000 + "b", path)
+    assert b"".join(tokens[i] for i in ids) == b"a" + b" " * 2_000_000 + b"b"
+    assert ids[-1:] == encoding.encode_ordinary(" b") and ids[:1] == encoding.encode_ordinary("a")
 
 
 def test_documents_round_trip(spark, tmp_path):

@@ -3,6 +3,8 @@ import hashlib
 import io
 import random
 
+from pyspark.sql import functions as F
+
 from tidepool.llm import warc
 
 
@@ -29,6 +31,14 @@ def test_pages_survive_the_archives(spark, tmp_path):
     assert sorted((tuple(r) for r in found.collect()), key=str) == expected(rows)
 
 
+def test_ranges_are_read_by_many_tasks(spark):
+    rows = [(i, "u", random.Random(i).randbytes(2000).hex()) for i in range(60)]
+    archives = warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3), warc.fresh_dir(spark, "warc-test"))
+    found = warc.read_archives(archives, split_bytes=20_000).select("page_id", F.spark_partition_id().alias("task")).collect()
+    assert sorted(r.page_id for r in found) == list(range(60))
+    assert len({r.task for r in found}) >= 4
+
+
 def test_no_pages(spark, tmp_path):
     spark.createDataFrame([], "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
     assert warc.archive_pages(spark, str(tmp_path)).count() == 0

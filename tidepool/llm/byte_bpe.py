@@ -28,6 +28,8 @@ from tidepool.llm.common import table, with_column
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPLIT = regex.compile(PATTERN)
 CHUNK, OVERLAP = 32_768, 256  # characters
+#: Longer white space is taken out of the text first, since the library's search overflows on a million characters of it.
+LONG_SPACE = regex.compile(r"\s{100000,}")
 
 
 def default_ranks() -> str:
@@ -43,6 +45,13 @@ def load_encoding(path: str) -> tuple[tiktoken.Encoding, dict[int, bytes]]:
     return encoding, {rank: token for token, rank in ranks.items()}
 
 
+@lru_cache(maxsize=2)
+def load_single_encoding(path: str) -> tiktoken.Encoding:
+    """The encoder for texts that are one pre-token as a whole."""
+    encoding, tokens = load_encoding(path)
+    return tiktoken.Encoding(f"{encoding.name} whole", pat_str=r"[\s\S]+", mergeable_ranks={token: rank for rank, token in tokens.items()}, special_tokens={})
+
+
 def pre_token_ends(text: str, start: int, stop: int) -> list[int]:
     """Ends of the pre-tokens of ``text[start:stop]``; the last one counts only at the end of the text."""
     ends = [match.end() for match in SPLIT.finditer(text, start, stop)]
@@ -78,13 +87,24 @@ def cut_points(text: str, chunk: int = CHUNK, overlap: int = OVERLAP) -> list[in
     return cuts
 
 
-def encode_text(text: str, encoding: tiktoken.Encoding, chunk: int = CHUNK, overlap: int = OVERLAP) -> list[int]:
+def encode_piece(text: str, path: str) -> list[int]:
+    """White space before a word is a pre-token without its last character,
+    which goes with the word; at the end of a text it is one as a whole."""
+    encoding, ids, start = load_encoding(path)[0], [], 0
+    for space in LONG_SPACE.finditer(text):
+        end = space.end() - (space.end() < len(text))
+        ids += encoding.encode_ordinary(text[start:space.start()]) + load_single_encoding(path).encode_ordinary(text[space.start():end])
+        start = end
+    return ids + encoding.encode_ordinary(text[start:]) if start else encoding.encode_ordinary(text)
+
+
+def encode_text(text: str, path: str, chunk: int = CHUNK, overlap: int = OVERLAP) -> list[int]:
     if len(text) <= chunk + overlap:
-        return encoding.encode_ordinary(text)
+        return encode_piece(text, path)
     cuts = cut_points(text, chunk, overlap)
     ids: list[int] = []
     for start, stop in zip(cuts, cuts[1:]):
-        ids += encoding.encode_ordinary(text[start:stop])
+        ids += encode_piece(text[start:stop], path)
     return ids
 
 
@@ -93,8 +113,7 @@ def encode(documents: DataFrame, ranks: str | None = None, chunk: int = CHUNK, o
     path = ranks or default_ranks()
 
     def ids(texts: pa.Array) -> pa.Array:
-        encoding, _ = load_encoding(path)
-        found = [np.array(encode_text(text or "", encoding, chunk, overlap), np.int32) for text in texts.to_pylist()]
+        found = [np.array(encode_text(text or "", path, chunk, overlap), np.int32) for text in texts.to_pylist()]
         return pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)], dtype=np.int32), np.concatenate(found))
 
     return with_column(documents, "text", "token_ids", ArrayType(IntegerType()), ids)

@@ -191,7 +191,8 @@ def read_archives(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFr
 
     starts = F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.col("bytes") - 1, F.lit(0)), F.lit(split_bytes).cast("long")))
     ranges = archives.select("path", starts.alias("start"))
-    found = ranges.repartition("path", "start").mapInPandas(
+    # The rows are tiny, so Spark would join them in one task if left to itself.
+    found = ranges.repartition(max(1, ranges.count())).mapInPandas(
         read, "page_id string, url string, record_type string, payload binary, payload_bytes long, payload_digest string, refers_to string")
     return found.withColumns({"page_id": F.col("page_id").cast("long"), "refers_to": F.col("refers_to").cast("long")})
 
