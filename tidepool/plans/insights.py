@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from tidepool.operators import activity
 from tidepool.operators.history import with_history
+from tidepool.operators.search import best_articles
 from tidepool.operators.words import collocations, neighbours, text_lines
+from tidepool.plans.misc import SEARCH_TOKEN_PAIRS_SQL, search_pairs
 from tidepool.plans.ratings import LOAD_RATINGS_STRICT_SQL, strict_ratings
+from tidepool.plans.trends import articles
 from tidepool.plans.words import TEXT_TOPIC, WORDS_SQL
 from tidepool.sources.tables import read_table
 from tidepool.sources.topics import read_topics
@@ -45,6 +48,23 @@ GROUP BY 1, 2, 3, 4 HAVING abs(clicks - usual) > 5 * greatest(spread, 1)
 """
 
 
+# The ten best articles for each search, by whole words.
+NEWS_SEARCH_RESULTS_SQL = f"""
+WITH asked AS (SELECT lower(search_word) AS search_word, lower(lang) AS lang, count(*) AS searches FROM ({SEARCH_TOKEN_PAIRS_SQL})
+               WHERE search_word <> '' AND lang <> '' GROUP BY 1, 2),
+     cells AS (SELECT row_key, qualifier, arg_max(value, ts) AS value FROM wide_cells
+               WHERE (family, qualifier) IN (('info', 'title'), ('info', 'lang'), ('info', 'body'), ('stats', 'views')) GROUP BY 1, 2),
+     articles AS (SELECT row_key, max(try(decode(value))) FILTER (qualifier = 'title') AS title, max(try(decode(value))) FILTER (qualifier = 'lang') AS lang,
+                         max(try(decode(value))) FILTER (qualifier = 'body') AS body, max(hex(value)) FILTER (qualifier = 'views' AND octet_length(value) = 8) AS views
+                  FROM cells GROUP BY 1),
+     words AS (SELECT row_key, title, lower(lang) AS lang, views, unnest(string_split(lower(coalesce(title, '')), ' ') || string_split(lower(coalesce(body, '')), ' ')) AS search_word
+               FROM articles),
+     hits AS (SELECT lang, search_word, searches, row_key, title, views, count(*) AS hits FROM words JOIN asked USING (lang, search_word) GROUP BY ALL)
+SELECT lang, search_word, pos::INTEGER AS pos, row_key, title, hits, searches
+FROM (SELECT *, row_number() OVER (PARTITION BY lang, search_word ORDER BY hits DESC, views DESC NULLS LAST, row_key) AS pos FROM hits) WHERE pos <= 10
+"""
+
+
 def ratings_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rating with what was known of its item and its user just before it."""
     ratings = strict_ratings(spark, data_dir)[0].select("user_id", "item_id", "rating", "time")
@@ -61,3 +81,8 @@ def word_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
 def unusual_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a user clicked far more or less than they do on that weekday."""
     return activity.unusual_days(read_table(spark, data_dir, "daily_counts").withColumn("day", F.to_date("day")))
+
+
+def news_search_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten news articles that answer each search of the log best."""
+    return best_articles(search_pairs(read_table(spark, data_dir, "search_lines"))[0], articles(read_table(spark, data_dir, "wide_cells")))

@@ -70,6 +70,13 @@ SELECT a.uid, epoch_ms(a.t) AS app_time, epoch_ms(max(w.t)) AS web_time, a.t - m
 FROM c a JOIN c w ON a.uid = w.uid AND a.t - w.t BETWEEN 0 AND 600000
 WHERE a.topic = 'app_clicks' AND w.topic = 'user_clicks' GROUP BY a.uid, a.t
 """
+
+# Clean events of both click topics, each once.
+CLICK_EVENT_TABLE_SQL = f"""
+SELECT DISTINCT DATE '1970-01-01' + floor(raw_time / 86400000)::INTEGER AS day, topic, uid, raw_time AS event_time_ms, os_type, raw_count AS click_count
+FROM ({DECODED_CLICKS_SQL}) WHERE has_uid AND has_count AND has_time
+  AND try_cast(event_time AS DECIMAL(38, 18)) = raw_time AND raw_time BETWEEN 0 AND 253402300799999
+"""
 # Live trigger intervals of the jobs when they run as services.
 WORD_COUNT_INTERVAL = {"processingTime": "1 second"}
 CLICK_BATCH_INTERVAL = {"processingTime": "2 seconds"}
@@ -188,6 +195,17 @@ def cross_topic_visits(spark: SparkSession, data_dir: str, work: str | None = No
     return jobs.latest_visits(spark.read.parquet(f"{work}/pairs"))
 
 
+def click_event_table(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Load both click topics into a daily table of clean events, each once, and
+    all other records into a quarantine.  Returns the table."""
+    work = work or fresh_dir(spark, "click-event-table")
+    for job, name in ((jobs.click_event_table, "events"), (jobs.click_quarantine, "quarantine")):
+        writer = job(topic_stream(spark, data_dir, CLICK_TOPICS), f"{work}/{name}", f"{work}/{name}-checkpoint")
+        run_until_drained(writer, spark=spark, partitions=default_state_partitions(spark))
+    schema = ", ".join(f"{name} {kind}" for name, kind in {**jobs.CLICK_EVENT, "day": "date"}.items())
+    return spark.read.schema(schema).parquet(f"{work}/events").select("day", *jobs.CLICK_EVENT)
+
+
 def ingest_people_folder(spark: SparkSession, folder: str, work: str,
                          max_files_per_trigger: int | None = None,
                          named_by_folder: bool = False):
