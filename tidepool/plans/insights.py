@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators import activity
 from tidepool.operators.history import with_history
+from tidepool.operators.returning import return_chances
 from tidepool.operators.search import best_articles
 from tidepool.operators.words import collocations, neighbours, text_lines
 from tidepool.plans.misc import SEARCH_TOKEN_PAIRS_SQL, search_pairs
 from tidepool.plans.ratings import LOAD_RATINGS_STRICT_SQL, strict_ratings
-from tidepool.plans.trends import articles
+from tidepool.plans.trends import articles, user_days
 from tidepool.plans.words import TEXT_TOPIC, WORDS_SQL
 from tidepool.sources.tables import read_table
 from tidepool.sources.topics import read_topics
@@ -86,3 +89,9 @@ def unusual_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def news_search_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten news articles that answer each search of the log best."""
     return best_articles(search_pairs(read_table(spark, data_dir, "search_lines"))[0], articles(read_table(spark, data_dir, "wide_cells")))
+
+
+def predict_returning_users(spark: SparkSession, data_dir: str, week: date = date(2026, 2, 23)) -> DataFrame:
+    """Every known user's chance of being active in the week that starts on the
+    given Monday, learned from the click history before it."""
+    return return_chances(user_days(read_table(spark, data_dir, "click_history")), (week - date(1970, 1, 1)).days)
