@@ -22,6 +22,7 @@ def test_cuts_never_change_the_ids():
 def test_long_white_space(monkeypatch):
     path = byte_bpe.default_ranks()
     encoding, tokens = byte_bpe.load_encoding(path)
+    monkeypatch.setattr(byte_bpe, "LONG", 20)
     monkeypatch.setattr(byte_bpe, "LONG_SPACE", byte_bpe.regex.compile(r"\s{20,}"))
     for text in ("a" + " " * 50 + "b", " " * 50, "\n" * 30 + "\t.", "x" + " " * 30, " \n" * 20 + "it" + " " * 25 + "'s", " " * 19 + "a" + "\u2003" * 21 + "é"):
         assert byte_bpe.encode_text(text, path) == encoding.encode_ordinary(text)

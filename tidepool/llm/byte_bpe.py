@@ -29,7 +29,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 SPLIT = regex.compile(PATTERN)
 CHUNK, OVERLAP = 32_768, 256  # characters
 #: Longer white space is taken out of the text first, since the library's search overflows on a million characters of it.
-LONG_SPACE = regex.compile(r"\s{100000,}")
+LONG = 100_000
+LONG_SPACE = regex.compile(rf"\s{{{LONG},}}")
 
 
 def default_ranks() -> str:
@@ -91,11 +92,13 @@ def encode_piece(text: str, path: str) -> list[int]:
     """White space before a word is a pre-token without its last character,
     which goes with the word; at the end of a text it is one as a whole."""
     encoding, ids, start = load_encoding(path)[0], [], 0
+    if len(text) < LONG:
+        return encoding.encode_ordinary(text)
     for space in LONG_SPACE.finditer(text):
         end = space.end() - (space.end() < len(text))
         ids += encoding.encode_ordinary(text[start:space.start()]) + load_single_encoding(path).encode_ordinary(text[space.start():end])
         start = end
-    return ids + encoding.encode_ordinary(text[start:]) if start else encoding.encode_ordinary(text)
+    return ids + encoding.encode_ordinary(text[start:])
 
 
 def encode_text(text: str, path: str, chunk: int = CHUNK, overlap: int = OVERLAP) -> list[int]:
