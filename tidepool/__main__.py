@@ -17,7 +17,7 @@ import sys
 
 from tidepool.session import build_session
 
-PLAN_MODULES = ["clicks", "words", "streams", "ratings", "recommend", "cells", "misc", "reports", "trends"]
+PLAN_MODULES = ["clicks", "words", "streams", "ratings", "recommend", "cells", "misc", "reports", "trends", "insights"]
 
 
 def jobs() -> dict:
