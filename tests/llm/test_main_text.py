@@ -38,3 +38,11 @@ def test_odd_pages(spark):
     assert (found[1], found[2], found[3], found[5], found[6]) == ("", "", "plain < text", "", "deep")
     assert len(found[7]) == 999_999 and found[8].startswith("cut &am")
     assert main_text.main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_deeply_nested_pages(spark):
+    deep = "<div>" * 100_000 + "<p>The text.</p>" + "</div>" * 100_000
+    each = "".join(f"<div>word{i} " for i in range(20_000))
+    found = main_text.main_text(spark.createDataFrame([(1, "http://a.example", deep), (2, "http://b.example", each)], "page_id long, url string, html string"))
+    texts = {r.page_id: r.text for r in found.collect()}
+    assert texts[1] == "The text." and texts[2].endswith("word19999")

@@ -11,6 +11,8 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from hashlib import sha1
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,6 +44,7 @@ MARKS = {"ad", "ads", "advert", "advertisement", "adverts", "alert", "banner", "
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SCOPES = {"ul", "ol", "dl", "table", "select", "article", "section", "div", "body"}
 ENOUGH = 0.6  # share of a page's text that its container holds
+LONGEST_PATH = 1000  # characters
 
 
 def described(tag: str, attributes: str) -> tuple[str, bool]:
@@ -55,18 +58,27 @@ def described(tag: str, attributes: str) -> tuple[str, bool]:
     return path, tag not in ("html", "body") and (tag in DROPPED or hidden or bool(words & MARKS))
 
 
-def blocks(page: str) -> list[tuple[str, tuple[tuple[int, str], ...], bool]]:
+class Container(NamedTuple):
+    tag: str
+    path: str     # of a deep container, a digest
+    parent: int   # its number, smaller than the own one; -1 if there is none
+
+
+Block = tuple[str, int, bool]
+
+
+def blocks(page: str) -> tuple[list[Block], list[Container]]:
     """Blocks of text outside of dropped elements, in page order, each with the
-    containers around it as (number, path), outermost first, and whether it is
-    the page's headline."""
-    found, words = [], []
-    open_: list[tuple[str, str, bool, int]] = []  # tag, path, dropped, number
-    around: list[tuple[tuple[int, str], ...]] = [()]
-    at, number = 0, 0
+    number of its container and whether it is the page's headline; and all
+    containers."""
+    found, words, containers = [], [], []
+    open_: list[tuple[str, bool, bool]] = []  # tag, dropped, within the headline
+    around = [-1]
+    at = 0
 
     def flush() -> None:
         if text := " ".join(html.unescape("".join(words)).split()):
-            found.append((text, around[-1], any(tag == "h1" for tag, *_ in open_)))
+            found.append((text, around[-1], bool(open_) and open_[-1][2]))
         words.clear()
 
     def close(depth: int) -> None:
@@ -83,7 +95,7 @@ def blocks(page: str) -> list[tuple[str, tuple[tuple[int, str], ...], bool]]:
         return None
 
     while match := TAG.search(page, at):
-        if not (open_ and open_[-1][2]):
+        if not (open_ and open_[-1][1]):
             words.append(page[at:match.start()])
         at, tag = match.end(), (match[2] or "").lower()
         if not tag:
@@ -107,44 +119,67 @@ def blocks(page: str) -> list[tuple[str, tuple[tuple[int, str], ...], bool]]:
         if tag in VOID:
             continue
         path, dropped = described(tag, match[3])
-        inside = bool(open_) and open_[-1][2]
+        inside = bool(open_) and open_[-1][1]
         if tag == "header":  # a page's header, not that of its article
             dropped = dropped or reach({"article", "main"}, set()) is None
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(page, at)
             at = end.end() if end else len(page)
             continue
-        number += 1
-        open_.append((tag, path, inside or dropped, number))
-        outer = around[-1]
-        around.append(outer + ((number, f"{outer[-1][1]}>{path}" if outer else path),) if tag in CONTAINERS else outer)
-    if not (open_ and open_[-1][2]):
+        open_.append((tag, inside or dropped, tag == "h1" or bool(open_) and open_[-1][2]))
+        if tag in CONTAINERS:
+            outer = around[-1]
+            path = f"{containers[outer].path}>{path}" if outer >= 0 else path
+            containers.append(Container(tag, path if len(path) <= LONGEST_PATH else sha1(path.encode()).hexdigest(), outer))
+            around.append(len(containers) - 1)
+        else:
+            around.append(around[-1])
+    if not (open_ and open_[-1][1]):
         words.append(page[at:])
     flush()
-    return found
+    return found, containers
+
+
+def chain(container: int, containers: list[Container]) -> list[int]:
+    """The container and those around it, outermost first."""
+    outer = []
+    while container >= 0:
+        outer.append(container)
+        container = containers[container].parent
+    return outer[::-1]
+
+
+def within(wanted: str, found: list[Block], containers: list[Container]) -> list[str]:
+    """Texts of the blocks in containers of that path."""
+    inside = [False]  # for blocks without a container, which have number -1
+    for container in containers:
+        inside.insert(len(inside) - 1, container.path == wanted or inside[container.parent])
+    return [text for text, container, _ in found if inside[container]]
 
 
-def best_container(found: list) -> str:
+def best_container(found: list[Block], containers: list[Container]) -> str:
     """Path of the container that holds a page's whole article.
 
     The innermost container with most of the text may lack the headline or the
     lead.  So it widens to the article or main element around it or, without
     one, to the container that also holds the headline."""
-    held: dict[tuple[int, str], int] = {}
-    for text, around, _ in found:
-        for container in around:
-            held[container] = held.get(container, 0) + len(text)
+    held = [0] * len(containers)
+    for text, container, _ in found:
+        if container >= 0:
+            held[container] += len(text)
+    for number in range(len(containers) - 1, 0, -1):
+        if containers[number].parent >= 0:
+            held[containers[number].parent] += held[number]
     whole = sum(len(text) for text, *_ in found)
-    best = max((c for c in held if held[c] >= ENOUGH * whole), default=None)
+    best = max((number for number, size in enumerate(held) if size and size >= ENOUGH * whole), default=None)
     if best is None:
         return ""
-    outer = next(around[:around.index(best) + 1] for _, around, _ in found if best in around)
-    tags = [path.removeprefix(above).lstrip(">").partition(".")[0] for (_, above), (_, path) in zip([(0, ""), *outer], outer)]
+    outer = chain(best, containers)
     for tag in ("article", "main"):
-        if tag in tags:
-            return outer[tags.index(tag)][1]
-    headline = next((set(around) for _, around, heading in found if heading), set(outer))
-    return max((c for c in outer if c in headline), default=best)[1]
+        if around := [number for number in outer if containers[number].tag == tag]:
+            return containers[around[0]].path
+    headline = next((set(chain(container, containers)) for _, container, heading in found if heading), set(outer))
+    return containers[max(headline.intersection(outer), default=best)].path
 
 
 def host() -> Column:
@@ -161,15 +196,14 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"host": batch["host"], "path": [best_container(blocks(page)) for page in batch["html"]]})
+            yield pd.DataFrame({"host": batch["host"], "path": [best_container(*blocks(page)) for page in batch["html"]]})
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = []
             for page, path in zip(batch["html"], batch["path"]):
                 found = blocks(page or "")
-                inside = lambda wanted: [text for text, around, _ in found if any(p == wanted for _, p in around)]
-                texts.append("\n\n".join(inside(path) or inside(best_container(found)) or [text for text, *_ in found]))
+                texts.append("\n\n".join(within(path, *found) or within(best_container(*found), *found) or [text for text, *_ in found[0]]))
             yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": texts})
 
     pages = pages.select(F.col("page_id").cast("string"), "url", "html", host().alias("host"))
