@@ -3,6 +3,9 @@
 import math
 import random
 
+import numpy as np
+import pandas as pd
+
 from tidepool.operators import similar
 
 
@@ -26,3 +29,31 @@ def test_similar_items_equal_brute_force(spark):
     got = similar.similar_items(table, n=3).collect()
     assert expected and {(r.item_id, r.pos, r.similar_item, round(r.similarity, 12), r.common_users) for r in got} == expected
     assert similar.similar_items(table.limit(0)).count() == 0
+
+
+def test_active_users_and_distant_items(spark):
+    """Made-up ratings: half of the users rated nearly everything, the others little."""
+    dice = np.random.default_rng(4)
+    items = np.concatenate([np.arange(150), 5000 + np.arange(150)])
+    users = np.concatenate([np.arange(6), 10**6 + np.arange(8)])
+    rated = dice.random((14, 300)) < np.where(np.arange(14) % 2, 0.95, 0.2)[:, None]
+    values = np.where(rated, dice.integers(-3, 6, rated.shape) / 2, 0)
+    common = rated.T.astype(int) @ rated
+    likeness = (values.T @ values / np.sqrt(np.outer(*[(values**2).sum(axis=0)] * 2))).round(12)
+    expected = {}
+    for a in range(300):
+        near = [b for b in range(300) if a != b and common[a, b] >= 5 and likeness[a, b] > 0]
+        expected[int(items[a])] = [int(items[b]) for b in sorted(near, key=lambda b: (-likeness[a, b], b))[:10]]
+    rows = [(int(users[u]), int(items[i]), float(values[u, i])) for u, i in zip(*np.nonzero(rated))]
+    got = {int(item): [] for item in items}
+    for r in similar.similar_items(spark.createDataFrame(rows, "user_id int, item_id int, value double")).orderBy("item_id", "pos").collect():
+        got[r.item_id].append(r.similar_item)
+    assert got == expected
+
+
+def test_only_the_best_pairs_leave_a_task():
+    cells = np.array([(user, item, 1) for user in range(6) for item in range(100)], similar.CELL)
+    sums = similar.Products()
+    sums.add(cells, cells)
+    found = pd.concat(sums.best(0, 0, 10, 5))
+    assert len(found) == 1000 and set(found.loc[found["item_id"] == 3, "similar_item"]) == {0, 1, 2, 4, 5, 6, 7, 8, 9, 10}
