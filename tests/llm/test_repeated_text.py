@@ -60,3 +60,19 @@ def test_remaining_text_has_no_split_characters():
     data = "xé�é".encode()
     kept, text, removed, spans = repeated_text.without(data, [2], [1], 1, 0)  # the second byte of é goes
     assert (kept, text, removed, spans) == (b"x\xc3" + "�é".encode(), "x�é", 1, 1)
+
+
+def test_positions_are_passed_on_in_parts(spark, monkeypatch):
+    """Made-up copies with a changed word: hardly any of their strings can be told apart by segments."""
+    dice = random.Random(5)
+    whole = "".join(dice.choice("abcdefgh ") for _ in range(3000))
+    rows = [(i, whole[:i * 70] + "#" + whole[i * 70:]) for i in range(40)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1).select("doc_id", F.hash("text").alias("version"), F.col("text").cast("binary").alias("data"))
+    found = repeated_text.repeated_segments(texts, 400).cache()
+    sizes = []
+    monkeypatch.setattr(repeated_text, "STARTS", 2000, raising=False)
+    monkeypatch.setattr(repeated_text, "candidates", lambda batch, parts: sizes.append(sum(len(part[0]) for part in parts)))
+    monkeypatch.setattr(type(texts), "mapInPandas", lambda rows, find, _: list(find([rows.toPandas()])) and texts.limit(0).selectExpr(
+        "doc_id", "version", "0L bucket", "0L id", "0L start", "0L count", "0L copies", "0L open"))
+    repeated_text.repeated_positions(texts, found, 400)
+    assert sum(sizes) > 4000 and max(sizes) < 2000 + 400
