@@ -54,6 +54,17 @@ def test_short_words_make_a_passage(spark):
     assert len(long) < 400 and found == {i: text.replace(f" | {long} | ", "") for i, text in rows}
 
 
+def test_other_scripts_are_judged(spark, tmp_path):
+    """Made-up text in a script of 400 letters: the classifier keeps its usual order and drops a scrambled one."""
+    letters = [chr(0x4E00 + i) for i in range(400)]
+    rows = [(i, "".join(letters[(7 * i + k) % 400] for k in range(200)), "zh") for i in range(400)]
+    rows += [(1000, "".join(letters[50:250]), "zh"), (1001, "".join(chr(0x9000 + k) for k in range(200)), "zh")]
+    spark.createDataFrame([(i, 1, 0) for i in range(400)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = corpus_pipeline.apply_quality_classifier(spark, docs, str(tmp_path))
+    assert [r.doc_id for r in found.where("doc_id >= 1000").collect()] == [1000]
+
+
 def test_empty_tables(spark, tmp_path):
     for name, schema in {"documents": "doc_id long, text string, lang string, source string, n_chars long", "labels": "doc_id long, quality int, toxic int"}.items():
         spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}.parquet")
