@@ -64,6 +64,14 @@ def test_neighbours_share_terms():
     assert np.mean(topics[order[1:]] == topics[order[:-1]]) > 0.9
 
 
+def test_neighbours_share_only_weak_terms():
+    """Of the first document's 61 terms, the one that another shares is the most frequent."""
+    terms = lambda *ids: np.array(ids, np.uint32)
+    documents = [terms(5, *range(100, 160)), terms(*range(200, 230)), terms(*range(300, 330)), terms(5, *range(400, 430))]
+    found = np.bincount(np.concatenate(documents))
+    assert list(packing.reading_order(documents, 4096, packing.corpus_of(found, 4, 151)))[:2] == [0, 3]
+
+
 def test_real_documents(spark):
     documents = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "documents.parquet"))
     check([(r.doc_id, r.text) for r in documents.collect()], packing.pack(documents).collect(), packing.LENGTH)
