@@ -26,6 +26,16 @@ def test_words_encode_like_whole_texts():
     assert [[*ids, 2] for ids in packing.load_tokenizer(packing.default_vocabulary()).encode(texts)] == [reference(text) for text in texts]
 
 
+def test_each_different_word_is_encoded_once(monkeypatch):
+    """However often words occur, in whatever case, and whatever marks follow them."""
+    tokenizer, asked = packing.WordTokenizer(packing.default_vocabulary()), []
+    encode = tokenizer.of_letters
+    monkeypatch.setattr(tokenizer, "of_letters", lambda word: asked.append(word) or encode(word))
+    texts = ["Été word, Word. WORD!", "word été; 힠. \u1112\u1175\u11bd. \ufb2a."] * 500
+    assert [[*ids, 2] for ids in tokenizer.encode(texts)] == [reference(text) for text in texts]
+    assert sorted(asked) == sorted({"word", "été", "힠"})
+
+
 def check(rows, found, length):
     documents, sequences = {}, {}
     for r in found:
